@@ -47,12 +47,23 @@ def string_field(v: Column) -> Column:
     return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(v, "$", "string"))
 
 
-def double_field(v: Column) -> Column:
-    """A double field: JSON numbers; quoted only ``NaN``, ``Infinity``, ``-Infinity``."""
+def double_field(v: Column, raw: Column | None = None, name: str | None = None) -> Column:
+    """A double field: JSON numbers; quoted only ``NaN``, ``Infinity``, ``-Infinity``.
+
+    Exact decimal texts are converted with the JVM's correctly rounded parser.
+    VARIANT keeps decimals without a sign of zero, so when ``raw`` (the record
+    text) and the field ``name`` are given, a literal ``-0.0`` is read back as
+    negative zero, as a JVM JSON reader gives it.
+    """
     kind = _kind(v)
     text = F.try_variant_get(v, "$", "string")
+    number = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double")).otherwise(text.cast("double"))
+    if raw is not None and name is not None:
+        negative_zero = raw.rlike(r'"' + name + r'"\s*:\s*-0*(\.0*)?([eE][+-]?[0-9]+)?\s*[,}]')
+        number = F.when((number == F.lit(0.0)) & kind.startswith("DECIMAL") & negative_zero,
+                        F.lit(-0.0)).otherwise(number)
     return (
-        F.when(_is_number(kind), F.try_variant_get(v, "$", "double"))
+        F.when(_is_number(kind), number)
         .when((kind == "STRING") & text.isin(*SPECIAL_DOUBLE_TEXTS), text.cast("double"))
     )
 

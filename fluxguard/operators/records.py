@@ -22,11 +22,11 @@ def _parse(value, schema: str):
     return F.from_json(value, schema, J.STRICT_JSON)
 
 
-def _reading_columns(parsed: str) -> list:
+def _reading_columns(parsed: str, raw: str) -> list:
     return [
         J.string_field(F.col(f"{parsed}.device_id")).alias("device_id"),
         J.string_field(F.col(f"{parsed}.metric_name")).alias("metric_name"),
-        J.double_field(F.col(f"{parsed}.metric_value")).alias("metric_value"),
+        J.double_field(F.col(f"{parsed}.metric_value"), F.col(raw), "metric_value").alias("metric_value"),
         J.timestamp_field(F.col(f"{parsed}.src_timestamp")).alias("src_timestamp"),
     ]
 
@@ -45,7 +45,7 @@ def decode_signed_with(records: DataFrame, keep_raw: bool = True, carry: tuple[s
     parsed = records.select(
         *S.RECORD_KEY, *carry, F.col("value").alias("raw"), _parse(F.col("value"), _SIGNED_JSON).alias("_j")
     )
-    cols = [*S.RECORD_KEY, *_reading_columns("_j"), J.string_field(F.col("_j.signature")).alias("signature")]
+    cols = [*S.RECORD_KEY, *_reading_columns("_j", "raw"), J.string_field(F.col("_j.signature")).alias("signature")]
     if keep_raw:
         cols.append(F.col("raw"))
     return parsed.select(*cols, *carry)
@@ -58,8 +58,8 @@ def decode_readings(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     them from the parse), and no raw text is kept.
     """
     reading_json = J.variant_struct_schema(S.READING_FIELDS)
-    parsed = records.select(*S.RECORD_KEY, *carry, _parse(F.col("value"), reading_json).alias("_j"))
-    return parsed.select(*S.RECORD_KEY, *_reading_columns("_j"), *carry)
+    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), reading_json).alias("_j"))
+    return parsed.select(*S.RECORD_KEY, *_reading_columns("_j", "value"), *carry)
 
 
 def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -68,10 +68,10 @@ def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ``valid`` holds when device and metric are present, the thresholds object is
     present, and the type is exactly one of the two known alert types.
     """
-    parsed = records.select(*S.RECORD_KEY, *carry, _parse(F.col("value"), _ALERT_JSON).alias("_j"))
+    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), _ALERT_JSON).alias("_j"))
     decoded = parsed.select(
         *S.RECORD_KEY,
-        *_reading_columns("_j"),
+        *_reading_columns("_j", "value"),
         J.object_field(F.col("_j.thresholds"), ["lower", "upper"]).alias("thresholds"),
         J.string_field(F.col("_j.alert_type")).alias("alert_type"),
         *carry,
