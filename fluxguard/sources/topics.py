@@ -9,6 +9,7 @@ DataFrame shape, batch or streaming.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,20 @@ def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     reader = spark.readStream.schema(S.TOPIC_RECORD)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
-    return reader.parquet(topic.path)
+    base, pattern = stream_location(topic.path)
+    if base:
+        reader = reader.option("basePath", base)
+    return reader.parquet(pattern)
+
+
+def stream_location(path: str) -> tuple[str | None, str]:
+    """A file stream source watches a folder; a single exported Parquet file is
+    watched through a one-file pattern in its parent folder."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        parent, name = os.path.split(local.rstrip("/"))
+        return parent, f"{parent}/{name[:-1]}[{name[-1]}]"
+    return None, path
 
 
 def write_topic_batch(records: DataFrame, topic: Topic, mode: str = "append") -> None:
