@@ -3,11 +3,12 @@
 s1 = x1 and s_i = alpha*x_i + (1 - alpha)*s_(i-1). The recurrence is linear,
 so a chunk of m rows maps its incoming state s_in to
 s_out = (1 - alpha)^m * s_in + L, where L is the chunk's own result started
-from zero. Each (series, hour) chunk computes its local results in one
-Arrow batch (``applyInPandas``); the per-chunk (m, L) summaries, one row per
-series and hour, are scanned to get every chunk's incoming state; the final
-value of each row is then one native expression. No task ever holds more
-than one chunk of one series.
+from zero. Rows are hash-partitioned by (series, hour chunk) and sorted;
+each partition's Arrow batches are scanned once (``mapInPandas``) to get every
+row's local value. The per-chunk (m, L) summaries, one row per series and
+hour, are scanned in chunk order to get each chunk's incoming state, and the
+final value of each row is one native expression. No task holds more than a
+hash share of chunks, and a long series is spread over all of its hours.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 
 from fluxguard.operators.scans import chunk_of
 
+KEYS = ["device_id", "metric_name"]
+
 _LOCAL_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("metric_name", T.StringType()),
@@ -30,41 +33,85 @@ _LOCAL_SCHEMA = T.StructType([
     T.StructField("_local", T.DoubleType()),
 ])
 
+_CARRY_SCHEMA = "device_id string, metric_name string, _chunk timestamp, _s_in double, _is_first boolean"
 
-def _local_run(alpha: float):
-    decay = 1.0 - alpha
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("src_timestamp", kind="stable").reset_index(drop=True)
-        x = pdf["metric_value"].to_numpy(dtype="float64")
-        out = np.empty_like(x)
-        s = 0.0
-        for i, v in enumerate(x):
-            s = alpha * v + decay * s
-            out[i] = s
-        pdf["_pos"] = np.arange(len(x), dtype="int64")
-        pdf["_local"] = out
-        return pdf[[f.name for f in _LOCAL_SCHEMA.fields]]
+def _group_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """True where a row starts a new group of ``cols`` (rows are sorted by them)."""
+    start = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        start[0] = True
+        for c in cols:
+            v = pdf[c].to_numpy()
+            start[1:] |= v[1:] != v[:-1]
+    return start
 
-    return run
 
+def _local_scan(alpha: float):
+    """Each chunk's recurrence started from zero, over sorted partition batches.
 
-def _carry_in(alpha: float):
+    A chunk may continue into the next Arrow batch, so the running state is
+    carried from batch to batch within the partition.
+    """
     decay = 1.0 - alpha
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk").reset_index(drop=True)
-        state = np.nan
-        incoming = np.empty(len(pdf))
-        for i in range(len(pdf)):
-            if i == 0:
-                state = float(pdf.at[i, "_first_x"])  # s1 = x1: start as if s0 were x1
-            incoming[i] = state
-            state = decay ** int(pdf.at[i, "_m"]) * state + float(pdf.at[i, "_last_local"])
-        pdf["_s_in"] = incoming
-        return pdf[["device_id", "metric_name", "_chunk", "_s_in", "_is_first"]]
+    def scan(batches):
+        prev_key, s, pos = None, 0.0, -1
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            starts = _group_starts(pdf, [*KEYS, "_chunk"])
+            first_key = tuple(pdf.iloc[0][c] for c in (*KEYS, "_chunk"))
+            if prev_key is not None and first_key == prev_key:
+                starts[0] = False
+            x = pdf["metric_value"].to_numpy(dtype="float64")
+            local = np.empty(len(x))
+            position = np.empty(len(x), dtype="int64")
+            for i in range(len(x)):
+                if starts[i]:
+                    s, pos = 0.0, -1
+                s = alpha * x[i] + decay * s
+                pos += 1
+                local[i] = s
+                position[i] = pos
+            last = pdf.iloc[-1]
+            prev_key = tuple(last[c] for c in (*KEYS, "_chunk"))
+            out = pdf[["device_id", "metric_name", "_chunk", "src_timestamp", "metric_value"]].copy()
+            out["_pos"] = position
+            out["_local"] = local
+            yield out
+
+    return scan
+
+
+def _carry_scan(alpha: float):
+    """Incoming state of every chunk, scanning chunk summaries in order per series."""
+    decay = 1.0 - alpha
 
-    return run
+    def scan(batches):
+        prev_key, state = None, np.nan
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            s_in = np.empty(len(pdf))
+            first = np.zeros(len(pdf), dtype=bool)
+            keys = pdf[KEYS].itertuples(index=False, name=None)
+            m = pdf["_m"].to_numpy()
+            last_local = pdf["_last_local"].to_numpy(dtype="float64")
+            first_x = pdf["_first_x"].to_numpy(dtype="float64")
+            for i, key in enumerate(keys):
+                if key != prev_key:
+                    state = first_x[i]  # s1 = x1: as if the state before the series were x1
+                    first[i] = True
+                    prev_key = key
+                s_in[i] = state
+                state = decay ** int(m[i]) * state + last_local[i]
+            out = pdf[["device_id", "metric_name", "_chunk"]].copy()
+            out["_s_in"] = s_in
+            out["_is_first"] = first
+            yield out
+
+    return scan
 
 
 def ewma_baseline(series: DataFrame, alpha: float = 0.2, unit: str = "hour") -> DataFrame:
@@ -72,25 +119,21 @@ def ewma_baseline(series: DataFrame, alpha: float = 0.2, unit: str = "hour") ->
 
     NaN values propagate into every later value of the series.
     """
-    keys = ["device_id", "metric_name"]
-    rows = series.select(*keys, "src_timestamp", "metric_value").withColumn(
+    rows = series.select(*KEYS, "src_timestamp", "metric_value").withColumn(
         "_chunk", chunk_of(F.col("src_timestamp"), unit))
-    local = rows.groupBy(*keys, "_chunk").applyInPandas(_local_run(alpha), _LOCAL_SCHEMA)
-    summary = local.groupBy(*keys, "_chunk").agg(
+    ordered = rows.repartition(*KEYS, "_chunk").sortWithinPartitions(*KEYS, "_chunk", "src_timestamp")
+    local = ordered.mapInPandas(_local_scan(alpha), _LOCAL_SCHEMA)
+    summary = local.groupBy(*KEYS, "_chunk").agg(
         F.count(F.lit(1)).alias("_m"),
         F.max_by("_local", "_pos").alias("_last_local"),
         F.min_by("metric_value", "_pos").alias("_first_x"),
     )
-    first_chunk = F.row_number().over(Window.partitionBy(*keys).orderBy("_chunk")) == 1
-    summary = summary.withColumn("_is_first", first_chunk)
-    carry_schema = "device_id string, metric_name string, _chunk timestamp, _s_in double, _is_first boolean"
-    carried = summary.groupBy(*keys).applyInPandas(_carry_in(alpha), carry_schema)
-    joined = local.join(carried, [*keys, "_chunk"])
+    carried = summary.repartition(*KEYS).sortWithinPartitions(*KEYS, "_chunk").mapInPandas(
+        _carry_scan(alpha), _CARRY_SCHEMA)
+    joined = local.join(carried, [*KEYS, "_chunk"])
     decay = F.lit(1.0 - alpha)
-    ewma = F.col("_local") + F.pow(decay, F.col("_pos") + 1) * F.col("_s_in")
-    with_ewma = joined.withColumn("ewma", ewma)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_pos")
+    with_ewma = joined.withColumn("ewma", F.col("_local") + F.pow(decay, F.col("_pos") + 1) * F.col("_s_in"))
+    in_chunk = Window.partitionBy(*KEYS, "_chunk").orderBy("_pos")
     prev = F.when(F.col("_pos") == 0, F.when(~F.col("_is_first"), F.col("_s_in"))).otherwise(
         F.lag("ewma").over(in_chunk))
-    return with_ewma.select(
-        *keys, "src_timestamp", "ewma", (F.col("metric_value") - prev).alias("deviation"))
+    return with_ewma.select(*KEYS, "src_timestamp", "ewma", (F.col("metric_value") - prev).alias("deviation"))

@@ -18,8 +18,8 @@ from fluxguard.operators import records as R
 from fluxguard.operators import registry as REG
 from fluxguard.operators import reports as REP
 from fluxguard.operators import series as SE
+from fluxguard.operators.calibration import calibrate_thresholds as _calibrate
 from fluxguard.operators.ewma import ewma_baseline as _ewma
-from fluxguard.operators.notifications import fan_out, recipients, render_notifications
 from fluxguard.operators.thresholds import device_rules as _device_rules
 from fluxguard.operators.thresholds import limits_on_day, raise_alerts, with_thresholds
 from fluxguard.operators.verification import payload_text, sign_readings as _sign, signing_keys, verify_with_keys
@@ -429,3 +429,8 @@ def heavy_hitter_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return REP.approx_distinct_devices_hourly(R.decode_readings(t.raw_records, carry=("kafka_ts",)))
+
+
+def calibrate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _calibrate(t.stored_series, t.device_registry, t.model_params)

@@ -1,8 +1,11 @@
 import os
 import sys
+import time
 
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
