@@ -28,26 +28,29 @@ def variant_struct_schema(names: list[str]) -> str:
     return ", ".join(f"`{n}` variant" for n in names)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def facts(v: Column, prefix: str) -> list[Column]:
+    """The JSON type name and the text of a VARIANT field, computed once.
+
+    Select these in a projection of their own; the typed fields below then
+    read the two columns instead of re-inspecting the value per rule.
+    """
+    return [F.schema_of_variant(v).alias(f"{prefix}_kind"), F.try_variant_get(v, "$", "string").alias(f"{prefix}_text")]
 
 
 def _is_number(kind: Column) -> Column:
-    return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL") | \
-        (kind == "INT") | (kind == "SMALLINT") | (kind == "TINYINT")
+    return kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
 
 
 def _is_integer(kind: Column) -> Column:
-    return (kind == "BIGINT") | (kind == "INT") | (kind == "SMALLINT") | (kind == "TINYINT")
+    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def string_field(v: Column) -> Column:
+def string_field(kind: Column, text: Column) -> Column:
     """A string field: JSON text as is, a JSON number as its text, anything else null."""
-    kind = _kind(v)
-    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(v, "$", "string"))
+    return F.when((kind == "STRING") | _is_number(kind), text)
 
 
-def double_field(v: Column, raw: Column | None = None, name: str | None = None) -> Column:
+def double_field(kind: Column, text: Column, v: Column, raw: Column | None = None, name: str | None = None) -> Column:
     """A double field: JSON numbers; quoted only ``NaN``, ``Infinity``, ``-Infinity``.
 
     Exact decimal texts are converted with the JVM's correctly rounded parser.
@@ -55,8 +58,6 @@ def double_field(v: Column, raw: Column | None = None, name: str | None = None)
     text) and the field ``name`` are given, a literal ``-0.0`` is read back as
     negative zero, as a JVM JSON reader gives it.
     """
-    kind = _kind(v)
-    text = F.try_variant_get(v, "$", "string")
     number = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double")).otherwise(text.cast("double"))
     if raw is not None and name is not None:
         negative_zero = raw.rlike(r'"' + name + r'"\s*:\s*-0*(\.0*)?([eE][+-]?[0-9]+)?\s*[,}]')
@@ -68,11 +69,9 @@ def double_field(v: Column, raw: Column | None = None, name: str | None = None)
     )
 
 
-def timestamp_field(v: Column) -> Column:
+def timestamp_field(kind: Column, text: Column, v: Column) -> Column:
     """An instant: ISO-8601 text with zone, converted to UTC and cut to microseconds,
     or a JSON number of epoch seconds. Anything else, or an invalid date, is null."""
-    kind = _kind(v)
-    text = F.try_variant_get(v, "$", "string")
     seconds = F.try_variant_get(v, "$", "decimal(38,9)")
     from_number = F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint"))
     return (
@@ -82,8 +81,11 @@ def timestamp_field(v: Column) -> Column:
     )
 
 
-def object_field(v: Column, names: list[str]) -> Column:
+def object_field(kind: Column, v: Column, names: list[str]) -> Column:
     """A nested object of double fields; null unless the value is a JSON object."""
-    kind = _kind(v)
-    fields = [double_field(F.try_variant_get(v, f"$.{n}", "variant")).alias(n) for n in names]
+    fields = []
+    for n in names:
+        inner = F.try_variant_get(v, f"$.{n}", "variant")
+        inner_kind = F.schema_of_variant(inner)
+        fields.append(double_field(inner_kind, F.try_variant_get(inner, "$", "string"), inner).alias(n))
     return F.when(kind.startswith("OBJECT"), F.struct(*fields))

@@ -22,30 +22,49 @@ def _parse(value, schema: str):
     return F.from_json(value, schema, J.STRICT_JSON)
 
 
-def _reading_columns(parsed: str, raw: str) -> list:
+def _facts(names: list[str]) -> list:
+    """Stage one: the parse result split into per-field type name, text and value."""
+    cols = []
+    for n in names:
+        v = F.col(f"_j.{n}")
+        cols += J.facts(v, f"_{n}") + [v.alias(f"_{n}_v")]
+    return cols
+
+
+def _k(n):
+    return F.col(f"_{n}_kind")
+
+
+def _t(n):
+    return F.col(f"_{n}_text")
+
+
+def _v(n):
+    return F.col(f"_{n}_v")
+
+
+def _reading_columns(raw: str) -> list:
     return [
-        J.string_field(F.col(f"{parsed}.device_id")).alias("device_id"),
-        J.string_field(F.col(f"{parsed}.metric_name")).alias("metric_name"),
-        J.double_field(F.col(f"{parsed}.metric_value"), F.col(raw), "metric_value").alias("metric_value"),
-        J.timestamp_field(F.col(f"{parsed}.src_timestamp")).alias("src_timestamp"),
+        J.string_field(_k("device_id"), _t("device_id")).alias("device_id"),
+        J.string_field(_k("metric_name"), _t("metric_name")).alias("metric_name"),
+        J.double_field(_k("metric_value"), _t("metric_value"), _v("metric_value"), F.col(raw),
+                       "metric_value").alias("metric_value"),
+        J.timestamp_field(_k("src_timestamp"), _t("src_timestamp"), _v("src_timestamp")).alias("src_timestamp"),
     ]
 
 
 def decode_signed_readings(records: DataFrame, keep_raw: bool = True) -> DataFrame:
-    """Topic records -> kafka_partition, kafka_offset, the five signed fields and ``raw``.
-
-    Extra record columns (``kafka_ts``, ``topic``) are carried along after the
-    contract columns only when ``carry`` columns are requested by the caller via
-    :func:`decode_signed_with`.
-    """
+    """Topic records -> kafka_partition, kafka_offset, the five signed fields and ``raw``."""
     return decode_signed_with(records, keep_raw=keep_raw)
 
 
 def decode_signed_with(records: DataFrame, keep_raw: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`decode_signed_readings`, carrying extra record columns (e.g. ``kafka_ts``) at the end."""
     parsed = records.select(
         *S.RECORD_KEY, *carry, F.col("value").alias("raw"), _parse(F.col("value"), _SIGNED_JSON).alias("_j")
-    )
-    cols = [*S.RECORD_KEY, *_reading_columns("_j", "raw"), J.string_field(F.col("_j.signature")).alias("signature")]
+    ).select(*S.RECORD_KEY, *carry, "raw", *_facts(S.SIGNED_FIELDS))
+    cols = [*S.RECORD_KEY, *_reading_columns("raw"),
+            J.string_field(_k("signature"), _t("signature")).alias("signature")]
     if keep_raw:
         cols.append(F.col("raw"))
     return parsed.select(*cols, *carry)
@@ -54,12 +73,12 @@ def decode_signed_with(records: DataFrame, keep_raw: bool = True, carry: tuple[s
 def decode_readings(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Topic records -> kafka_partition, kafka_offset and the four reading fields.
 
-    The signature and any other JSON field are ignored (column pruning removes
-    them from the parse), and no raw text is kept.
+    The signature and any other JSON field are ignored, and no raw text is kept.
     """
     reading_json = J.variant_struct_schema(S.READING_FIELDS)
-    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), reading_json).alias("_j"))
-    return parsed.select(*S.RECORD_KEY, *_reading_columns("_j", "value"), *carry)
+    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), reading_json).alias("_j")).select(
+        *S.RECORD_KEY, *carry, "value", *_facts(S.READING_FIELDS))
+    return parsed.select(*S.RECORD_KEY, *_reading_columns("value"), *carry)
 
 
 def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -68,12 +87,14 @@ def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ``valid`` holds when device and metric are present, the thresholds object is
     present, and the type is exactly one of the two known alert types.
     """
-    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), _ALERT_JSON).alias("_j"))
+    names = S.READING_FIELDS + ["thresholds", "alert_type"]
+    parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), _ALERT_JSON).alias("_j")).select(
+        *S.RECORD_KEY, *carry, "value", *_facts(names))
     decoded = parsed.select(
         *S.RECORD_KEY,
-        *_reading_columns("_j", "value"),
-        J.object_field(F.col("_j.thresholds"), ["lower", "upper"]).alias("thresholds"),
-        J.string_field(F.col("_j.alert_type")).alias("alert_type"),
+        *_reading_columns("value"),
+        J.object_field(_k("thresholds"), _v("thresholds"), ["lower", "upper"]).alias("thresholds"),
+        J.string_field(_k("alert_type"), _t("alert_type")).alias("alert_type"),
         *carry,
     )
     valid = (
