@@ -31,9 +31,10 @@ def dead_letter_report(checked: DataFrame) -> DataFrame:
 
 
 def fold_id(c: Column) -> Column:
-    """Device id compared loosely: surrounding white space trimmed, letter case folded."""
+    """Device id compared loosely: surrounding white space trimmed, letter case folded
+    (lower-casing, which is simple case folding for the letters ids use)."""
     trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.lower(F.upper(trimmed))
+    return F.lower(trimmed)
 
 
 def unregistered_senders(decoded: DataFrame, devices: DataFrame,
