@@ -58,9 +58,19 @@ def silent_devices(checked: DataFrame, devices: DataFrame, stored: DataFrame) ->
         last, "device_id", "left")
 
 
-def duplicate_records(records: DataFrame) -> DataFrame:
-    """Value texts delivered two or more times: copies and first/last ``kafka_ts``."""
-    return records.where(F.col("value").isNotNull()).groupBy("value").agg(
+def duplicate_records(records: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Value texts delivered two or more times: copies and first/last ``kafka_ts``.
+
+    Values can be kilobytes long and are mostly unique, so repeats are first found
+    on a 96-bit fingerprint (two independent hashes): that round shuffles a few
+    bytes per record. Only records whose fingerprint repeats are then grouped by
+    their exact text, which also rules out fingerprint collisions.
+    """
+    present = records.where(F.col("value").isNotNull()).select(
+        "value", "kafka_ts", F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"))
+    repeated = present.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    candidates = present.join(bounded_broadcast(repeated, max_broadcast_rows), ["_h1", "_h2"], "left_semi")
+    return candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen")
     ).where(F.col("copies") >= 2)
 

@@ -9,7 +9,7 @@ doubles). Running the same batch twice therefore yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxguard import schemas as S
@@ -36,20 +36,44 @@ def split_complete(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def series_violations(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Each reading plus ``violations``: sorted null codes and ``duplicate_key`` when its
-    complete key also belongs to another input record or to a stored row."""
-    keyed = readings.where(F.col("device_id").isNotNull() & F.col("metric_name").isNotNull()
-                           & F.col("src_timestamp").isNotNull())
-    input_counts = keyed.groupBy(*S.SERIES_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    stored_keys = stored.select(*S.SERIES_KEY).distinct().withColumn("_stored", F.lit(True))
-    dup = input_counts.join(stored_keys, S.SERIES_KEY, "full").where(
-        (F.coalesce(F.col("_n"), F.lit(0)) > 1) | (F.col("_n").isNotNull() & F.col("_stored").isNotNull())
-    ).select(*S.SERIES_KEY, F.lit(True).alias("_dup"))
-    tagged = readings.join(dup, S.SERIES_KEY, "left")
-    codes = _null_codes() + [F.when(F.col("_dup").isNotNull(), F.lit("duplicate_key"))]
+    complete key also belongs to another input record or to a stored row.
+
+    Input rows and stored keys are unioned and counted per key in one window, so
+    the check costs a single shuffle on the series key (whose groups are only as
+    large as a key's exact repeats).
+    """
+    tag = "_from_input"
+    inputs = readings.withColumn(tag, F.lit(True))
+    stored_keys = stored.select(*S.SERIES_KEY).withColumn(tag, F.lit(False))
+    both = inputs.unionByName(stored_keys, allowMissingColumns=True)
+    per_key = Window.partitionBy(*S.SERIES_KEY)
+    key_complete = F.col("device_id").isNotNull() & F.col("metric_name").isNotNull() \
+        & F.col("src_timestamp").isNotNull()
+    dup = key_complete & (F.count(F.lit(1)).over(per_key) > 1)
+    tagged = both.withColumn("_dup", dup).where(F.col(tag)).drop(tag)
+    codes = _null_codes() + [F.when(F.col("_dup"), F.lit("duplicate_key"))]
     return tagged.withColumn(
         "violations", F.sort_array(F.filter(F.array(*codes), lambda x: x.isNotNull()))).drop("_dup")
 
 
+def time_bounds(batch: DataFrame) -> tuple | None:
+    """(earliest, latest) complete-row timestamp of a batch, or None when it has none."""
+    row = batch.where(_complete()).agg(F.min("src_timestamp").alias("lo"), F.max("src_timestamp").alias("hi")).first()
+    return None if row is None or row.lo is None else (row.lo, row.hi)
+
+
+def stored_in_range(stored: DataFrame, bounds: tuple | None) -> DataFrame:
+    """Stored rows that can share a key with a batch spanning ``bounds``; the
+    filter reaches the scan (chunk pruning and row-group skipping)."""
+    if bounds is None:
+        return stored.limit(0)
+    lo, hi = bounds
+    pruned = stored
+    if "chunk" in stored.columns:
+        pruned = pruned.where((F.col("chunk") >= F.date_trunc("hour", F.lit(lo))) & (F.col("chunk") <= F.lit(hi)))
+    return pruned.where((F.col("src_timestamp") >= F.lit(lo)) & (F.col("src_timestamp") <= F.lit(hi)))
+
+
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of a batch to append: complete rows whose key is not stored yet, one per
     key with the smallest value. The stored side is read for its keys only."""

@@ -17,6 +17,9 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Outputs split by route or hour are written by concurrent writers instead of
+    # sorting every task's rows by the partition value first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.redaction.string.regex": "(?i)secret|master.?key|password|token|pad",
 }
 

@@ -151,7 +151,10 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
         accepted, bad = SE.split_complete(readings.select(*S.READING_FIELDS))
         bad.write.mode("overwrite").parquet(batch_folder(rejected, batch_id))
         current = read_series_table(spark, stored, appended, before_batch=batch_id)
-        fresh = SE.new_rows(accepted, current).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
+        # A micro-batch spans a short stretch of event time (plus late rows), so only
+        # that stretch of the table is read to find keys already stored.
+        nearby = SE.stored_in_range(current, SE.time_bounds(accepted))
+        fresh = SE.new_rows(accepted, nearby).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         fresh.repartition("chunk").sortWithinPartitions("chunk", "device_id", "src_timestamp").write.mode(
             "overwrite").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
