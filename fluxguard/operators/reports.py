@@ -230,14 +230,22 @@ def alert_rate_by_model(bounded: DataFrame) -> DataFrame:
     return agg.withColumn("alert_rate", (F.col("upper_alerts") + F.col("lower_alerts")) / F.col("readings"))
 
 
-def device_health(checked: DataFrame, verified_alerts: DataFrame, devices: DataFrame) -> DataFrame:
-    """One line per registered device: verified, rejected, alerts and last verified time."""
-    traffic = checked.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
-        F.count(F.when(F.col("status") == S.STATUS_VERIFIED, 1)).alias("verified"),
+def device_health(judged: DataFrame, devices: DataFrame) -> DataFrame:
+    """One line per registered device: verified, rejected, alerts on verified readings
+    and last verified time.
+
+    ``judged`` holds every record with its ``status`` and its ``lower``/``upper``
+    bounds, so all four figures come from one aggregation pass.
+    """
+    from fluxguard.operators.thresholds import alert_type_expr
+    verified = F.col("status") == S.STATUS_VERIFIED
+    alerted = verified & alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper")).isNotNull()
+    traffic = judged.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count(F.when(verified, 1)).alias("verified"),
         F.count(F.when(F.col("status").isin(S.STATUS_INCOMPLETE, S.STATUS_BAD_SIGNATURE), 1)).alias("rejected"),
-        F.max(F.when(F.col("status") == S.STATUS_VERIFIED, F.col("src_timestamp"))).alias("last_verified"))
-    alerts = verified_alerts.groupBy("device_id").agg(F.count(F.lit(1)).alias("alerts"))
-    out = devices.select("device_id").join(traffic, "device_id", "left").join(alerts, "device_id", "left")
+        F.count(F.when(alerted, 1)).alias("alerts"),
+        F.max(F.when(verified, F.col("src_timestamp"))).alias("last_verified"))
+    out = devices.select("device_id").join(traffic, "device_id", "left")
     return out.select("device_id", F.coalesce("verified", F.lit(0)).cast("bigint").alias("verified"),
                       F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
                       F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), "last_verified")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from fluxguard import schemas as S
 from fluxguard.operators import records as R
@@ -72,7 +73,15 @@ def outbox_rows(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 def write_series_batch(batch: DataFrame, stored: DataFrame, table: str, rejected: str) -> None:
     """Series writer: set incomplete rows aside with the reason, append only new keys
-    into the hour-chunked table."""
-    _, bad = SE.split_complete(batch)
-    bad.write.mode("overwrite").parquet(rejected)
-    write_series_chunks(SE.new_rows(batch, stored), table, mode="append")
+    into the hour-chunked table.
+
+    The decoded batch feeds two writes (and the chunk writer's range sample), so
+    it is decoded once and kept for the duration of the job.
+    """
+    readings = batch.select(*S.READING_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, bad = SE.split_complete(readings)
+        bad.write.mode("overwrite").parquet(rejected)
+        write_series_chunks(SE.new_rows(readings, stored), table, mode="append")
+    finally:
+        readings.unpersist()

@@ -37,6 +37,9 @@ RANGE_END = "2025-06-05 12:00:00"
 class Tables:
     """Lazy access to the named tables of one folder."""
 
+    # Fact tables whose rows carry per-row work; dimensions stay as scanned.
+    FACTS = frozenset({"raw_records", "alert_records", "stored_series"})
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = configure(spark)
         self.dir = tables_dir
@@ -44,7 +47,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load_table(self.spark, self.dir, name)
+        return load_table(self.spark, self.dir, name, spread=name in self.FACTS)
 
 
 # ---------------------------------------------------------------- shared building blocks
@@ -212,8 +215,7 @@ def alert_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     checked = _checked(t)
-    verified = checked.where(F.col("status") == S.STATUS_VERIFIED).select(*S.RECORD_KEY, *S.READING_FIELDS)
-    return REP.device_health(checked, _alerts(t, verified), t.device_registry)
+    return REP.device_health(with_thresholds(checked, t.device_registry, t.model_params), t.device_registry)
 
 
 # ---------------------------------------------------------------- notifications

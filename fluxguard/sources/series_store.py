@@ -22,8 +22,10 @@ def write_series_chunks(series: DataFrame, path: str, mode: str = "append", part
     """Write readings into hour chunks.
 
     Rows are range-partitioned on (chunk, device_id, src_timestamp): every task
-    writes a contiguous, sorted slice, so a busy hour is spread over many files
-    instead of one task, and each file is ordered by device then time.
+    writes a contiguous, sorted slice, so a busy hour is split over several
+    tasks and files while quiet hours share one task (few small files), and
+    each file is ordered by device then time, which keeps row-group statistics
+    tight for (device, time range) reads.
     """
     spark = series.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

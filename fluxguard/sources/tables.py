@@ -11,13 +11,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<name>.parquet`` file or folder).
 
     Times in the tables are UTC instants stored without a zone; they are read as
-    instants (``timestamp``) so every operator works in one time type.
+    instants (``timestamp``) so every operator works in one time type. With
+    ``spread``, see :func:`spread_rows`.
     """
-    return as_instants(spark.read.parquet(table_path(tables_dir, name)))
+    df = as_instants(spark.read.parquet(table_path(tables_dir, name)))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a fact table over all task slots when its scan yields fewer splits.
+
+    A large table scans as many splits and is returned untouched (no shuffle);
+    a small file with a single row group would otherwise feed all per-row work
+    (JSON parsing, HMAC) through one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def as_instants(df: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from fluxguard import schemas as S
 from fluxguard.operators import records as R
@@ -147,17 +148,21 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        readings = batch if decoded else R.decode_readings(batch)
-        accepted, bad = SE.split_complete(readings.select(*S.READING_FIELDS))
-        bad.write.mode("overwrite").parquet(batch_folder(rejected, batch_id))
-        current = read_series_table(spark, stored, appended, before_batch=batch_id)
-        # A micro-batch spans a short stretch of event time (plus late rows), so only
-        # that stretch of the table is read to find keys already stored.
-        nearby = SE.stored_in_range(current, SE.time_bounds(accepted))
-        fresh = SE.new_rows(accepted, nearby).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        fresh.repartition("chunk").sortWithinPartitions("chunk", "device_id", "src_timestamp").write.mode(
-            "overwrite").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
+        readings = (batch if decoded else R.decode_readings(batch)).select(*S.READING_FIELDS).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted, bad = SE.split_complete(readings)
+            bad.write.mode("overwrite").parquet(batch_folder(rejected, batch_id))
+            current = read_series_table(spark, stored, appended, before_batch=batch_id)
+            # A micro-batch spans a short stretch of event time (plus late rows), so only
+            # that stretch of the table is read to find keys already stored.
+            nearby = SE.stored_in_range(current, SE.time_bounds(accepted))
+            fresh = SE.new_rows(accepted, nearby).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
+            spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+            fresh.repartition("chunk").sortWithinPartitions("chunk", "device_id", "src_timestamp").write.mode(
+                "overwrite").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
+        finally:
+            readings.unpersist()
 
     return _start(records, write, checkpoint, trigger or {"processingTime": "3 seconds"}, name)
 
