@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxguard.operators.scans import chunk_of
+from fluxguard.session import work_dir
 
 KEYS = ["device_id", "metric_name"]
 
@@ -122,7 +123,10 @@ def ewma_baseline(series: DataFrame, alpha: float = 0.2, unit: str = "hour") ->
     rows = series.select(*KEYS, "src_timestamp", "metric_value").withColumn(
         "_chunk", chunk_of(F.col("src_timestamp"), unit))
     ordered = rows.repartition(*KEYS, "_chunk").sortWithinPartitions(*KEYS, "_chunk", "src_timestamp")
-    local = ordered.mapInPandas(_local_scan(alpha), _LOCAL_SCHEMA)
+    # The local values feed both the chunk summaries and the final rows; they are
+    # computed once into the checkpoint folder so the Python scan runs once.
+    work_dir(series.sparkSession)
+    local = ordered.mapInPandas(_local_scan(alpha), _LOCAL_SCHEMA).checkpoint(eager=True)
     summary = local.groupBy(*KEYS, "_chunk").agg(
         F.count(F.lit(1)).alias("_m"),
         F.max_by("_local", "_pos").alias("_last_local"),

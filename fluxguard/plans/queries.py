@@ -24,7 +24,7 @@ from fluxguard.operators.thresholds import device_rules as _device_rules
 from fluxguard.operators.thresholds import limits_on_day, raise_alerts, with_thresholds
 from fluxguard.operators.verification import payload_text, sign_readings as _sign, signing_keys, verify_with_keys
 from fluxguard.plans import jobs as J
-from fluxguard.session import configure, fresh_path
+from fluxguard.session import configure, fresh_path, work_dir
 from fluxguard.sources import series_store as STORE
 from fluxguard.sources.tables import load_table
 
@@ -193,8 +193,15 @@ def top_alerting_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REP.top_alerting_devices(_alerts(Tables(spark, tables_dir)), 20)
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder; reports that read their input
+    in several branches then scan the result instead of re-deriving it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REP.alert_episodes(_alerts(Tables(spark, tables_dir)))
+    return REP.alert_episodes(_settled(_alerts(Tables(spark, tables_dir))))
 
 
 def breach_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +421,8 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return REP.arrival_lag_report(R.decode_readings(t.raw_records, carry=("kafka_ts",)))
+    timed = R.decode_readings(t.raw_records, carry=("kafka_ts",)).select("device_id", "src_timestamp", "kafka_ts")
+    return REP.arrival_lag_report(_settled(timed))
 
 
 def ambiguous_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ Every job keeps its progress in a checkpoint folder and never drops late data
   partial output instead of adding to it.
 
 A job that judges records (verification) writes both of its outputs from one
-verdict per record: a single partitioned write per batch.
+verdict per record: a single partitioned write per batch. A micro-batch that
+arrives in fewer splits than there are task slots (a topic with few
+partitions) is spread over all slots before the per-record work.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from fluxguard.operators import records as R
 from fluxguard.operators import series as SE
 from fluxguard.plans import jobs as J
 from fluxguard.sources.series_store import CHUNKED_SERIES
+from fluxguard.sources.tables import spread_rows
 from fluxguard.streaming.dimensions import LiveDimension
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,7 +66,7 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str, checkp
     """
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        checked = J.routed(J.check_records(batch, keys.snapshot()))
+        checked = J.routed(J.check_records(spread_rows(batch), keys.snapshot()))
         checked.write.mode("overwrite").partitionBy("route").parquet(batch_folder(out, batch_id))
 
     return _start(records, judge, checkpoint, trigger or {"availableNow": True}, name)
@@ -86,7 +89,7 @@ def start_alerting(readings_records: DataFrame, devices: LiveDimension, params:
     """
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        readings = batch if decoded else R.decode_readings(batch)
+        readings = spread_rows(batch) if decoded else R.decode_readings(spread_rows(batch))
         alerts = J.alerts_from_readings(readings, devices.snapshot(), params.snapshot())
         alerts.select(*J.ALERT_COLUMNS, R.alert_json().alias("value")).write.mode("overwrite").parquet(
             batch_folder(out, batch_id))
@@ -148,7 +151,8 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        readings = (batch if decoded else R.decode_readings(batch)).select(*S.READING_FIELDS).persist(
+        readings = (spread_rows(batch) if decoded else R.decode_readings(spread_rows(batch))).select(
+            *S.READING_FIELDS).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             accepted, bad = SE.split_complete(readings)
@@ -175,7 +179,7 @@ def start_notifications(alert_records: DataFrame, subscribers: LiveDimension, ou
     """Alert topic stream -> outbox rows in ``outbox/batch=N``, one per (valid alert, recipient)."""
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch if decoded else R.decode_alerts(batch).where("valid")
+        alerts = spread_rows(batch) if decoded else R.decode_alerts(spread_rows(batch)).where("valid")
         J.outbox_rows(alerts, subscribers.snapshot()).write.mode("overwrite").parquet(batch_folder(outbox, batch_id))
 
     return _start(alert_records, notify, checkpoint, trigger or {"availableNow": True}, name)
