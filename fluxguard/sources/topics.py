@@ -79,3 +79,17 @@ def write_topic_batch(records: DataFrame, topic: Topic, mode: str = "append") ->
         records.select("key", "value").write.format("kafka").options(**topic.kafka).save()
     else:
         records.write.mode(mode).parquet(topic.path)
+
+
+def kafka_records(df: DataFrame, topic: "F.Column") -> DataFrame:
+    """(topic, key, value) rows for the Kafka sink, which routes each row to the
+    topic named in its ``topic`` column: one query can feed several topics
+    (the verified and the dead-letter topic) from one verdict per record."""
+    return df.select(topic.alias("topic"), F.col("key").cast("string").alias("key"),
+                     F.col("value").cast("string").alias("value"))
+
+
+def start_kafka_sink(df: DataFrame, kafka: dict, checkpoint: str, trigger: dict | None = None):
+    """Stream (topic, key, value) rows to Kafka; ``kafka`` holds the producer options."""
+    writer = df.writeStream.format("kafka").options(**kafka).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -140,3 +140,20 @@ def test_master_key_stays_out_of_plans(spark, small):
     sealed = REG.seal_secrets(Q.Tables(spark, small).device_registry, key)
     plan = sealed._jdf.queryExecution().toString()
     assert key.decode() not in plan and key.hex() not in plan.lower()
+
+
+def test_generic_constraints_flag_rows(spark):
+    from fluxguard.operators.constraints import check_constraints
+    df = spark.createDataFrame([(1, "a", "lower"), (1, "b", "mid"), (None, None, None), (2, "c", "upper")],
+                               "k int, v string, t string")
+    got = {r.v: list(r.violations) for r in check_constraints(df, ["k", "v"], ["k"], {"t": ("lower", "upper")})
+           .collect()}
+    assert got == {"a": ["duplicate_key"], "b": ["bad_t", "duplicate_key"], None: ["null_k", "null_v"], "c": []}
+
+
+def test_param_row_check_agrees_with_change_check(spark, small):
+    from fluxguard.operators.constraints import param_row_violations
+    changes = Q.Tables(spark, small).param_changes
+    a = {r.change_id: list(r.violations) for r in param_row_violations(changes).collect()}
+    b = {r.change_id: list(r.violations) for r in REG.param_violations(changes).collect()}
+    assert a == b
