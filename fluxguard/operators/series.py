@@ -9,10 +9,11 @@ doubles). Running the same batch twice therefore yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxguard import schemas as S
+from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 NULL_CODES = {c: f"null_{c}" for c in S.READING_FIELDS}
 
@@ -34,24 +35,26 @@ def split_complete(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings.where(_complete()), readings.where(~_complete()).withColumn("reason", reason)
 
 
-def series_violations(readings: DataFrame, stored: DataFrame) -> DataFrame:
+def series_violations(readings: DataFrame, stored: DataFrame,
+                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Each reading plus ``violations``: sorted null codes and ``duplicate_key`` when its
     complete key also belongs to another input record or to a stored row.
 
-    Input rows and stored keys are unioned and counted per key in one window, so
-    the check costs a single shuffle on the series key (whose groups are only as
-    large as a key's exact repeats).
+    Input keys and stored keys are counted together in one keyed aggregate, which
+    combines map-side (a key repeated by many copies costs one partial count per
+    task). Only the duplicated keys are joined back to the readings, broadcast when
+    their number is within the bound; otherwise adaptive execution splits hot keys.
     """
-    tag = "_from_input"
-    inputs = readings.withColumn(tag, F.lit(True))
-    stored_keys = stored.select(*S.SERIES_KEY).withColumn(tag, F.lit(False))
-    both = inputs.unionByName(stored_keys, allowMissingColumns=True)
-    per_key = Window.partitionBy(*S.SERIES_KEY)
     key_complete = F.col("device_id").isNotNull() & F.col("metric_name").isNotNull() \
         & F.col("src_timestamp").isNotNull()
-    dup = key_complete & (F.count(F.lit(1)).over(per_key) > 1)
-    tagged = both.withColumn("_dup", dup).where(F.col(tag)).drop(tag)
-    codes = _null_codes() + [F.when(F.col("_dup"), F.lit("duplicate_key"))]
+    inputs = readings.where(key_complete).select(*S.SERIES_KEY, F.lit(1).alias("_in"), F.lit(0).alias("_st"))
+    stored_keys = stored.select(*S.SERIES_KEY, F.lit(0).alias("_in"), F.lit(1).alias("_st"))
+    counts = inputs.unionByName(stored_keys).groupBy(*S.SERIES_KEY).agg(
+        F.sum("_in").alias("_n_in"), F.max("_st").alias("_stored"))
+    dup = counts.where((F.col("_n_in") > 1) | ((F.col("_n_in") == 1) & (F.col("_stored") == 1))).select(
+        *S.SERIES_KEY, F.lit(True).alias("_dup"))
+    tagged = readings.join(bounded_broadcast(dup, max_broadcast_rows), S.SERIES_KEY, "left")
+    codes = _null_codes() + [F.when(F.col("_dup").isNotNull(), F.lit("duplicate_key"))]
     return tagged.withColumn(
         "violations", F.sort_array(F.filter(F.array(*codes), lambda x: x.isNotNull()))).drop("_dup")
 
