@@ -27,9 +27,10 @@ JOB_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the operators assume (runtime-settable ones only)."""
     for key, value in JOB_CONF.items():
-        if key == "spark.sql.redaction.string.regex":
-            continue
-        spark.conf.set(key, value)
+        try:
+            spark.conf.set(key, value)
+        except Exception:  # a setting fixed at start-up keeps the cluster's value
+            pass
     return spark
 
 
