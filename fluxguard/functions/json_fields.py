@@ -34,7 +34,8 @@ def facts(v: Column, prefix: str) -> list[Column]:
     Select these in a projection of their own; the typed fields below then
     read the two columns instead of re-inspecting the value per rule.
     """
-    return [F.schema_of_variant(v).alias(f"{prefix}_kind"), F.try_variant_get(v, "$", "string").alias(f"{prefix}_text")]
+    # Any VARIANT value casts to text, so the non-failing form is not needed here.
+    return [F.schema_of_variant(v).alias(f"{prefix}_kind"), F.variant_get(v, "$", "string").alias(f"{prefix}_text")]
 
 
 def _is_number(kind: Column) -> Column:
@@ -58,7 +59,7 @@ def double_field(kind: Column, text: Column, v: Column, raw: Column | None = Non
     text) and the field ``name`` are given, a literal ``-0.0`` is read back as
     negative zero, as a JVM JSON reader gives it.
     """
-    number = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double")).otherwise(text.cast("double"))
+    number = F.when(kind == "DOUBLE", F.variant_get(v, "$", "double")).otherwise(text.cast("double"))
     if raw is not None and name is not None:
         negative_zero = raw.rlike(r'"' + name + r'"\s*:\s*-0*(\.0*)?([eE][+-]?[0-9]+)?\s*[,}]')
         number = F.when((number == F.lit(0.0)) & kind.startswith("DECIMAL") & negative_zero,
@@ -69,15 +70,21 @@ def double_field(kind: Column, text: Column, v: Column, raw: Column | None = Non
     )
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the range of Spark timestamps.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def timestamp_field(kind: Column, text: Column, v: Column) -> Column:
     """An instant: ISO-8601 text with zone, converted to UTC and cut to microseconds,
-    or a JSON number of epoch seconds. Anything else, or an invalid date, is null."""
+    or a JSON number of epoch seconds. Anything else, an invalid date or a number
+    outside the timestamp range, is null."""
     seconds = F.try_variant_get(v, "$", "decimal(38,9)")
+    in_range = (seconds >= F.lit(MIN_EPOCH_SECONDS)) & (seconds <= F.lit(MAX_EPOCH_SECONDS))
     from_number = F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint"))
     return (
         F.when((kind == "STRING") & text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
-        .when(_is_integer(kind), F.timestamp_seconds(F.try_variant_get(v, "$", "bigint")))
-        .when(_is_number(kind), from_number)
+        .when(_is_number(kind) & in_range, from_number)
     )
 
 
@@ -87,5 +94,5 @@ def object_field(kind: Column, v: Column, names: list[str]) -> Column:
     for n in names:
         inner = F.try_variant_get(v, f"$.{n}", "variant")
         inner_kind = F.schema_of_variant(inner)
-        fields.append(double_field(inner_kind, F.try_variant_get(inner, "$", "string"), inner).alias(n))
+        fields.append(double_field(inner_kind, F.variant_get(inner, "$", "string"), inner).alias(n))
     return F.when(kind.startswith("OBJECT"), F.struct(*fields))

@@ -13,6 +13,7 @@ from fluxguard.functions.hmac import hmac_sha256_hex_with_key
 from fluxguard.functions.ids import parse_chat_id
 from fluxguard.functions.text import double_text, instant_text, markdown_escape, payload_timestamp_text
 
+# Keys and messages are made up for the test (plus the RFC 4231 sample).
 KEYS = [b"Jefe", b"", b"k" * 64, b"k" * 65, "schlüssel-é".encode(), bytes(range(256)), b"x" * 200]
 MESSAGES = ["what do ya want for nothing?", "", "über \U0001F6A8 payload", "a" * 1000]
 

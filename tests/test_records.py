@@ -36,6 +36,10 @@ CASES = [
     ('{"src_timestamp":"1704067200"}', (None, None, None, None, None)),
     ('{"metric_value":-0.0}', (None, None, -0.0, None, None)),
     ('{"metric_value":1e400}', (None, None, float("inf"), None, None)),
+    ('{"src_timestamp":99999999999999999999,"device_id":"a"}', ("a", None, None, None, None)),
+    ('{"src_timestamp":1e300,"device_id":"a"}', ("a", None, None, None, None)),
+    ('{"src_timestamp":-1,"device_id":"a"}', ("a", None, None, dt.datetime(1969, 12, 31, 23, 59, 59), None)),
+    ('{"src_timestamp":1704067200.25}', (None, None, None, dt.datetime(2024, 1, 1, 0, 0, 0, 250000), None)),
 ]
 
 

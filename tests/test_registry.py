@@ -121,7 +121,7 @@ def test_rotation_keeps_devices(spark, small):
 
 
 def test_sealed_secrets_round_trip(spark, small):
-    key, other = b"k" * 32, b"o" * 32
+    key, other = b"k" * 32, b"o" * 32  # made-up master keys
     t = Q.Tables(spark, small)
     sealed = REG.seal_secrets(t.device_registry, key)
     assert "secret" not in sealed.columns

@@ -9,6 +9,7 @@ import pytest
 from fluxguard import schemas as S
 from fluxguard.operators.thresholds import device_rules, raise_alerts, with_thresholds
 
+# A made-up registry: four seed-style devices and two edge cases; the secrets are placeholders.
 DEVICES = [
     ("device-001", "model-A", 25.0, 1500.0, dt.datetime(2022, 1, 1), bytearray(b"k1")),
     ("device-002", "model-A", 30.5, 3000.0, dt.datetime(2023, 6, 1), bytearray(b"k2")),
