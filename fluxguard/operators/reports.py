@@ -92,10 +92,22 @@ def arrival_lag_report(decoded: DataFrame) -> DataFrame:
         "device_id", "readings", "late_readings", "future_readings", "median_lag", "max_lag")
 
 
-def ambiguous_payloads(checked_with_payload: DataFrame) -> DataFrame:
-    """Signed payload texts of verified records shared by two or more distinct readings."""
-    verified = checked_with_payload.where(F.col("status") == S.STATUS_VERIFIED)
-    per_reading = verified.groupBy("payload", *S.READING_FIELDS).agg(F.count(F.lit(1)).alias("_r"))
+def ambiguous_payloads(checked_with_payload: DataFrame,
+                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Signed payload texts of verified records shared by two or more distinct readings.
+
+    Such payloads are rare, so they are first found on fingerprints: per payload
+    hash, the smallest and largest reading hash (one map-side aggregate over a
+    few bytes per record). Only payloads whose reading hashes differ are then
+    grouped exactly, which also removes any fingerprint false positive.
+    """
+    verified = checked_with_payload.where(F.col("status") == S.STATUS_VERIFIED).select(
+        "payload", *S.READING_FIELDS,
+        F.xxhash64("payload").alias("_hp"), F.xxhash64(*S.READING_FIELDS).alias("_hr"))
+    suspects = verified.groupBy("_hp").agg(F.min("_hr").alias("_lo"), F.max("_hr").alias("_hi")).where(
+        F.col("_lo") != F.col("_hi")).select("_hp")
+    shared = verified.join(bounded_broadcast(suspects, max_broadcast_rows), "_hp", "left_semi")
+    per_reading = shared.groupBy("payload", *S.READING_FIELDS).agg(F.count(F.lit(1)).alias("_r"))
     return per_reading.groupBy("payload").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("_r").alias("records")).where(F.col("readings") >= 2)
 
