@@ -21,7 +21,7 @@ from fluxguard.operators import series as SE
 from fluxguard.operators.calibration import calibrate_thresholds as _calibrate
 from fluxguard.operators.ewma import ewma_baseline as _ewma
 from fluxguard.operators.thresholds import device_rules as _device_rules
-from fluxguard.operators.thresholds import limits_on_day, raise_alerts, with_thresholds
+from fluxguard.operators.thresholds import limits_on_day, with_thresholds
 from fluxguard.operators.verification import payload_text, sign_readings as _sign, signing_keys, verify_with_keys
 from fluxguard.plans import jobs as J
 from fluxguard.session import configure, fresh_path, work_dir

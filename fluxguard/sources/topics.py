@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxguard import schemas as S
@@ -20,7 +20,12 @@ from fluxguard import schemas as S
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives: Kafka options, or a Parquet path of exported records."""
+    """Where a topic lives: Kafka options, or a Parquet path of exported records.
+
+    Kafka options pass straight to the source, e.g. ``minPartitions`` to split a
+    topic with few partitions over more tasks, or ``maxOffsetsPerTrigger`` to
+    bound a micro-batch.
+    """
 
     path: str | None = None
     kafka: dict = field(default_factory=dict)
@@ -81,7 +86,7 @@ def write_topic_batch(records: DataFrame, topic: Topic, mode: str = "append") ->
         records.write.mode(mode).parquet(topic.path)
 
 
-def kafka_records(df: DataFrame, topic: "F.Column") -> DataFrame:
+def kafka_records(df: DataFrame, topic: Column) -> DataFrame:
     """(topic, key, value) rows for the Kafka sink, which routes each row to the
     topic named in its ``topic`` column: one query can feed several topics
     (the verified and the dead-letter topic) from one verdict per record."""
