@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxguard import schemas as S
-from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, lookup
+from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup
 from fluxguard.operators.thresholds import age_days, alert_type_expr, with_thresholds
 
 FEATURES = ["_one", "_temp", "_usage", "_age"]
@@ -101,8 +101,7 @@ def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFram
     stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums)
     # One row per group: the solver runs over whole partitions of these rows.
     fitted = stats.mapInPandas(_solve(k, ridge), _FIT_SCHEMA)
-    coeffs = bounded_broadcast(fitted, max_broadcast_rows)
-    scored = feats.join(coeffs.select("model_id", "metric_name", "threshold_type", "a0", "a1", "a2", "a3"),
+    scored = feats.join(fitted.select("model_id", "metric_name", "threshold_type", "a0", "a1", "a2", "a3"),
                         ["model_id", "metric_name", "threshold_type"])
     bound = F.col("a0") + F.col("a1") * F.col("_temp") + F.col("a2") * F.col("_usage") + F.col("a3") * F.col("_age")
     inside = F.when(F.col("threshold_type") == "lower", F.col("_y") >= bound).otherwise(F.col("_y") <= bound)

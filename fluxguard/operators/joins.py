@@ -1,9 +1,15 @@
 """Fact-to-dimension lookups with a checked broadcast.
 
-A dimension is broadcast only after its row count has been measured against a
-bound; above the bound the lookup falls back to a shuffle join, where adaptive
-execution splits skewed keys (one gateway device may send a large share of all
-readings). A lookup never changes the number of fact rows.
+A dimension table is broadcast only after its row count has been measured
+against a bound; above the bound the lookup falls back to a shuffle join, where
+adaptive execution splits skewed keys (one gateway device may send a large
+share of all readings). A lookup never changes the number of fact rows.
+
+Small tables that are themselves derived from the facts (the keys that repeat,
+the payloads that collide) are not counted up front, which would compute them
+twice; they are joined plainly and adaptive execution turns the join into a
+broadcast once the shuffle that produced them has measured their actual size
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``).
 """
 
 from __future__ import annotations

@@ -58,7 +58,7 @@ def silent_devices(checked: DataFrame, devices: DataFrame, stored: DataFrame) ->
         last, "device_id", "left")
 
 
-def duplicate_records(records: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def duplicate_records(records: DataFrame) -> DataFrame:
     """Value texts delivered two or more times: copies and first/last ``kafka_ts``.
 
     Values can be kilobytes long and are mostly unique, so repeats are first found
@@ -69,7 +69,7 @@ def duplicate_records(records: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_
     present = records.where(F.col("value").isNotNull()).select(
         "value", "kafka_ts", F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"))
     repeated = present.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    candidates = present.join(bounded_broadcast(repeated, max_broadcast_rows), ["_h1", "_h2"], "left_semi")
+    candidates = present.join(repeated, ["_h1", "_h2"], "left_semi")
     return candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen")
     ).where(F.col("copies") >= 2)
@@ -92,8 +92,7 @@ def arrival_lag_report(decoded: DataFrame) -> DataFrame:
         "device_id", "readings", "late_readings", "future_readings", "median_lag", "max_lag")
 
 
-def ambiguous_payloads(checked_with_payload: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def ambiguous_payloads(checked_with_payload: DataFrame) -> DataFrame:
     """Signed payload texts of verified records shared by two or more distinct readings.
 
     Such payloads are rare, so they are first found on fingerprints: per payload
@@ -106,7 +105,7 @@ def ambiguous_payloads(checked_with_payload: DataFrame,
         F.xxhash64("payload").alias("_hp"), F.xxhash64(*S.READING_FIELDS).alias("_hr"))
     suspects = verified.groupBy("_hp").agg(F.min("_hr").alias("_lo"), F.max("_hr").alias("_hi")).where(
         F.col("_lo") != F.col("_hi")).select("_hp")
-    shared = verified.join(bounded_broadcast(suspects, max_broadcast_rows), "_hp", "left_semi")
+    shared = verified.join(suspects, "_hp", "left_semi")
     per_reading = shared.groupBy("payload", *S.READING_FIELDS).agg(F.count(F.lit(1)).alias("_r"))
     return per_reading.groupBy("payload").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("_r").alias("records")).where(F.col("readings") >= 2)

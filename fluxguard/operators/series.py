@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxguard import schemas as S
-from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 NULL_CODES = {c: f"null_{c}" for c in S.READING_FIELDS}
 
@@ -35,15 +34,15 @@ def split_complete(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings.where(_complete()), readings.where(~_complete()).withColumn("reason", reason)
 
 
-def series_violations(readings: DataFrame, stored: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def series_violations(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Each reading plus ``violations``: sorted null codes and ``duplicate_key`` when its
     complete key also belongs to another input record or to a stored row.
 
     Input keys and stored keys are counted together in one keyed aggregate, which
     combines map-side (a key repeated by many copies costs one partial count per
-    task). Only the duplicated keys are joined back to the readings, broadcast when
-    their number is within the bound; otherwise adaptive execution splits hot keys.
+    task). Only the duplicated keys are joined back to the readings; adaptive
+    execution broadcasts them once their measured size is small, and splits hot
+    keys otherwise.
     """
     key_complete = F.col("device_id").isNotNull() & F.col("metric_name").isNotNull() \
         & F.col("src_timestamp").isNotNull()
@@ -53,7 +52,7 @@ def series_violations(readings: DataFrame, stored: DataFrame,
         F.sum("_in").alias("_n_in"), F.max("_st").alias("_stored"))
     dup = counts.where((F.col("_n_in") > 1) | ((F.col("_n_in") == 1) & (F.col("_stored") == 1))).select(
         *S.SERIES_KEY, F.lit(True).alias("_dup"))
-    tagged = readings.join(bounded_broadcast(dup, max_broadcast_rows), S.SERIES_KEY, "left")
+    tagged = readings.join(dup, S.SERIES_KEY, "left")
     codes = _null_codes() + [F.when(F.col("_dup").isNotNull(), F.lit("duplicate_key"))]
     return tagged.withColumn(
         "violations", F.sort_array(F.filter(F.array(*codes), lambda x: x.isNotNull()))).drop("_dup")

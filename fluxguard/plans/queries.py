@@ -321,8 +321,9 @@ def seal_secrets(spark: SparkSession, tables_dir: str, master_key: bytes | None
 
 def check_series_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return SE.series_violations(R.decode_readings(t.raw_records), t.stored_series).select(
-        *S.RECORD_KEY, "violations")
+    # The decoded readings are both counted per key and flagged row by row.
+    readings = _settled(R.decode_readings(t.raw_records))
+    return SE.series_violations(readings, t.stored_series).select(*S.RECORD_KEY, "violations")
 
 
 def _series_into_store(spark: SparkSession, batch: DataFrame, stored: DataFrame) -> DataFrame:
