@@ -80,11 +80,13 @@ def _solve(k: float, ridge: float):
 
 
 def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFrame, k: float = 3.0,
-                         ridge: float = 1e-9, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                         ridge: float = 1e-9, min_readings: int = 10,
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Learned (model, metric, lower|upper) coefficients with the share of normal readings they bracket.
 
     Normal readings are the stored readings of registered devices that break
-    none of the current limits.
+    none of the current limits. Groups with fewer than ``min_readings`` normal
+    readings have too little history to fit four coefficients and are left out.
     """
     attrs = devices.select(*S.DEVICE_ATTRIBUTES)
     current = with_thresholds(series.select(*S.READING_FIELDS), attrs, params, max_broadcast_rows)
@@ -98,7 +100,8 @@ def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFram
     sums = [F.sum(x[i] * x[j]).alias(f"_xx{i}{j}") for i, j in _PAIRS]
     sums += [F.sum(x[i] * F.col("_y")).alias(f"_xy{i}") for i in range(4)]
     sums += [F.sum(F.col("_y") * F.col("_y")).alias("_yy"), F.count(F.lit(1)).alias("_n")]
-    stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums)
+    stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums).where(
+        F.col("_n") >= min_readings)
     # One row per group: the solver runs over whole partitions of these rows.
     fitted = stats.mapInPandas(_solve(k, ridge), _FIT_SCHEMA)
     scored = feats.join(fitted.select("model_id", "metric_name", "threshold_type", "a0", "a1", "a2", "a3"),
