@@ -37,8 +37,9 @@ RANGE_END = "2025-06-05 12:00:00"
 class Tables:
     """Lazy access to the named tables of one folder."""
 
-    # Fact tables whose rows carry per-row work; dimensions stay as scanned.
-    FACTS = frozenset({"raw_records", "alert_records", "stored_series"})
+    # Topic tables, whose rows carry heavy per-row work (JSON parsing, HMAC) before
+    # any shuffle; other tables go straight into aggregates or lookups as scanned.
+    FACTS = frozenset({"raw_records", "alert_records"})
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = configure(spark)
