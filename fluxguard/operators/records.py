@@ -19,7 +19,15 @@ _ALERT_JSON = J.variant_struct_schema(S.READING_FIELDS + ["thresholds", "alert_t
 
 
 def _parse(value, schema: str):
-    return F.from_json(value, schema, J.STRICT_JSON)
+    """Parse a record value; only text that is one JSON object is parsed.
+
+    The JSON reader stops after the first complete value, so text with content
+    after the object (or before it) is rejected here by its first and last
+    non-blank characters, keeping such records all-null like any malformed one.
+    """
+    core = F.btrim(value, F.lit(" \t\n\r"))
+    one_object = core.startswith("{") & core.endswith("}")
+    return F.when(one_object, F.from_json(value, schema, J.STRICT_JSON))
 
 
 def _facts(names: list[str]) -> list:

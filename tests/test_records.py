@@ -39,6 +39,9 @@ CASES = [
     ('{"src_timestamp":99999999999999999999,"device_id":"a"}', ("a", None, None, None, None)),
     ('{"src_timestamp":1e300,"device_id":"a"}', ("a", None, None, None, None)),
     ('{"src_timestamp":-1,"device_id":"a"}', ("a", None, None, dt.datetime(1969, 12, 31, 23, 59, 59), None)),
+    ('{"device_id":"a"} trailing', (None, None, None, None, None)),
+    ('{"device_id":"a"} {"device_id":"b"', (None, None, None, None, None)),
+    (' \n{"device_id":"a"}\t ', ("a", None, None, None, None)),
     ('{"src_timestamp":1704067200.25}', (None, None, None, dt.datetime(2024, 1, 1, 0, 0, 0, 250000), None)),
 ]
 
