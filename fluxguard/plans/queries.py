@@ -134,7 +134,7 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     registered, _ = REG.register_devices(t.device_registry, t.device_requests)
     rejudged = verify_with_keys(dead.select(*S.RECORD_KEY, *S.SIGNED_FIELDS, "raw"), signing_keys(registered))
     replay = fresh_path(spark, "replay")
-    J.routed(rejudged.select(*J.CHECKED_COLUMNS)).write.mode("overwrite").partitionBy("route").parquet(replay)
+    J.routed(rejudged.select(*J.CHECKED_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(replay)
     recovered = J.read_verification(spark, replay, J.VERIFIED_ROUTE)
     recovered.drop("route").write.mode("append").parquet(f"{out}/route={J.VERIFIED_ROUTE}")
     return J.read_verification(spark, replay).select(*S.RECORD_KEY, "status")
@@ -352,14 +352,14 @@ def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saver: every decoded reading appended, unfiltered, to a Parquet archive."""
     t = Tables(spark, tables_dir)
     folder = fresh_path(spark, "archive")
-    STORE.write_archive(R.decode_readings(t.raw_records), folder, run_id="0")
+    STORE.write_archive(R.decode_readings(t.raw_records), folder, run_id=STORE.run_id_for(t.raw_records))
     return STORE.read_archive(spark, folder)
 
 
 def series_backfill_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     folder = fresh_path(spark, "archive")
-    STORE.write_archive(R.decode_readings(t.raw_records), folder, run_id="0")
+    STORE.write_archive(R.decode_readings(t.raw_records), folder, run_id=STORE.run_id_for(t.raw_records))
     return _series_into_store(spark, STORE.read_archive(spark, folder), t.stored_series)
 
 

@@ -8,6 +8,8 @@ groups by their statistics.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,18 @@ def read_series_range(spark: SparkSession, path: str, devices: list[str], start:
     ).select(*S.READING_FIELDS)
 
 
+def run_id_for(records: DataFrame) -> str:
+    """A name for one run over a set of topic records, derived from the offset range
+    it covers in each topic partition: a rerun over the same records gets the same
+    name, so its output replaces the earlier attempt instead of adding to it. Only
+    one summary row per topic partition reaches the driver."""
+    ranges = records.groupBy("topic", "kafka_partition").agg(
+        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).orderBy("topic", "kafka_partition").collect()
+    text = ";".join(f"{r.topic}:{r.kafka_partition}:{r.lo}-{r.hi}:{r.n}" for r in ranges)
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+
+
 def write_archive(readings: DataFrame, folder: str, run_id: str) -> str:
     """Append one run of readings to the Parquet archive.
 

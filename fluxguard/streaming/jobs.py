@@ -67,7 +67,7 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str, checkp
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         checked = J.routed(J.check_records(spread_rows(batch), keys.snapshot()))
-        checked.write.mode("overwrite").partitionBy("route").parquet(batch_folder(out, batch_id))
+        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(batch_folder(out, batch_id))
 
     return _start(records, judge, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -164,7 +164,7 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
             fresh = SE.new_rows(accepted, nearby).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
             spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
             fresh.repartition("chunk").sortWithinPartitions("chunk", "device_id", "src_timestamp").write.mode(
-                "overwrite").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
+                "overwrite").option("partitionOverwriteMode", "static").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
         finally:
             readings.unpersist()
 

@@ -87,3 +87,13 @@ def test_live_dimension_refreshes_by_age(spark):
     clock[0] = 10.0
     assert dim.snapshot().count() == 2 and dim.loads == 2
     dim.close()
+
+
+def test_archive_rerun_over_same_records_adds_nothing(spark, small):
+    from fluxguard.operators import records as R
+    from fluxguard.sources import series_store as STORE
+    raw = Q.Tables(spark, small).raw_records
+    folder = fresh_path(spark, "archive-rerun")
+    for _ in range(2):
+        STORE.write_archive(R.decode_readings(raw), folder, run_id=STORE.run_id_for(raw))
+    assert STORE.read_archive(spark, folder).count() == raw.count()
