@@ -60,8 +60,15 @@ def timestamp_field(obj, name):
     v = obj.get(name)
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
-        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v)
+    if isinstance(v, (int, float)):
+        # Epoch seconds, read at nanosecond precision and cut to whole microseconds;
+        # numbers outside years 1-9999 give no instant.
+        if math.isnan(v) or math.isinf(v) or not (-62135596800 <= v <= 253402300799):
+            return None
+        exact = decimal.Decimal(repr(v) if isinstance(v, float) else v).quantize(
+            decimal.Decimal("1e-9"), rounding=decimal.ROUND_HALF_UP)
+        micros = math.floor(exact * 1_000_000)
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
     if isinstance(v, str):
         m = ISO.match(v)
         if not m:
