@@ -21,8 +21,13 @@ def payload_timestamp_text(ts: Column) -> Column:
     """``java.sql.Timestamp.toString`` in UTC: ``2024-01-01 00:00:00.0``, ``...00:00:10.12``.
 
     Six fraction digits with trailing zeros removed, keeping at least one digit.
+    The instant is formatted once; the fraction is trimmed with plain string
+    functions (cheaper per row than a regular expression).
     """
-    return F.regexp_replace(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"), "0{1,5}$", "")
+    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    head = F.substring(full, 1, 20)
+    trimmed = F.call_function("rtrim", F.lit("0"), F.substring(full, 21, 6))
+    return F.concat(head, F.coalesce(F.nullif(trimmed, F.lit("")), F.lit("0")))
 
 
 def instant_text(ts: Column) -> Column:
