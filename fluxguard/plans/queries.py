@@ -75,32 +75,39 @@ def _valid_alerts(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
 # ---------------------------------------------------------------- decoding and encoding
 
 def decode_signed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record as the five signed-reading fields plus its original text; nothing dropped."""
     return R.decode_signed_readings(Tables(spark, tables_dir).raw_records)
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record as the four reading fields, as the archive and series writers read them."""
     return R.decode_readings(Tables(spark, tables_dir).raw_records)
 
 
 def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert record typed, with nested bounds and whether it can be notified."""
     return R.decode_alerts(Tables(spark, tables_dir).alert_records)
 
 
 def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded signed readings back as topic records (null key, JSON value, six-digit times)."""
     return R.encode_records(R.decode_signed_readings(Tables(spark, tables_dir).raw_records, keep_raw=False))
 
 
 def encode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts as alert-topic records that decode back to the same alert."""
     return R.encode_alerts(_alerts(Tables(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- verification
 
 def verify_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verification status of every raw record."""
     return _checked(Tables(spark, tables_dir)).select(*S.RECORD_KEY, "status")
 
 
 def sign_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected signature of every signable record (complete fields, registered key)."""
     t = Tables(spark, tables_dir)
     return _sign(R.decode_readings(t.raw_records), t.device_registry).select(*S.RECORD_KEY, "signature")
 
@@ -114,6 +121,7 @@ def verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reverify_after_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record judged before and after applying the batch of secret resets."""
     t = Tables(spark, tables_dir)
     rotated, _ = REG.rotate_secrets(t.device_registry, t.device_requests)
     decoded = R.decode_signed_readings(t.raw_records, keep_raw=False)
@@ -143,16 +151,19 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- thresholds and alerts
 
 def device_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rule row per registered device and metric of its model, both coefficient sets."""
     t = Tables(spark, tables_dir)
     return _device_rules(t.device_registry, t.model_params)
 
 
 def device_limits_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device rule's lower and upper limit on one UTC day, with a crossed flag."""
     t = Tables(spark, tables_dir)
     return limits_on_day(_device_rules(t.device_registry, t.model_params), LIMITS_DAY)
 
 
 def readings_with_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record's reading with its lower and upper limit."""
     t = Tables(spark, tables_dir)
     return with_thresholds(R.decode_readings(t.raw_records), t.device_registry, t.model_params).select(
         *S.RECORD_KEY, *S.READING_FIELDS, "lower", "upper")
@@ -187,10 +198,12 @@ def verified_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per device, metric, UTC day and type."""
     return REP.alert_counts_daily(_alerts(Tables(spark, tables_dir)))
 
 
 def top_alerting_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty devices with the most alerts, ranked."""
     return REP.top_alerting_devices(_alerts(Tables(spark, tables_dir)), 20)
 
 
@@ -202,25 +215,30 @@ def _settled(df: DataFrame) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of a device metric's alerts at most ten minutes apart."""
     return REP.alert_episodes(_settled(_alerts(Tables(spark, tables_dir))))
 
 
 def breach_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each alert's value lies beyond the broken bound."""
     return REP.breach_margins(_alerts(Tables(spark, tables_dir)))
 
 
 def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which (model, metric) pairs seen in readings have lower and upper rules."""
     t = Tables(spark, tables_dir)
     return REP.rule_coverage(R.decode_readings(t.raw_records), t.device_registry, t.model_params)
 
 
 def alert_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and metric: guarded readings and how often they break a limit."""
     t = Tables(spark, tables_dir)
     return REP.alert_rate_by_model(with_thresholds(R.decode_readings(t.raw_records), t.device_registry,
                                                    t.model_params))
 
 
 def device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered device: verified and rejected records, alerts and last verified time."""
     t = Tables(spark, tables_dir)
     checked = _checked(t)
     return REP.device_health(with_thresholds(checked, t.device_registry, t.model_params), t.device_registry)
@@ -237,21 +255,25 @@ def notification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notification_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox messages per subscriber and UTC day of alert arrival."""
     t = Tables(spark, tables_dir)
     return REP.notification_volume(_valid_alerts(t, carry=("kafka_ts",)), t.subscribers)
 
 
 def list_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current subscribers; each chat id once."""
     return REG.list_subscribers(Tables(spark, tables_dir).subscribers)
 
 
 # ---------------------------------------------------------------- registry maintenance
 
 def list_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered devices with their attributes, never the secret."""
     return REG.list_devices(Tables(spark, tables_dir).device_registry)
 
 
 def list_model_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All limit coefficients with their notes."""
     return Tables(spark, tables_dir).model_params.select(*S.PARAM_COLUMNS)
 
 
@@ -264,46 +286,54 @@ def _snapshot(spark: SparkSession, name: str, table: DataFrame, rejected: DataFr
 
 
 def register_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry after the batch of registrations; refused requests are written aside."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.register_devices(t.device_registry, t.device_requests)
     return _snapshot(spark, "registry", table, rejected).select(*S.DEVICE_COLUMNS)
 
 
 def rotate_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry after the batch of secret resets; unknown and invalid requests are written aside."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.rotate_secrets(t.device_registry, t.device_requests)
     return _snapshot(spark, "registry", table, rejected).select(*S.DEVICE_COLUMNS)
 
 
 def apply_device_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry after applying registrations and resets one at a time in request order."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.apply_device_requests(t.device_registry, t.device_requests)
     return _snapshot(spark, "registry", table, rejected).select(*S.DEVICE_COLUMNS)
 
 
 def check_param_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of each parameter change."""
     return REG.param_violations(Tables(spark, tables_dir).param_changes).select("change_id", "violations")
 
 
 def upsert_model_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameter table after upserting the valid changes (latest change per key wins)."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.upsert_model_params(t.model_params, t.param_changes)
     return _snapshot(spark, "model_params", table, rejected).select(*S.PARAM_COLUMNS)
 
 
 def subscribe_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers after the subscribe requests (new chat ids only)."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.subscribe(t.subscribers, t.subscription_requests)
     return _snapshot(spark, "subscribers", table, rejected).select("chat_id", "username")
 
 
 def unsubscribe_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers after the unsubscribe requests."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.unsubscribe(t.subscribers, t.subscription_requests)
     return _snapshot(spark, "subscribers", table, rejected).select("chat_id", "username")
 
 
 def apply_subscription_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers after applying subscribe and unsubscribe requests in request order."""
     t = Tables(spark, tables_dir)
     table, rejected = REG.apply_subscription_requests(t.subscribers, t.subscription_requests)
     return _snapshot(spark, "subscribers", table, rejected).select("chat_id", "username")
@@ -321,6 +351,7 @@ def seal_secrets(spark: SparkSession, tables_dir: str, master_key: bytes | None
 # ---------------------------------------------------------------- time-series table
 
 def check_series_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NOT NULL and primary-key violations each decoded reading would cause in the series table."""
     t = Tables(spark, tables_dir)
     # The decoded readings are both counted per key and flagged row by row.
     readings = _settled(R.decode_readings(t.raw_records))
@@ -336,11 +367,13 @@ def _series_into_store(spark: SparkSession, batch: DataFrame, stored: DataFrame)
 
 
 def series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series writer: the keyed table after appending the raw topic's new keys."""
     t = Tables(spark, tables_dir)
     return _series_into_store(spark, R.decode_readings(t.raw_records), t.stored_series)
 
 
 def verified_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verifier then series writer: the table after appending only verified readings."""
     t = Tables(spark, tables_dir)
     out = fresh_path(spark, "verification")
     J.write_verification(t.raw_records, t.device_registry, out)
@@ -357,6 +390,7 @@ def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_backfill_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after loading the archive written from the raw topic."""
     t = Tables(spark, tables_dir)
     folder = fresh_path(spark, "archive")
     STORE.write_archive(R.decode_readings(t.raw_records), folder, run_id=STORE.run_id_for(t.raw_records))
@@ -364,6 +398,7 @@ def series_backfill_from_archive(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def write_series_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored series laid out in hour chunks, read back with the chunk column."""
     t = Tables(spark, tables_dir)
     path = fresh_path(spark, "series-chunks")
     STORE.write_series_chunks(t.stored_series, path, mode="overwrite")
@@ -371,6 +406,7 @@ def write_series_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_series_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One device's stored readings in a half-open time range, read from the chunked layout."""
     t = Tables(spark, tables_dir)
     path = fresh_path(spark, "series-chunks")
     STORE.write_series_chunks(t.stored_series, path, mode="overwrite")
@@ -378,56 +414,68 @@ def read_series_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, metric and hour: count and min/max/mean of non-NaN values."""
     return REP.hourly_rollup(Tables(spark, tables_dir).stored_series)
 
 
 def daily_device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC day: readings, distinct metrics, first and last reading."""
     return REP.daily_device_summary(Tables(spark, tables_dir).stored_series)
 
 
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stored value of every device metric."""
     return REP.latest_readings(Tables(spark, tables_dir).stored_series)
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences longer than fifteen minutes in each device metric's series."""
     return REP.series_gaps(Tables(spark, tables_dir).stored_series)
 
 
 def ewma_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially weighted baseline of every stored reading and its deviation."""
     return _ewma(Tables(spark, tables_dir).stored_series)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of each metric's values."""
     return REP.value_quantiles(Tables(spark, tables_dir).stored_series)
 
 
 # ---------------------------------------------------------------- topic health
 
 def dead_letter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per sending device and reason, with first and last arrival."""
     return REP.dead_letter_report(_checked(Tables(spark, tables_dir)))
 
 
 def unregistered_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sending device ids missing from the registry, with volume and a likely match."""
     t = Tables(spark, tables_dir)
     return REP.unregistered_senders(R.decode_readings(t.raw_records, carry=("kafka_ts",)), t.device_registry)
 
 
 def silent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered devices without a verified record, with their last stored time."""
     t = Tables(spark, tables_dir)
     return REP.silent_devices(_checked(t), t.device_registry, t.stored_series)
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record texts delivered more than once, with copies and time span."""
     return REP.duplicate_records(Tables(spark, tables_dir).raw_records)
 
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: how late readings arrive (count, late, future, lower median, max)."""
     t = Tables(spark, tables_dir)
     timed = R.decode_readings(t.raw_records, carry=("kafka_ts",)).select("device_id", "src_timestamp", "kafka_ts")
     return REP.arrival_lag_report(_settled(timed))
 
 
 def ambiguous_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed payload texts shared by different verified readings."""
     checked = _checked(Tables(spark, tables_dir))
     with_payload = checked.withColumn("payload", payload_text(
         F.col("device_id"), F.col("metric_name"), F.col("metric_value"), F.col("src_timestamp")))
@@ -435,14 +483,17 @@ def ambiguous_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_hitter_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices sending at least five percent of the records."""
     return REP.heavy_hitter_devices(R.decode_readings(Tables(spark, tables_dir).raw_records))
 
 
 def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sending devices per hour of arrival."""
     t = Tables(spark, tables_dir)
     return REP.approx_distinct_devices_hourly(R.decode_readings(t.raw_records, carry=("kafka_ts",)))
 
 
 def calibrate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limit coefficients learned from stored history, with their coverage."""
     t = Tables(spark, tables_dir)
     return _calibrate(t.stored_series, t.device_registry, t.model_params)
