@@ -57,17 +57,33 @@ def _use_disk_state(spark: SparkSession) -> None:
 
 # ---------------------------------------------------------------- verifier
 
-def start_verification(records: DataFrame, keys: LiveDimension, out: str, checkpoint: str,
-                       trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
-    """Raw topic stream -> ``out/batch=N/route={verified,dead_letter}``.
+def start_verification(records: DataFrame, keys: LiveDimension, out: str | None, checkpoint: str,
+                       trigger: Trigger | None = None, name: str | None = None,
+                       kafka: dict | None = None, topics: tuple[str, str] = ("sensors-verified", "sensors-dead")
+                       ) -> StreamingQuery:
+    """Raw topic stream -> ``out/batch=N/route={verified,dead_letter}``, or to Kafka.
 
     ``keys`` holds :func:`fluxguard.operators.verification.signing_keys` of the
-    registry; it is loaded before the first batch and refreshed by age.
+    registry; it is loaded before the first batch and refreshed by age. With
+    ``kafka`` producer options, each batch is written once to Kafka, every row to
+    the verified or the dead-letter topic of ``topics`` by its verdict (dead
+    letters carry their status and raw text).
     """
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         checked = J.routed(J.check_records(spread_rows(batch), keys.snapshot()))
-        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(batch_folder(out, batch_id))
+        if kafka:
+            verified_topic, dead_topic = topics
+            is_verified = F.col("route") == J.VERIFIED_ROUTE
+            value = F.when(is_verified, F.col("value")).otherwise(
+                F.to_json(F.struct(*[F.col(c) for c in J.CHECKED_COLUMNS[2:]])))
+            records_out = checked.select(
+                F.when(is_verified, F.lit(verified_topic)).otherwise(F.lit(dead_topic)).alias("topic"),
+                F.lit(None).cast("string").alias("key"), value.alias("value"))
+            records_out.write.format("kafka").options(**kafka).save()
+            return
+        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(
+            batch_folder(out, batch_id))
 
     return _start(records, judge, checkpoint, trigger or {"availableNow": True}, name)
 
