@@ -129,10 +129,10 @@ def list_devices(devices: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- secrets at rest
 
-def _key_frame(spark, master_key: bytes) -> DataFrame:
-    # The key travels as data in a one-row relation, never as a literal, so it
-    # does not show up in plan text or logs.
-    return spark.createDataFrame([(bytearray(master_key),)], "_mk binary")
+def _key_column(spark, master_key: bytes) -> Column:
+    # The key travels as data in a one-row relation read through a scalar
+    # subquery, never as a literal, so it does not show up in plan text or logs.
+    return spark.createDataFrame([(bytearray(master_key),)], "_mk binary").scalar()
 
 
 def seal_secrets(devices: DataFrame, master_key: bytes) -> DataFrame:
@@ -140,19 +140,16 @@ def seal_secrets(devices: DataFrame, master_key: bytes) -> DataFrame:
 
     Ciphertexts are randomised; the plain secret is not in the output.
     """
-    key = F.broadcast(_key_frame(devices.sparkSession, master_key))
-    sealed = devices.crossJoin(key).select(
-        *S.DEVICE_ATTRIBUTES, F.aes_encrypt(F.col("secret"), F.col("_mk"), F.lit("GCM")).alias("sealed_secret")
-    )
-    return sealed
+    key = _key_column(devices.sparkSession, master_key)
+    return devices.select(
+        *S.DEVICE_ATTRIBUTES, F.aes_encrypt(F.col("secret"), key, F.lit("GCM")).alias("sealed_secret"))
 
 
 def unseal_secrets(sealed: DataFrame, master_key: bytes) -> DataFrame:
     """Decrypt ``sealed_secret`` back into ``secret``; null where the key is wrong."""
-    key = F.broadcast(_key_frame(sealed.sparkSession, master_key))
-    return sealed.crossJoin(key).select(
-        *S.DEVICE_ATTRIBUTES, F.try_aes_decrypt(F.col("sealed_secret"), F.col("_mk"), F.lit("GCM")).alias("secret")
-    )
+    key = _key_column(sealed.sparkSession, master_key)
+    return sealed.select(
+        *S.DEVICE_ATTRIBUTES, F.try_aes_decrypt(F.col("sealed_secret"), key, F.lit("GCM")).alias("secret"))
 
 
 def load_sealed_registry(sealed: DataFrame, master_key: bytes) -> DataFrame:

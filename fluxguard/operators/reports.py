@@ -114,14 +114,14 @@ def ambiguous_payloads(checked_with_payload: DataFrame) -> DataFrame:
 def heavy_hitter_devices(decoded: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Devices sending at least ``min_share`` of the records that name a device.
 
-    Counts per device are exact and combine map-side; the total is a one-row
-    aggregate joined back, so no step sees more than one device's partial count.
+    Counts per device are exact and combine map-side; the total is a scalar
+    subquery (one global count), so no step sees more than one device's partial count.
     """
     named = decoded.where(F.col("device_id").isNotNull())
     per_device = named.groupBy("device_id").agg(F.count(F.lit(1)).alias("_c"))
-    total = named.agg(F.count(F.lit(1)).alias("_n"))
-    return per_device.crossJoin(F.broadcast(total)).select(
-        "device_id", (F.col("_c") / F.col("_n")).alias("approx_share")).where(F.col("approx_share") >= min_share)
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return per_device.select("device_id", (F.col("_c") / total).alias("approx_share")).where(
+        F.col("approx_share") >= min_share)
 
 
 def approx_distinct_devices_hourly(decoded: DataFrame, rsd: float = 0.02) -> DataFrame:
