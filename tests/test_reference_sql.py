@@ -26,7 +26,8 @@ def test_query_matches_reference_sql(spark, tables, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["hourly_rollup", "check_param_changes", "upsert_model_params",
+@pytest.mark.parametrize("name", ["hourly_rollup", "check_param_changes", "upsert_model_params", "ewma_baseline",
+                                  "latest_readings", "daily_device_summary", "unsubscribe_users", "rotate_secrets",
                                   "subscribe_users", "register_devices", "series_gaps"])
 def test_odd_tables_match_reference_sql(spark, odd, name):
     got = rows_of_spark(getattr(Q, name)(spark, odd))
