@@ -105,3 +105,32 @@ def test_notification_messages_match_brute(spark, request, which):
             expected[(rec["kafka_partition"], rec["kafka_offset"], chat)] = text
     got = {(r.kafka_partition, r.kafka_offset, r.chat_id): r.message for r in Q.notification_job(spark, path).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_decode_alerts_match_brute(spark, request, which):
+    path = request.getfixturevalue(which)
+    got = {(r.kafka_partition, r.kafka_offset): r for r in Q.decode_alerts(spark, path).collect()}
+    rows = _rows(path, "alert_records")
+    assert len(got) == len(rows)
+    for rec in rows:
+        row = got[(rec["kafka_partition"], rec["kafka_offset"])]
+        obj = brute.parse_object(rec["value"])
+        if obj is None:
+            assert all(getattr(row, c) is None for c in ("device_id", "metric_name", "metric_value", "src_timestamp",
+                                                         "thresholds", "alert_type"))
+            assert row.valid is False
+            continue
+        th = obj.get("thresholds")
+        want_th = (brute.double_field(th, "lower"), brute.double_field(th, "upper")) if isinstance(th, dict) else None
+        have_th = None if row.thresholds is None else (row.thresholds.lower, row.thresholds.upper)
+        assert (have_th is None) == (want_th is None) and (
+            have_th is None or all(_same(a, b) for a, b in zip(have_th, want_th))), rec["value"]
+        kind = brute.string_field(obj, "alert_type")
+        assert row.alert_type == kind
+        dev, metric = brute.string_field(obj, "device_id"), brute.string_field(obj, "metric_name")
+        assert (row.device_id, row.metric_name) == (dev, metric)
+        assert _same(row.metric_value, brute.double_field(obj, "metric_value"))
+        assert _naive(row.src_timestamp) == brute.timestamp_field(obj, "src_timestamp")
+        assert row.valid == (dev is not None and metric is not None and want_th is not None
+                             and kind in ("BROKEN_UPPER_THRESHOLD", "BROKEN_LOWER_THRESHOLD"))
