@@ -45,10 +45,14 @@ def _same(a, b):
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(values, min_size=50, max_size=120))
 def test_random_records_decode_like_the_rules(spark, vals):
-    got = R.decode_signed_readings(_records(spark, vals)).orderBy("kafka_offset").collect()
+    decoded = R.decode_signed_readings(_records(spark, vals)).withColumn("ts_us", F.unix_micros("src_timestamp"))
+    got = decoded.orderBy("kafka_offset").drop("src_timestamp").collect()
+    epoch = dt.datetime(1970, 1, 1)
     for row, v in zip(got, vals):
-        want = brute.decode(v)
-        have = (row.device_id, row.metric_name, row.metric_value, row.src_timestamp, row.signature)
+        want = list(brute.decode(v))
+        # Instants are compared as microseconds since the epoch (exact, any year).
+        want[3] = None if want[3] is None else (want[3] - epoch) // dt.timedelta(microseconds=1)
+        have = (row.device_id, row.metric_name, row.metric_value, row.ts_us, row.signature)
         # Python prints floats its own way; a number given for a string field is compared as a number.
         for a, b in zip(have, want):
             if isinstance(b, str) and isinstance(a, str) and a != b:
