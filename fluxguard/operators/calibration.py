@@ -16,8 +16,11 @@ normal readings the learned limits bracket.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup
 from fluxguard.operators.thresholds import age_days, alert_type_expr, with_thresholds
 
 FEATURES = ["_one", "_temp", "_usage", "_age"]
+
+# The Arrow-batch functions below run in Python workers; shipping this module's
+# code with them means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PAIRS = [(i, j) for i in range(4) for j in range(i, 4)]
 
 _FIT_SCHEMA = ("model_id string, metric_name string, threshold_type string, a0 double, a1 double, a2 double, "

@@ -3,38 +3,46 @@
 s1 = x1 and s_i = alpha*x_i + (1 - alpha)*s_(i-1). The recurrence is linear,
 so a chunk of m rows maps its incoming state s_in to
 s_out = (1 - alpha)^m * s_in + L, where L is the chunk's own result started
-from zero. Rows are hash-partitioned by (series, hour chunk) and sorted;
-each partition's Arrow batches are scanned once (``mapInPandas``) to get every
-row's local value. The per-chunk (m, L) summaries, one row per series and
-hour, are scanned in chunk order to get each chunk's incoming state, and the
-final value of each row is one native expression. No task holds more than a
-hash share of chunks, and a long series is spread over all of its hours.
+from zero. Rows are range-partitioned on (series, time) and sorted, so every
+task holds a contiguous, similarly sized slice of the ordered rows; a chunk is
+one series' rows within one task. Each partition's Arrow batches are scanned
+once (``mapInPandas``) to get every row's local value. The per-chunk (m, L)
+summaries, a few rows per series, are scanned in chunk order to get each
+chunk's incoming state, and the final value of each row is one native
+expression. However long one series is, its rows are split over as many
+tasks as its share of the data needs.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fluxguard.operators.scans import chunk_of
 from fluxguard.session import work_dir
 
 KEYS = ["device_id", "metric_name"]
 
+# The Arrow-batch functions below run in Python workers; shipping this module's
+# code with them means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LOCAL_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("metric_name", T.StringType()),
-    T.StructField("_chunk", T.TimestampType()),
+    T.StructField("_chunk", T.IntegerType()),
     T.StructField("src_timestamp", T.TimestampType()),
     T.StructField("metric_value", T.DoubleType()),
     T.StructField("_pos", T.LongType()),
     T.StructField("_local", T.DoubleType()),
 ])
 
-_CARRY_SCHEMA = "device_id string, metric_name string, _chunk timestamp, _s_in double, _is_first boolean"
+_CARRY_SCHEMA = "device_id string, metric_name string, _chunk int, _s_in double, _is_first boolean"
 
 
 def _group_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
@@ -115,14 +123,16 @@ def _carry_scan(alpha: float):
     return scan
 
 
-def ewma_baseline(series: DataFrame, alpha: float = 0.2, unit: str = "hour") -> DataFrame:
+def ewma_baseline(series: DataFrame, alpha: float = 0.2, partitions: int | None = None) -> DataFrame:
     """device_id, metric_name, src_timestamp, ewma and deviation (x_i - s_(i-1); null first).
 
     NaN values propagate into every later value of the series.
     """
-    rows = series.select(*KEYS, "src_timestamp", "metric_value").withColumn(
-        "_chunk", chunk_of(F.col("src_timestamp"), unit))
-    ordered = rows.repartition(*KEYS, "_chunk").sortWithinPartitions(*KEYS, "_chunk", "src_timestamp")
+    spark = series.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = series.select(*KEYS, "src_timestamp", "metric_value").repartitionByRange(
+        n, *KEYS, "src_timestamp").sortWithinPartitions(*KEYS, "src_timestamp").withColumn(
+        "_chunk", F.spark_partition_id())
     # The local values feed both the chunk summaries and the final rows; they are
     # computed once into the checkpoint folder so the Python scan runs once.
     work_dir(series.sparkSession)
