@@ -28,6 +28,8 @@ from fluxguard.session import configure, fresh_path, work_dir
 from fluxguard.sources import series_store as STORE
 from fluxguard.sources.tables import load_table
 
+# Parameters of the dashboard queries: the day of the limits report, and the
+# devices and half-open UTC range of the range read.
 LIMITS_DAY = "2025-06-08"
 RANGE_DEVICES = ["gw-hub-0001"]
 RANGE_START = "2025-06-03 00:00:00"
@@ -64,10 +66,6 @@ def _alerts(t: Tables, readings: DataFrame | None = None) -> DataFrame:
     return J.alerts_from_readings(readings, t.device_registry, t.model_params)
 
 
-def _verified_readings(t: Tables) -> DataFrame:
-    return _checked(t).where(F.col("status") == S.STATUS_VERIFIED).select(*S.RECORD_KEY, *S.READING_FIELDS)
-
-
 def _valid_alerts(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
     return R.decode_alerts(t.alert_records, carry=carry).where("valid")
 
