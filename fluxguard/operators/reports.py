@@ -273,3 +273,40 @@ def notification_volume(valid_alerts: DataFrame, subscribers: DataFrame,
     per_day = valid_alerts.groupBy(F.to_date("kafka_ts").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     return per_day.crossJoin(bounded_broadcast(recipients(subscribers), max_broadcast_rows)).select(
         "chat_id", "day", "messages")
+
+
+def verification_rate_hourly(checked: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: records, and how many ended in each status."""
+    status = F.col("status")
+    return checked.groupBy(F.date_trunc("hour", "kafka_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(status == S.STATUS_VERIFIED, 1)).alias("verified"),
+        F.count(F.when(status == S.STATUS_INCOMPLETE, 1)).alias("incomplete"),
+        F.count(F.when(status == S.STATUS_UNREGISTERED, 1)).alias("unregistered"),
+        F.count(F.when(status == S.STATUS_BAD_SIGNATURE, 1)).alias("bad_signature"),
+    ).withColumn("verified_share", F.col("verified") / F.col("records"))
+
+
+def metric_name_variants(decoded: DataFrame, devices: DataFrame, params: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Metric names of registered devices' readings that match no rule of the device's
+    model exactly but do after trimming and case folding: readings that go unguarded
+    only because of how the metric is spelled."""
+    models = devices.select("device_id", "model_id")
+    seen = decoded.where(F.col("metric_name").isNotNull()).join(
+        bounded_broadcast(models, max_broadcast_rows), "device_id", "inner").groupBy("model_id", "metric_name").agg(
+        F.count(F.lit(1)).alias("readings"))
+    rule_names = model_rules(params).select("model_id", F.col("metric_name").alias("rule_metric"))
+    unguarded = seen.join(rule_names.withColumnRenamed("rule_metric", "metric_name"), ["model_id", "metric_name"],
+                          "left_anti")
+    folded_rules = rule_names.withColumn("_fold", fold_id(F.col("rule_metric")))
+    return unguarded.withColumn("_fold", fold_id(F.col("metric_name"))).join(
+        folded_rules, ["model_id", "_fold"], "inner").groupBy("model_id", "metric_name").agg(
+        F.first("readings").alias("readings"), F.min("rule_metric").alias("rule_metric"))
+
+
+def rejected_series_summary(readings: DataFrame) -> DataFrame:
+    """Readings the series writer sets aside, counted per reason (the null fields)."""
+    from fluxguard.operators.series import split_complete
+    _, rejected = split_complete(readings)
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("readings"))

@@ -495,3 +495,19 @@ def calibrate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Limit coefficients learned from stored history, with their coverage."""
     t = Tables(spark, tables_dir)
     return _calibrate(t.stored_series, t.device_registry, t.model_params)
+
+
+def verification_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival: records and how many were verified, incomplete, unregistered or badly signed."""
+    return REP.verification_rate_hourly(_checked(Tables(spark, tables_dir)))
+
+
+def metric_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric names that miss their model's rules only by case or surrounding spaces."""
+    t = Tables(spark, tables_dir)
+    return REP.metric_name_variants(R.decode_readings(t.raw_records), t.device_registry, t.model_params)
+
+
+def rejected_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the raw topic the series writer would set aside, per reason."""
+    return REP.rejected_series_summary(R.decode_readings(Tables(spark, tables_dir).raw_records))

@@ -169,3 +169,51 @@ def test_reverify_and_replay(spark, tables, frames):
     unreg = before[before.status == "unregistered"]
     assert sorted(map(tuple, replay[KEY].values.tolist())) == sorted(map(tuple, unreg[KEY].values.tolist()))
     assert set(replay.status) <= {"unregistered", "bad_signature", "verified", "incomplete"}
+
+
+def test_verification_rate_hourly(spark, tables, frames):
+    c = frames["checked"].assign(hour=frames["checked"].kafka_ts.dt.floor("h"))
+    got = {pd.Timestamp(r.hour): (r.records, r.verified, r.incomplete, r.unregistered, r.bad_signature)
+           for r in Q.verification_rate_hourly(spark, tables).collect()}
+    want = {h: (len(g), int((g.status == "verified").sum()), int((g.status == "incomplete").sum()),
+                int((g.status == "unregistered").sum()), int((g.status == "bad_signature").sum()))
+            for h, g in c.groupby("hour")}
+    assert got == want
+
+
+def test_metric_name_variants(spark, tables, frames):
+    rows = Q.decode_readings(spark, tables).collect()
+    models = dict(zip(frames["registry"].device_id, frames["registry"].model_id))
+    p = frames["params"]
+    rules = {}
+    for m, n in set(zip(p[p.threshold_type.isin(["lower", "upper"])].model_id,
+                        p[p.threshold_type.isin(["lower", "upper"])].metric_name)):
+        rules.setdefault(m, set()).add(n)
+    counts = {}
+    for r in rows:
+        if r.metric_name is None or r.device_id not in models:
+            continue
+        k = (models[r.device_id], r.metric_name)
+        counts[k] = counts.get(k, 0) + 1
+    want = {}
+    for (m, n), c in counts.items():
+        names = rules.get(m, set())
+        if n in names:
+            continue
+        match = sorted(x for x in names if x.strip().lower() == n.strip().lower())
+        if match:
+            want[(m, n)] = (c, match[0])
+    got = {(r.model_id, r.metric_name): (r.readings, r.rule_metric) for r in
+           Q.metric_name_variants(spark, tables).collect()}
+    assert got == want
+
+
+def test_rejected_series_summary(spark, tables):
+    rows = Q.decode_readings(spark, tables).collect()
+    want = {}
+    for r in rows:
+        nulls = [f"null_{c}" for c in ("device_id", "metric_name", "metric_value", "src_timestamp")
+                 if getattr(r, c) is None]
+        if nulls:
+            want[",".join(nulls)] = want.get(",".join(nulls), 0) + 1
+    assert {r.reason: r.readings for r in Q.rejected_series_summary(spark, tables).collect()} == want
