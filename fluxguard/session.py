@@ -20,7 +20,7 @@ JOB_CONF = {
     # Outputs split by route or hour are written by concurrent writers instead of
     # sorting every task's rows by the partition value first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    "spark.sql.redaction.string.regex": "(?i)secret|master.?key|password|token|pad",
+    "spark.sql.redaction.string.regex": "(?i)secret|_[io]pad|master.?key|password",
 }
 
 
