@@ -251,3 +251,35 @@ def start_dedup(records: DataFrame, out: str, checkpoint: str, trigger: Trigger
     if name:
         writer = writer.queryName(name)
     return writer.start()
+
+
+# ---------------------------------------------------------------- generic forms
+
+def start_with_live_dimensions(stream: DataFrame, dimensions: dict[str, LiveDimension],
+                               transform: Callable[..., DataFrame], out: str, checkpoint: str,
+                               trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
+    """Run ``transform(batch, **snapshots)`` on every micro-batch with the current
+    snapshot of each named dimension, writing the result to ``out/batch=N``.
+
+    Each batch sees one consistent snapshot per dimension (refreshed by age), and a
+    retried batch overwrites its own folder.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        snapshots = {key: dim.snapshot() for key, dim in dimensions.items()}
+        transform(spread_rows(batch), **snapshots).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+    return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)
+
+
+def start_routed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], route: str, out: str,
+                 checkpoint: str, trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
+    """Feed several outputs from one query: ``transform`` gives every row a value in the
+    ``route`` column, and each batch is written once, partitioned by it, so every row
+    lands in exactly one output (``out/batch=N/<route>=<value>``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        transform(spread_rows(batch)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            route).parquet(batch_folder(out, batch_id))
+
+    return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)

@@ -97,3 +97,31 @@ def test_archive_rerun_over_same_records_adds_nothing(spark, small):
     for _ in range(2):
         STORE.write_archive(R.decode_readings(raw), folder, run_id=STORE.run_id_for(raw))
     assert STORE.read_archive(spark, folder).count() == raw.count()
+
+
+def test_generic_live_and_routed_streams_equal_batch(spark, small):
+    from pyspark.sql import functions as F
+    from fluxguard import schemas as S
+    t = Q.Tables(spark, small)
+    base = fresh_path(spark, "generic")
+    devices = LiveDimension(lambda: t.device_registry.select(*S.DEVICE_ATTRIBUTES), float("inf"))
+    params = LiveDimension(lambda: t.model_params, float("inf"))
+    keys = LiveDimension(lambda: signing_keys(t.device_registry), float("inf"))
+
+    def alerts(batch, devices, params):
+        from fluxguard.operators import records as R
+        return J.alerts_from_readings(R.decode_readings(batch), devices, params)
+
+    stream = as_instants(read_topic_stream(spark, Topic(path=f"{small}/raw_records.parquet")))
+    SJ.start_with_live_dimensions(stream, {"devices": devices, "params": params}, alerts, f"{base}/alerts",
+                                  f"{base}/cp1").awaitTermination()
+    got = spark.read.parquet(f"{base}/alerts").select(*J.ALERT_COLUMNS)
+    assert _same(got, Q.alerting_job(spark, small))
+    stream = as_instants(read_topic_stream(spark, Topic(path=f"{small}/raw_records.parquet")))
+    SJ.start_routed(stream, lambda b: J.routed(J.check_records(b, keys.snapshot())).drop("value"), "route",
+                    f"{base}/routed", f"{base}/cp2").awaitTermination()
+    routed = spark.read.parquet(f"{base}/routed")
+    assert _same(routed.select(*J.CHECKED_COLUMNS), Q.verification_job(spark, small))
+    assert routed.where((F.col("route") == "verified") != (F.col("status") == "verified")).count() == 0
+    for dim in (devices, params, keys):
+        dim.close()
