@@ -35,7 +35,7 @@ def write_series_chunks(series: DataFrame, path: str, mode: str = "append", part
     chunked = series.select(*S.READING_FIELDS).withColumn("chunk", hour_chunk(F.col("src_timestamp")))
     laid_out = chunked.repartitionByRange(n, "chunk", "device_id", "src_timestamp").sortWithinPartitions(
         "chunk", "device_id", "src_timestamp")
-    laid_out.write.mode(mode).partitionBy("chunk").parquet(path)
+    laid_out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("chunk").parquet(path)
 
 
 def read_series_chunks(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ from fluxguard import schemas as S
 from fluxguard.operators import records as R
 from fluxguard.operators import series as SE
 from fluxguard.plans import jobs as J
-from fluxguard.sources.series_store import CHUNKED_SERIES
+from fluxguard.sources.series_store import CHUNKED_SERIES, write_series_chunks
 from fluxguard.sources.tables import spread_rows
 from fluxguard.streaming.dimensions import LiveDimension
 
@@ -177,10 +177,9 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
             # A micro-batch spans a short stretch of event time (plus late rows), so only
             # that stretch of the table is read to find keys already stored.
             nearby = SE.stored_in_range(current, SE.time_bounds(accepted))
-            fresh = SE.new_rows(accepted, nearby).withColumn("chunk", SE.hour_chunk(F.col("src_timestamp")))
-            spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-            fresh.repartition("chunk").sortWithinPartitions("chunk", "device_id", "src_timestamp").write.mode(
-                "overwrite").option("partitionOverwriteMode", "static").partitionBy("chunk").parquet(batch_folder(appended, batch_id))
+            # Same layout as the batch writer: range slices of (hour, device, time), so a
+            # busy hour is split over tasks; overwrite keeps a replayed batch single.
+            write_series_chunks(SE.new_rows(accepted, nearby), batch_folder(appended, batch_id), mode="overwrite")
         finally:
             readings.unpersist()
 
