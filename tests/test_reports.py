@@ -130,3 +130,15 @@ def test_verified_alerts_are_alerts_of_verified_records(spark, tables):
     expected = alerts.join(verified, ["kafka_partition", "kafka_offset"], "left_semi")
     got = Q.verified_alerts(spark, tables)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_verified_series_and_backfill_laws(spark, tables):
+    from fluxguard.operators import series as SE
+    t = Q.Tables(spark, tables)
+    verified = Q.verification_job(spark, tables).where("status = 'verified'")
+    expected = SE.merge_batch(verified.select("device_id", "metric_name", "metric_value", "src_timestamp"),
+                              t.stored_series)
+    got = Q.verified_series(spark, tables)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    series, backfill = Q.series_job(spark, tables), Q.series_backfill_from_archive(spark, tables)
+    assert series.exceptAll(backfill).count() == 0 and backfill.exceptAll(series).count() == 0
