@@ -25,6 +25,7 @@ ISO_INSTANT_PATTERN = (
 
 
 def variant_struct_schema(names: list[str]) -> str:
+    """A ``from_json`` schema reading each named field as a VARIANT."""
     return ", ".join(f"`{n}` variant" for n in names)
 
 

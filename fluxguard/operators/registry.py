@@ -287,4 +287,5 @@ def _sequential_refusals(reqs: DataFrame, subscribers: DataFrame, is_sub: Column
 
 
 def list_subscribers(subscribers: DataFrame) -> DataFrame:
+    """Current subscribers, unchanged."""
     return subscribers.select("chat_id", "username")

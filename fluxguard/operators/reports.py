@@ -176,6 +176,7 @@ def value_quantiles(series: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # ---------------------------------------------------------------- alert dashboards
 
 def alert_counts_daily(alerts: DataFrame) -> DataFrame:
+    """Alerts per device, metric, UTC day of the reading and alert type."""
     return alerts.groupBy("device_id", "metric_name", F.to_date("src_timestamp").alias("day"), "alert_type").agg(
         F.count(F.lit(1)).alias("alerts"))
 

@@ -90,8 +90,10 @@ def merge_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def hour_chunk(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``: the series table's chunk."""
     return F.date_trunc("hour", ts)
 
 
 def with_chunk(series: DataFrame) -> DataFrame:
+    """Readings with their ``chunk`` column."""
     return series.withColumn("chunk", hour_chunk(F.col("src_timestamp")))

@@ -64,6 +64,7 @@ def sign_readings(readings: DataFrame, devices: DataFrame,
 
 
 def status_column() -> Column:
+    """The verification status of a row with the signed fields and looked-up pads."""
     incomplete = F.lit(False)
     for name in S.SIGNED_FIELDS:
         incomplete = incomplete | F.col(name).isNull()

@@ -50,6 +50,7 @@ def write_verification(records: DataFrame, devices: DataFrame, out: str) -> None
 
 
 def read_verification(spark: SparkSession, out: str, route: str | None = None) -> DataFrame:
+    """Read back a verification output, optionally one route of it."""
     df = spark.read.parquet(out)
     if route:
         df = df.where(F.col("route") == route)

@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Query name -> its reference SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

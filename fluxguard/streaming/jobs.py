@@ -38,6 +38,7 @@ Trigger = dict  # e.g. {"availableNow": True} or {"processingTime": "10 seconds"
 
 
 def batch_folder(base: str, batch_id: int) -> str:
+    """The folder a micro-batch writes to; a retried batch writes the same one."""
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
@@ -89,6 +90,7 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str | None,
 
 
 def read_verification_output(spark: SparkSession, out: str, route: str | None = None) -> DataFrame:
+    """All batches of a streaming verification output, optionally one route."""
     df = spark.read.parquet(out)
     return df.where(F.col("route") == route) if route else df
 
