@@ -46,3 +46,27 @@ def test_chunk_layout_is_sorted_and_complete(spark, small):
     stored = Q.Tables(spark, small).stored_series
     assert out.count() == stored.count()
     assert out.where("chunk > src_timestamp or src_timestamp >= chunk + interval 1 hour").count() == 0
+
+
+def test_hot_series_is_split_over_chunks(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fluxguard.operators.scans import chunked, consecutive_gaps
+    # Made-up series: one device sends nine tenths of all rows.
+    base = dt.datetime(2025, 6, 1)
+    rows = [("hot", "m", base + dt.timedelta(seconds=10 * i)) for i in range(9000)]
+    rows += [(f"d{i % 50}", "m", base + dt.timedelta(minutes=i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "device_id string, metric_name string, src_timestamp timestamp")
+    spread = chunked(df, ["device_id", "metric_name"], "src_timestamp", partitions=8)
+    hot_chunks = spread.where("device_id = 'hot'").select("_chunk").distinct().count()
+    assert hot_chunks >= 5
+    plan = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=8)._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan.lower()
+    # The split does not change the answer: the hot series has no gap, the others one each between visits.
+    gaps = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=8)
+    single = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=1)
+    assert gaps.where(F.col("device_id") == "hot").count() == 0
+    assert gaps.exceptAll(single).count() == 0 and single.exceptAll(gaps).count() == 0
