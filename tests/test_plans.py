@@ -70,3 +70,37 @@ def test_hot_series_is_split_over_chunks(spark):
     single = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=1)
     assert gaps.where(F.col("device_id") == "hot").count() == 0
     assert gaps.exceptAll(single).count() == 0 and single.exceptAll(gaps).count() == 0
+
+
+def test_lookups_beyond_the_broadcast_bound_give_the_same_rows(spark, small):
+    from fluxguard.operators import records as R
+    from fluxguard.operators.thresholds import raise_alerts, with_thresholds
+    from fluxguard.operators.verification import signing_keys, verify_with_keys
+    t = Q.Tables(spark, small)
+    decoded = R.decode_signed_readings(t.raw_records, keep_raw=False)
+    keys = signing_keys(t.device_registry)
+    readings = decoded.drop("signature")
+    broadcast = verify_with_keys(decoded, keys)
+    b = raise_alerts(with_thresholds(readings, t.device_registry, t.model_params))
+    want_status, want_alerts = broadcast.collect(), b.collect()
+    # As for a registry too large for any broadcast: no hint, and no size-based one either.
+    keys_conf = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys_conf}
+    try:
+        for k in keys_conf:
+            spark.conf.set(k, "-1")
+        shuffled = verify_with_keys(decoded, keys, max_broadcast_rows=0)
+        assert "SortMergeJoin" in _plan(shuffled) or "ShuffledHashJoin" in _plan(shuffled)
+        got_status = shuffled.collect()
+        a = raise_alerts(with_thresholds(readings, t.device_registry, t.model_params, max_broadcast_rows=0))
+        got_alerts = a.collect()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    from compare import key, norm
+    rows = lambda rs: sorted((tuple(norm(x) for x in r) for r in rs), key=key)
+    assert rows(got_status) == rows(want_status)
+    assert rows(got_alerts) == rows(want_alerts)
