@@ -88,3 +88,43 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+MIB = 1024 * 1024
+
+
+def recommended_settings(input_bytes: int, task_slots: int, shuffle_target_bytes: int = 256 * MIB,
+                         split_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Partition sizing for one run over ``input_bytes`` of input on ``task_slots`` slots.
+
+    Shuffles start with about one partition per ``shuffle_target_bytes`` of input
+    (never fewer than two waves of tasks) and adaptive execution coalesces small
+    ones toward the advisory size; scans split files at ``split_bytes``, which keeps
+    a task's decoded JSON well inside executor memory. The numbers are a starting
+    point for a job's configuration, not a limit on any result.
+    """
+    shuffle_partitions = max(2 * task_slots, -(-input_bytes // shuffle_target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_target_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (a metadata listing, no data read)."""
+    sc = spark.sparkContext
+    total = 0
+    for p in paths:
+        path = sc._jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Apply :func:`recommended_settings` for the given inputs to the session."""
+    settings = recommended_settings(input_bytes(spark, paths), spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -104,3 +104,27 @@ def test_lookups_beyond_the_broadcast_bound_give_the_same_rows(spark, small):
     rows = lambda rs: sorted((tuple(norm(x) for x in r) for r in rs), key=key)
     assert rows(got_status) == rows(want_status)
     assert rows(got_alerts) == rows(want_alerts)
+
+
+def test_recommended_partition_sizing():
+    from fluxguard.session import MIB, recommended_settings
+    small = recommended_settings(10 * MIB, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    hundred_tb = recommended_settings(100 * 1024 ** 4, 8000)
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 409600
+    assert hundred_tb["spark.sql.files.maxPartitionBytes"] == str(128 * MIB)
+
+
+def test_sizing_reads_input_sizes(spark, small):
+    from fluxguard.session import input_bytes, size_for_input
+    n = input_bytes(spark, [f"{small}/raw_records.parquet"])
+    assert n > 0
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.files.maxPartitionBytes"]
+    saved = {k: spark.conf.get(k) for k in names}
+    try:
+        assert size_for_input(spark, [f"{small}/raw_records.parquet"])["spark.sql.shuffle.partitions"] == str(
+            2 * spark.sparkContext.defaultParallelism)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
