@@ -1,22 +1,19 @@
-"""SentencePiece encoding and decoding on a relational lattice.
+"""SentencePiece encoding and decoding on lattices of pieces.
 
 Texts are cut into chunks at places that no piece of the vocabulary crosses: before
-a run of spaces and between an ASCII letter and another ASCII character. Each
-distinct chunk is encoded once:
-
-* its substrings, up to the longest piece, are exploded and joined with the table of
-  pieces; the matches are the edges of the chunk's lattice;
-* the edges are grouped by chunk and folded with a higher-order aggregate. For a
-  unigram model the fold is Viterbi's: the path with the highest sum of scores. A BPE
-  model defines its result by merges, which no sum of scores reproduces, so there the
-  fold merges the best-ranked neighbours of the lattice until none is left.
-
-Characters without a piece become the pieces of their UTF-8 bytes. Documents with
-neighbouring numbers form groups that receive the encodings of their chunks, so a
-document's words are never shuffled one by one.
-
-As in the library, a text gets one leading space that decoding takes away. Null and
-empty texts have no pieces. A chunk of more than ``LONGEST`` bytes is cut there.
+a run of spaces and between an ASCII letter and another ASCII character. Each task
+encodes every distinct chunk of a few megabytes of text once. Substrings of the
+chunks are joined with the piece table by fingerprint; the matches are the edges of
+the chunks' lattices, and one array operation takes a step in all lattices at once:
+
+* for a unigram model, Viterbi's algorithm finds the path with the highest score;
+* a BPE model defines its result by merges, which no sum of scores reproduces, so the
+  best-ranked neighbours are merged along the lattice until none is left.
+
+Nothing is shuffled, so neither frequent words nor long documents gather in a task.
+Characters without a piece become the pieces of their UTF-8 bytes. As in the library,
+a text gets one leading space that decoding takes away. Null and empty texts have no
+pieces. A chunk of more than ``LONGEST`` bytes is cut there.
 """
 
 from __future__ import annotations
@@ -26,22 +23,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
-from fluxguard.llm.repeated_strings import packed
 
 LONGEST = 240
-# Documents whose numbers share this quotient get their encodings together.
-GROUP = 8192
 
 _SPACE = A.byte_class((0x20, 0x20))
 _LETTER = A.byte_class((0x41, 0x5A), (0x61, 0x7A))
 _OTHER = A.byte_class((0x00, 0x7F)) & ~_SPACE & ~_LETTER & ~A.byte_class((0x5F, 0x5F))
-_LINK = 1 << 12
 
 
 class Vocabulary(NamedTuple):
@@ -103,117 +94,137 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, starts, prints, np.searchsorted(starts, offsets)
 
 
-def _found_chunks(docs: DataFrame) -> DataFrame:
-    """Distinct chunks with the groups of documents that hold them."""
+_TOP, _SLOTS = np.uint64(44), np.uint64(1 << 20)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            groups = whole.column("part").to_numpy()
-            for part in np.unique(groups):
-                seen = np.zeros(0, np.uint64)
-                for batch in A.slices(whole.filter(pa.array(groups == part)), "text"):
-                    data, starts, prints, _ = _chunks(batch.column("text"))
-                    distinct, at = np.unique(prints, return_index=True)
-                    new = ~np.isin(distinct, seen, assume_unique=True)
-                    seen = np.union1d(seen, distinct[new])
-                    at = at[new]
-                    lengths = np.append(starts[1:], len(data))[at] - starts[at]
-                    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                    text = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data[A.ranges(starts[at], lengths)].tobytes())])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), part)), text], names=["part", "chunk"])
-
-    return docs.mapInArrow(scan, "part long, chunk string").groupBy("chunk").agg(F.collect_set("part").alias("parts"))
-
-
-def _edge_at(edges: Column, start: Column, end: Column) -> Column:
-    return edges[start * _LINK + end]
-
-
-def _merge(edges: Column, length: Column) -> Column:
-    """Borders of the pieces after merging neighbours, best score first and leftmost among equals."""
-    none = F.lit(float("inf"))
-
-    def merge(borders: Column, _: Column) -> Column:
-        best = F.array_min(F.transform(F.sequence(F.lit(1), F.size(borders) - 2), lambda i: F.struct(
-            F.coalesce(-_edge_at(edges, borders[i - 1], borders[i + 1])["score"], none).alias("cost"), i.alias("i"))))
-        return F.when(F.size(borders) < 3, borders).otherwise(
-            F.aggregate(F.array(best), borders, lambda b, m: F.when(m["cost"] == none, b).otherwise(F.filter(b, lambda x, i: i != m["i"]))))
-
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), merge)
-
-
-def _best_path(edges: Column, length: Column, longest: int, unknown: float) -> Column:
-    """Borders of the pieces on the path with the highest sum of scores."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("back")))
-
-    def reach(states: Column, end: Column) -> Column:
-        ways = F.transform(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1), lambda a: F.struct(
-            (states[a]["score"] + F.coalesce(_edge_at(edges, a, end)["score"], F.when(a == end - 1, F.lit(unknown)).otherwise(F.lit(float("-inf"))))).alias("score"), a.alias("back")))
-        return F.concat(states, F.array(F.array_max(ways)))
-
-    def step(borders: Column, _: Column, states: Column) -> Column:
-        return F.when(borders[0] == 0, borders).otherwise(F.concat(F.array(states[borders[0]]["back"]), borders))
-
-    states = F.aggregate(F.sequence(F.lit(1), length), start, reach)
-    return F.aggregate(F.array(states), F.array(F.lit(0)), lambda _, s: F.aggregate(F.sequence(F.lit(1), length), F.array(length), lambda b, x: step(b, x, s)))
-
-
-def encode_chunks(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``chunks`` (chunk, parts) with the piece ids of each chunk."""
-    spark = chunks.sparkSession
-    rows = [(p, float(s), i) for i, (p, s, n) in enumerate(zip(vocabulary.pieces, vocabulary.scores, vocabulary.normal, strict=True)) if n]
-    longest = max(len(p) for p, _, _ in rows)
-    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double, id int"))  # the vocabulary's size bounds it
-    size = F.length("chunk")
-    edges = chunks.select("chunk", "parts", F.explode(F.sequence(F.lit(1), size)).alias("a")) \
-        .select("chunk", "parts", "a", F.explode(F.sequence("a", F.least(F.col("a") + longest - 1, size))).alias("b")) \
-        .withColumn("piece", F.substring("chunk", F.col("a"), F.col("b") - F.col("a") + 1)).join(pieces, "piece", "left") \
-        .where("id is not null or a = b")
-    grouped = edges.groupBy("chunk").agg(F.first("parts").alias("parts"), F.map_from_entries(F.collect_list(
-        F.struct(((F.col("a") - 1) * _LINK + F.col("b")).alias("key"), F.struct("score", "id").alias("value")))).alias("edges"))
-    borders = _merge(F.col("edges"), size) if vocabulary.merges else _best_path(F.col("edges"), size, longest, min(s for _, s, _ in rows) - 10)
-
-    def ids(start: Column, end: Column) -> Column:
-        known = _edge_at(F.col("edges"), start, end)["id"]
-        digits = F.hex(F.encode(F.substring("chunk", start + 1, end - start), "UTF-8"))
-        by_byte = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda k: F.conv(F.substring(digits, k, F.lit(2)), 16, 10).cast("int") + vocabulary.first_byte)
-        return F.when(known.isNotNull(), F.array(known)).otherwise(by_byte)
-
-    cut = grouped.select("chunk", "parts", "edges", borders.alias("borders"))
-    return cut.select("chunk", "parts", F.flatten(F.transform(F.slice("borders", 2, F.size("borders") - 1), lambda b, i: ids(F.col("borders")[i], b))).alias("ids"))
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The ``keep`` columns with each text (``_text``, null as empty) and its piece ids (``ids``)."""
-    part = F.coalesce(F.floor(F.col(doc_id) / GROUP), F.pmod(F.xxhash64(text), F.lit(64)) - 64).cast("long")
-    listed = docs.select(F.struct(*keep).alias("_kept"), part.alias("_part"), F.col(text).alias("_text"))
-    encoded = encode_chunks(_found_chunks(listed.select(F.col("_part").alias("part"), F.col("_text").alias("text"))), vocabulary)
-    given = encoded.select(F.explode("parts").alias("_part"), "chunk", "ids")
-    schema = T.StructType([*(docs.schema[c] for c in keep), *T._parse_datatype_string("_text string, ids array<int>").fields])
-
-    def fill(left: pa.Table, right: pa.Table) -> pa.Table:
-        chunk = right.column("chunk").combine_chunks()
-        data, offsets = A.utf8(chunk)
+
+class _Pieces:
+    """The piece table as arrays: sorted fingerprints with each piece's id, score and place by score."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids = np.flatnonzero(vocabulary.normal)
+        data, offsets = A.utf8(pa.array([vocabulary.pieces[i] for i in ids], pa.string()))
         prints = A.span_hashes(A.prefix_sums(data), offsets[:-1], offsets[1:])
         order = np.argsort(prints)
-        lists = right.column("ids").combine_chunks()
-        begins, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        prints, begins, sizes = prints[order], begins[:-1][order], np.diff(begins)[order]
-        out = []
-        for whole in left.to_batches():
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                texts = pa.array([zstandard.decompress(t.as_py()) for t in batch.column("_packed")], pa.binary()).cast(pa.string())
-                _, _, wanted, first = _chunks(texts)
-                at = np.searchsorted(prints, wanted)
-                ends = np.concatenate([[0], np.cumsum(sizes[at])]) if len(wanted) else np.zeros(1, np.int64)
-                ids = pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[A.ranges(begins[at], sizes[at])] if len(wanted) else flat[:0], pa.int32()))
-                kept = batch.column("_kept")
-                out.append(pa.RecordBatch.from_arrays([*(kept.field(k) for k in range(len(keep))), texts, ids], names=schema.names))
-        return pa.Table.from_batches(out) if out else pa.table({n: [] for n in schema.names})
-
-    sent = packed(listed, ["_kept", "_part"], "_text").drop("_key")
-    return sent.groupBy("_part").cogroup(given.groupBy("_part")).applyInArrow(fill, schema)
+        self.prints, self.ids = prints[order], ids[order]
+        self.scores = np.array(vocabulary.scores)[self.ids]
+        self.places = np.unique(-self.scores, return_inverse=True)[1]
+        self.longest = int(max(len(vocabulary.pieces[i]) for i in ids))
+        # Rows by some bits of the fingerprint; those that share a slot have their own one in the second table.
+        self.slots, rows = np.zeros((2, int(_SLOTS)), np.int32), np.arange(len(ids))
+        self.slots[0, self.prints >> _TOP] = rows
+        rest = rows[self.slots[0, self.prints >> _TOP] != rows]
+        self.shift = next(k for k in map(np.uint64, range(40)) if len(np.unique((self.prints[rest] >> k) % _SLOTS)) == len(rest))
+        self.slots[1, (self.prints[rest] >> self.shift) % _SLOTS] = rest
+
+    def join(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row of the piece with each fingerprint, and whether there is one."""
+        at = self.slots[0, prints >> _TOP]
+        known = self.prints[at] == prints
+        rest = np.flatnonzero(~known)
+        at[rest] = self.slots[1, (prints[rest] >> self.shift) % _SLOTS]
+        known[rest] = self.prints[at[rest]] == prints[rest]
+        return at, known
+
+
+_NEVER = np.int64(1 << 62)
+
+
+def _merged(pieces: _Pieces, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+    """Piece starts of all chunks: neighbours merge, best place first and leftmost among equals."""
+
+    def cost(i: np.ndarray) -> np.ndarray:
+        out = np.full(len(i), _NEVER)
+        pair = np.flatnonzero(i + 1 < len(starts))
+        pair = pair[chunk[i[pair]] == chunk[i[pair] + 1]]
+        at, known = pieces.join(A.span_hashes(sums, starts[i[pair]], ends[i[pair] + 1]))
+        out[pair[known]] = pieces.places[at[known]]
+        return out
+
+    done = []
+    costs = cost(np.arange(len(starts)))
+    while len(starts):
+        first = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+        best = np.minimum.reduceat(np.where(costs == _NEVER, _NEVER, costs << 32 | np.arange(len(costs))), first)
+        live = best != _NEVER
+        left = best[live] & 0xFFFFFFFF
+        ends[left] = ends[left + 1]
+        stay = np.repeat(live, np.diff(np.append(first, len(starts))))
+        done.append(starts[~stay])
+        stay[left + 1] = False
+        moved = np.cumsum(stay) - 1
+        starts, ends, chunk, costs = starts[stay], ends[stay], chunk[stay], costs[stay]
+        left = moved[left]
+        costs[left] = cost(left)
+        before = left[left > 0] - 1
+        costs[before] = cost(before)
+    return np.sort(np.concatenate([np.zeros(0, np.int64), *done]))
+
+
+def _best_path(pieces: _Pieces, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+    """Piece starts of all chunks on the paths with the highest sums of scores (Viterbi)."""
+    first = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+    size = np.diff(np.append(first, len(starts)))
+    order = np.argsort(-size, kind="stable")
+    first, size = first[order], size[order]
+    # The state before character k of a chunk stands at its first character + its rank + k.
+    base = np.cumsum(size + 1) - size - 1
+    score, back = np.zeros(int((size + 1).sum())), np.zeros(int((size + 1).sum()), np.int64)
+    unknown = pieces.scores.min() - 10
+    for end in range(1, int(size[0]) + 1 if len(size) else 1):
+        n = int(np.searchsorted(-size, -end, side="right"))
+        best = score[base[:n] + end - 1] + unknown
+        come = np.full(n, end - 1)
+        for begin in range(end - 1, max(end - pieces.longest, 0) - 1, -1):
+            at, known = pieces.join(A.span_hashes(sums, starts[first[:n] + begin], ends[first[:n] + end - 1]))
+            way = np.where(known, score[base[:n] + begin] + pieces.scores[at], -np.inf)
+            better = way >= best
+            best, come = np.where(better, way, best), np.where(better, begin, come)
+        score[base[:n] + end], back[base[:n] + end] = best, come
+    found, at = [], size.copy()
+    while len(first):
+        at = back[base + at]
+        found.append(starts[first + at])
+        first, base, at = first[at > 0], base[at > 0], at[at > 0]
+    return np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+
+
+def encode_chunks(pieces: _Pieces, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all chunks together, and the number of ids before each chunk (n + 1)."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    sums = A.prefix_sums(data)
+    search = _merged if vocabulary.merges else _best_path
+    begins = search(pieces, sums, starts, np.append(starts[1:], len(data)), np.searchsorted(offsets, starts, side="right"))
+    ends = np.append(begins[1:], len(data))
+    at, known = pieces.join(A.span_hashes(sums, begins, ends))
+    sizes = np.where(known, 1, ends - begins)
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    ids = data[A.ranges(begins, sizes)].astype(np.int32) + vocabulary.first_byte
+    ids[total[:-1][known]] = pieces.ids[at[known]]
+    return ids, total[np.searchsorted(begins, offsets)]
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "ids") -> DataFrame:
+    """Add the piece ids of each text; null and empty texts have none."""
+    columns = [f"_{i}" for i in range(len(docs.columns))]
+    rows = docs.toDF(*columns)
+    at = columns[docs.columns.index(text)]
+    schema = T.StructType([*rows.schema.fields, T.StructField("_ids", T.ArrayType(T.IntegerType()))])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _Pieces(vocabulary)
+        for whole in batches:
+            for batch in A.slices(whole, at):
+                data, starts, prints, first = _chunks(batch.column(at))
+                _, one, which = np.unique(prints, return_index=True, return_inverse=True)
+                lengths = np.append(starts[1:], len(data))[one] - starts[one] if len(one) else one
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+                ids, begins = encode_chunks(pieces, vocabulary, data[A.ranges(starts[one], lengths)], offsets)
+                sizes = np.diff(begins)[which]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                lists = pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(ids[A.ranges(begins[which], sizes)], pa.int32()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
+
+    return rows.mapInArrow(scan, schema).toDF(*docs.columns, name)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: str = "decoded") -> DataFrame:
