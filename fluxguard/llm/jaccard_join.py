@@ -23,6 +23,8 @@ null or blank text has an empty set and is linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,9 @@ WORD = ~A.byte_class((0x20, 0x20), (0x09, 0x0D))
 SHORT_COLUMN = 12
 # Frequent n-grams whose order is known to all tasks. The bound affects speed only.
 FREQUENT = 200_000
+# Words of 64 bits that sum up a set, to discard pairs that differ too much before their texts are read.
+BIT_WORDS = 8
+BITS = [f"bits{k}" for k in range(BIT_WORDS)]
 # Passes over the long columns go on while one in so many of their pairs is a link.
 WORTHWHILE = 40
 
@@ -69,19 +74,27 @@ def _needed(sizes, share: float):
     return np.ceil(share / (1 + share) * sizes - 1e-9)
 
 
+def _bits(grams: np.ndarray) -> np.ndarray:
+    """A set as ``64 * BIT_WORDS`` bits: two sets differ in at least as many n-grams as bits."""
+    bits = np.zeros(64 * BIT_WORDS, np.uint8)
+    bits[grams % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _members(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """Per document: id, set size, class."""
+    """Per document: id, set size, class and the bits of the set."""
+    names = ["id", "n", "class", *BITS]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in A.slices(whole, "text"):
                 sets = ngram_sets(batch.column("text"), words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_class(s) for s in sets], pa.int64())],
-                    names=["id", "n", "class"])
+                    [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()),
+                     *map(pa.array, np.array([_bits(s) for s in sets]).T.copy())], names=names)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(scan, f"id {kind}, n long, class long")
+    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(scan, f"id {kind}, n long, class long, " + ", ".join(f"{b} long" for b in BITS))
 
 
 def _frequent(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -226,24 +239,27 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, share: float) -> Dat
                     fit.append(both >= share * (len(s) + len(t) - both) - 1e-9)
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(fit, pa.bool_()))
 
-    x = texts.select(F.col("class").alias("a"), F.col("text").alias("x"))
-    y = texts.select(F.col("class").alias("b"), F.col("text").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    # Each side meets the narrow pairs, so few pairs leave the texts where they are.
+    x = texts.join(pairs, F.col("class") == F.col("a")).select("a", "b", F.col("text").alias("x"))
+    y = texts.join(pairs, F.col("class") == F.col("b")).select("a", "b", F.col("text").alias("y"))
+    return x.join(y, ["a", "b"]).select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
 def _across(long: DataFrame, roots: DataFrame, share: float, turn: int | None) -> DataFrame:
     """Pairs in long columns between different components: with one class of each column, or (turn None) all."""
-    rows = long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"))
+    rows = long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"), *BITS)
     open_columns = rows.groupBy("gram").agg(
         F.min("root").alias("low"), F.max("root").alias("high"),
-        F.min(F.struct(F.xxhash64("class", F.lit(turn or 0)).alias("h"), "class", "n", "place", "root")).alias("other")).where("low != high")
+        F.min(F.struct(F.xxhash64("class", F.lit(turn or 0)).alias("h"), "class", "n", "place", "root", *BITS)).alias("other")).where("low != high")
     if turn is None:
         rows = rows.join(open_columns.select("gram"), "gram", "left_semi")
-        other = rows.select("gram", F.struct("class", "n", "place", "root").alias("other"))
+        other = rows.select("gram", F.struct("class", "n", "place", "root", *BITS).alias("other"))
         pairs = rows.join(other, "gram").where("class < other.class")
     else:
         pairs = rows.join(open_columns.select("gram", "other"), "gram")
     fit = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) >= F.ceil(F.lit(share / (1 + share)) * (F.col("n") + F.col("other.n")) - 1e-9)
+    apart = reduce(add, (F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in BITS))
+    fit &= apart <= F.lit((1 - share) / (1 + share)) * (F.col("n") + F.col("other.n")) + 1e-9
     return pairs.where((F.col("root") != F.col("other.root")) & fit) \
         .select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
@@ -264,6 +280,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     roots = components(links)
     long = found.where("b is null").drop("b")
     if not long.isEmpty():
+        sums = members.select(F.col("class").alias("a"), *BITS).dropDuplicates(["a"])
+        long = saved(long.join(sums, "a"), "long-columns")
         turn: int | None = 0
         while True:
             pairs = saved(_across(long, roots, share, turn), "pairs")
