@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
 
-LONGEST = 240
+LONGEST = 2000
 
 _SPACE = A.byte_class((0x20, 0x20))
 _LETTER = A.byte_class((0x41, 0x5A), (0x61, 0x7A))
