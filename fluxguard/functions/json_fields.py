@@ -62,7 +62,9 @@ def double_field(kind: Column, text: Column, v: Column, raw: Column | None = Non
     """
     number = F.when(kind == "DOUBLE", F.variant_get(v, "$", "double")).otherwise(text.cast("double"))
     if raw is not None and name is not None:
-        negative_zero = raw.rlike(r'"' + name + r'"\s*:\s*-0*(\.0*)?([eE][+-]?[0-9]+)?\s*[,}]')
+        # Nested objects may have a field of the same name.
+        own = F.regexp_replace(F.regexp_replace(F.ltrim(raw).substr(2, 1 << 30), r"\{[^{}]*\}", "0"), r"\{[^{}]*\}", "0")
+        negative_zero = own.rlike(r'"' + name + r'"\s*:\s*-0*(\.0*)?([eE][+-]?[0-9]+)?\s*[,}]')
         number = F.when((number == F.lit(0.0)) & kind.startswith("DECIMAL") & negative_zero,
                         F.lit(-0.0)).otherwise(number)
     return (

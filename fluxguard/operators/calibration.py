@@ -53,7 +53,7 @@ def _features(rows: DataFrame) -> DataFrame:
     both = lower.unionByName(upper)
     finite = F.lit(True)
     for c in FEATURES[1:] + ["_y"]:
-        finite = finite & F.col(c).isNotNull() & ~F.isnan(c)
+        finite = finite & F.col(c).isNotNull() & (F.abs(F.col(c)) < F.lit(float("inf")))
     return both.where(finite)
 
 
@@ -87,13 +87,12 @@ def _solve(k: float, ridge: float):
 
 
 def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFrame, k: float = 3.0,
-                         ridge: float = 1e-9, min_readings: int = 10,
-                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                         ridge: float = 1e-9, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Learned (model, metric, lower|upper) coefficients with the share of normal readings they bracket.
 
     Normal readings are the stored readings of registered devices that break
-    none of the current limits. Groups with fewer than ``min_readings`` normal
-    readings have too little history to fit four coefficients and are left out.
+    none of the current limits. Every group with one is fitted by the same rule: the
+    ridge term settles coefficients that few readings leave open.
     """
     attrs = devices.select(*S.DEVICE_ATTRIBUTES)
     current = with_thresholds(series.select(*S.READING_FIELDS), attrs, params, max_broadcast_rows)
@@ -107,14 +106,15 @@ def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFram
     sums = [F.sum(x[i] * x[j]).alias(f"_xx{i}{j}") for i, j in _PAIRS]
     sums += [F.sum(x[i] * F.col("_y")).alias(f"_xy{i}") for i in range(4)]
     sums += [F.sum(F.col("_y") * F.col("_y")).alias("_yy"), F.count(F.lit(1)).alias("_n")]
-    stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums).where(
-        F.col("_n") >= min_readings)
+    stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums)
     # One row per group: the solver runs over whole partitions of these rows.
     fitted = stats.mapInPandas(_solve(k, ridge), _FIT_SCHEMA)
     scored = feats.join(fitted.select("model_id", "metric_name", "threshold_type", "a0", "a1", "a2", "a3"),
                         ["model_id", "metric_name", "threshold_type"])
     bound = F.col("a0") + F.col("a1") * F.col("_temp") + F.col("a2") * F.col("_usage") + F.col("a3") * F.col("_age")
-    inside = F.when(F.col("threshold_type") == "lower", F.col("_y") >= bound).otherwise(F.col("_y") <= bound)
+    # A group that is fitted exactly lies on its bound, up to rounding.
+    slack = F.lit(1e-9) * (F.abs("_y") + F.abs(bound) + 1.0)
+    inside = F.when(F.col("threshold_type") == "lower", F.col("_y") >= bound - slack).otherwise(F.col("_y") <= bound + slack)
     coverage = scored.groupBy("model_id", "metric_name", "threshold_type").agg(
         F.avg(inside.cast("double")).alias("coverage"))
     return fitted.join(coverage, ["model_id", "metric_name", "threshold_type"], "left")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fluxguard.session import work_dir
+from fluxguard.operators.scans import day_chunk
 
 KEYS = ["device_id", "metric_name"]
 
@@ -123,20 +123,14 @@ def _carry_scan(alpha: float):
     return scan
 
 
-def ewma_baseline(series: DataFrame, alpha: float = 0.2, partitions: int | None = None) -> DataFrame:
+def ewma_baseline(series: DataFrame, alpha: float = 0.2) -> DataFrame:
     """device_id, metric_name, src_timestamp, ewma and deviation (x_i - s_(i-1); null first).
 
     NaN values propagate into every later value of the series.
     """
-    spark = series.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = series.select(*KEYS, "src_timestamp", "metric_value").repartitionByRange(
-        n, *KEYS, "src_timestamp").sortWithinPartitions(*KEYS, "src_timestamp").withColumn(
-        "_chunk", F.spark_partition_id())
-    # The local values feed both the chunk summaries and the final rows; they are
-    # computed once into the checkpoint folder so the Python scan runs once.
-    work_dir(series.sparkSession)
-    local = ordered.mapInPandas(_local_scan(alpha), _LOCAL_SCHEMA).checkpoint(eager=True)
+    ordered = series.select(*KEYS, day_chunk("src_timestamp").alias("_chunk"), "src_timestamp", "metric_value") \
+        .repartition(*KEYS, "_chunk").sortWithinPartitions(*KEYS, "_chunk", "src_timestamp")
+    local = ordered.mapInPandas(_local_scan(alpha), _LOCAL_SCHEMA)
     summary = local.groupBy(*KEYS, "_chunk").agg(
         F.count(F.lit(1)).alias("_m"),
         F.max_by("_local", "_pos").alias("_last_local"),

@@ -21,13 +21,14 @@ _ALERT_JSON = J.variant_struct_schema(S.READING_FIELDS + ["thresholds", "alert_t
 def _parse(value, schema: str):
     """Parse a record value; only text that is one JSON object is parsed.
 
-    The JSON reader stops after the first complete value, so text with content
-    after the object (or before it) is rejected here by its first and last
-    non-blank characters, keeping such records all-null like any malformed one.
+    The JSON reader stops after the first complete value. Read as the only element
+    of an array, text with anything before or after the object is malformed, or has
+    a second element, and gives all nulls like any malformed record.
     """
     core = F.btrim(value, F.lit(" \t\n\r"))
     one_object = core.startswith("{") & core.endswith("}")
-    return F.when(one_object, F.from_json(value, schema, J.STRICT_JSON))
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", J.STRICT_JSON)
+    return F.when(one_object & (F.size(found) == 1), found[0])
 
 
 def _facts(names: list[str]) -> list:

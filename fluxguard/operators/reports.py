@@ -32,9 +32,9 @@ def dead_letter_report(checked: DataFrame) -> DataFrame:
 
 def fold_id(c: Column) -> Column:
     """Device id compared loosely: surrounding white space trimmed, letter case folded
-    (lower-casing, which is simple case folding for the letters ids use)."""
+    (lower-casing, after mapping the lower-case letters that fold to another one)."""
     trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.lower(trimmed)
+    return F.lower(F.translate(trimmed, "ςſµ", "σsμ"))
 
 
 def unregistered_senders(decoded: DataFrame, devices: DataFrame,
@@ -115,11 +115,11 @@ def heavy_hitter_devices(decoded: DataFrame, min_share: float = 0.05) -> DataFra
     """Devices sending at least ``min_share`` of the records that name a device.
 
     Counts per device are exact and combine map-side; the total is a scalar
-    subquery (one global count), so no step sees more than one device's partial count.
+    subquery over the same counts, so the topic is read once and no step sees more than one device's partial count.
     """
     named = decoded.where(F.col("device_id").isNotNull())
     per_device = named.groupBy("device_id").agg(F.count(F.lit(1)).alias("_c"))
-    total = named.agg(F.count(F.lit(1))).scalar()
+    total = per_device.agg(F.sum("_c")).scalar()
     return per_device.select("device_id", (F.col("_c") / total).alias("approx_share")).where(
         F.col("approx_share") >= min_share)
 

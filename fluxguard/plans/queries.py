@@ -10,6 +10,9 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import base64
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,18 +135,28 @@ def reverify_after_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-judge unregistered dead letters against the registry after a registration
-    batch; newly verified ones are appended to the verified output."""
+    batch. Both outputs are written anew with the new verdicts, so a recovered record
+    leaves the dead letters for the verified output and a retry adds nothing."""
     t = Tables(spark, tables_dir)
     out = fresh_path(spark, "verification")
     J.write_verification(t.raw_records, t.device_registry, out)
     dead = J.read_verification(spark, out, J.DEAD_ROUTE).where(F.col("status") == S.STATUS_UNREGISTERED)
     registered, _ = REG.register_devices(t.device_registry, t.device_requests)
     rejudged = verify_with_keys(dead.select(*S.RECORD_KEY, *S.SIGNED_FIELDS, "raw"), signing_keys(registered))
+    others = J.read_verification(spark, out).where(F.col("status") != S.STATUS_UNREGISTERED)
     replay = fresh_path(spark, "replay")
-    J.routed(rejudged.select(*J.CHECKED_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(replay)
-    recovered = J.read_verification(spark, replay, J.VERIFIED_ROUTE)
-    recovered.drop("route").write.mode("append").parquet(f"{out}/route={J.VERIFIED_ROUTE}")
-    return J.read_verification(spark, replay).select(*S.RECORD_KEY, "status")
+    J.routed(others.select(*J.CHECKED_COLUMNS).union(rejudged.select(*J.CHECKED_COLUMNS))).write.partitionBy("route").parquet(replay)
+    return J.read_verification(spark, replay).join(dead.select(*S.RECORD_KEY), S.RECORD_KEY, "left_semi").select(*S.RECORD_KEY, "status")
+
+
+def sealed_registry_verification(spark: SparkSession, tables_dir: str, master_key: bytes | None = None) -> DataFrame:
+    """Verification status of every raw record, with secrets that rest sealed and are
+    opened with the master key; fails if a secret cannot be opened."""
+    t = Tables(spark, tables_dir)
+    key = _master_key(spark, master_key)
+    sealed = _sealed_registry(spark, t.device_registry, key)
+    decoded = R.decode_signed_readings(t.raw_records, keep_raw=False)
+    return verify_with_keys(decoded, signing_keys(REG.load_sealed_registry(sealed, key))).select(*S.RECORD_KEY, "status")
 
 
 # ---------------------------------------------------------------- thresholds and alerts
@@ -337,13 +350,33 @@ def apply_subscription_requests(spark: SparkSession, tables_dir: str) -> DataFra
     return _snapshot(spark, "subscribers", table, rejected).select("chat_id", "username")
 
 
+# Session setting with the base64 master key; its name keeps it out of logged settings.
+MASTER_KEY_SETTING = "fluxguard.secret.masterKey"
+
+
+def _master_key(spark: SparkSession, given: bytes | None) -> bytes:
+    """The caller's key, else the session's. A session without one gets a random key,
+    kept in the setting so that whoever owns the session can open what was sealed."""
+    if given is None:
+        if spark.conf.get(MASTER_KEY_SETTING, None) is None:
+            spark.conf.set(MASTER_KEY_SETTING, base64.b64encode(os.urandom(32)).decode())
+        given = base64.b64decode(spark.conf.get(MASTER_KEY_SETTING))
+    return given
+
+
+def _sealed_registry(spark: SparkSession, devices: DataFrame, key: bytes) -> DataFrame:
+    path = fresh_path(spark, "sealed-registry")
+    REG.seal_secrets(devices, key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def seal_secrets(spark: SparkSession, tables_dir: str, master_key: bytes | None = None) -> DataFrame:
-    """Seal the registry's secrets under a master key; without one, a fresh random
-    key is drawn for this run (it is never written anywhere)."""
-    import os
-    key = master_key if master_key is not None else os.urandom(32)
-    t = Tables(spark, tables_dir)
-    return REG.seal_secrets(t.device_registry, key)
+    """The registry with its secrets sealed under the master key, written and read back;
+    fails if a secret does not open again."""
+    key = _master_key(spark, master_key)
+    sealed = _sealed_registry(spark, Tables(spark, tables_dir).device_registry, key)
+    REG.load_sealed_registry(sealed, key)
+    return sealed
 
 
 # ---------------------------------------------------------------- time-series table

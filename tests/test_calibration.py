@@ -64,3 +64,16 @@ def test_learned_limits_bracket_held_out_readings(spark, parts):
     inside = guarded.where((F.col("metric_value") >= F.col("lower")) & (F.col("metric_value") <= F.col("upper")))
     assert held.count() > 0
     assert inside.count() / max(guarded.count(), 1) >= 0.9
+
+
+def test_every_group_with_a_normal_reading_is_fitted(spark, small):
+    t = Q.Tables(spark, small)
+    odd = t.stored_series.limit(1).withColumn("metric_value", F.lit(float("inf")))
+    got = calibrate_thresholds(t.stored_series.union(odd), t.device_registry, t.model_params)
+    rows = with_thresholds(t.stored_series, t.device_registry, t.model_params).where(
+        alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper")).isNull()
+        & F.col("model_id").isNotNull() & ~F.isnan("metric_value")).join(t.device_registry.select("device_id", "usage_hours"), "device_id")
+    for kind, usable in (("lower", F.col("usage_hours") > -1), ("upper", F.col("usage_hours") >= 0)):
+        want = rows.where(usable).select("model_id", "metric_name").distinct()
+        found = got.where(F.col("threshold_type") == kind).select("model_id", "metric_name")
+        assert sorted(map(tuple, want.collect())) == sorted(map(tuple, found.collect()))

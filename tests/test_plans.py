@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fluxguard.plans import queries as Q
 from fluxguard.session import fresh_path
 from fluxguard.sources import series_store as STORE
@@ -48,28 +50,24 @@ def test_chunk_layout_is_sorted_and_complete(spark, small):
     assert out.where("chunk > src_timestamp or src_timestamp >= chunk + interval 1 hour").count() == 0
 
 
-def test_hot_series_is_split_over_chunks(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from fluxguard.operators.scans import chunked, consecutive_gaps
-    # Made-up series: one device sends nine tenths of all rows.
-    base = dt.datetime(2025, 6, 1)
-    rows = [("hot", "m", base + dt.timedelta(seconds=10 * i)) for i in range(9000)]
-    rows += [(f"d{i % 50}", "m", base + dt.timedelta(minutes=i)) for i in range(1000)]
-    df = spark.createDataFrame(rows, "device_id string, metric_name string, src_timestamp timestamp")
-    spread = chunked(df, ["device_id", "metric_name"], "src_timestamp", partitions=8)
-    hot_chunks = spread.where("device_id = 'hot'").select("_chunk").distinct().count()
-    assert hot_chunks >= 5
-    plan = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=8)._jdf \
-        .queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
-    # The split does not change the answer: the hot series has no gap, the others one each between visits.
-    gaps = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=8)
-    single = consecutive_gaps(df, ["device_id", "metric_name"], "src_timestamp", 900.0, partitions=1)
-    assert gaps.where(F.col("device_id") == "hot").count() == 0
-    assert gaps.exceptAll(single).count() == 0 and single.exceptAll(gaps).count() == 0
+def test_hot_series_is_cut_by_day_and_scans_equal_one_plain_window(spark):
+    from pyspark.sql import Window
+    from fluxguard.operators.reports import alert_episodes
+    from fluxguard.operators.scans import consecutive_gaps
+    # 400,000 made-up alerts over eight partitions, nine tenths of them from one device.
+    seconds = (F.pmod(F.xxhash64("id"), F.lit(14 * 86400 * 10)) / 10.0 + 1_750_000_000).cast("timestamp")
+    df = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 10 > 0, "hub").otherwise(F.concat(F.lit("d"), (F.col("id") % 70).cast("string"))).alias("device_id"),
+        F.lit("m").alias("metric_name"), seconds.alias("src_timestamp"), F.lit("BROKEN_UPPER_THRESHOLD").alias("alert_type"))
+    keys = ["device_id", "metric_name"]
+    lagged = df.withColumn("p", F.lag("src_timestamp").over(Window.partitionBy(*keys).orderBy("src_timestamp")))
+    apart = (F.unix_micros("src_timestamp") - F.unix_micros("p")) / 1e6
+    want = lagged.where(apart > 30).select(*keys, F.col("p").alias("gap_start"), F.col("src_timestamp").alias("gap_end"))
+    got = consecutive_gaps(df, keys, "src_timestamp", 30.0).drop("gap_seconds")
+    assert want.count() > 1000 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    starts = lagged.where(F.col("p").isNull() | (apart > 30)).select(*keys, F.col("src_timestamp").alias("episode_start"))
+    found = alert_episodes(df, 30.0).select(*keys, "episode_start")
+    assert found.exceptAll(starts).isEmpty() and starts.exceptAll(found).isEmpty()
 
 
 def test_lookups_beyond_the_broadcast_bound_give_the_same_rows(spark, small):

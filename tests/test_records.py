@@ -16,6 +16,9 @@ CASES = [
     ("", (None, None, None, None, None)),
     (None, (None, None, None, None, None)),
     ("{}", (None, None, None, None, None)),
+    ('{"device_id":"a"}{"device_id":"b"}', (None, None, None, None, None)),
+    ('{"device_id":"a"} junk }', (None, None, None, None, None)),
+    ('{"device_id":"a"},{"device_id":"b"}', (None, None, None, None, None)),
     ('{"device_id":"a","metric_name":', (None, None, None, None, None)),
     ('[{"device_id":"a"}]', (None, None, None, None, None)),
     ('{"Device_Id":"a"}', (None, None, None, None, None)),
@@ -99,3 +102,10 @@ def test_encoded_alerts_decode_back_valid(spark, small):
             "thresholds", "alert_type"]
     assert back.select(*cols).exceptAll(alerts.select(*cols)).count() == 0
     assert alerts.count() == back.count()
+
+
+def test_nested_negative_zero_leaves_the_outer_value_alone(spark):
+    rows = [(0, 0, '{"x":{"metric_value":-0.0},"metric_value":0.0}'), (0, 1, '{"x":{"metric_value":0.0},"metric_value":-0.0}')]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
+    got = {r.kafka_offset: math.copysign(1, r.metric_value) for r in R.decode_readings(df).collect()}
+    assert got == {0: 1.0, 1: -1.0}
