@@ -42,7 +42,7 @@ WORD = ~A.byte_class((0x20, 0x20), (0x09, 0x0D))
 SHORT_COLUMN = 12
 # Frequent n-grams whose order is known to all tasks. The bound affects speed only.
 FREQUENT = 200_000
-# Words of 64 bits that sum up a set, to discard pairs that differ too much before their texts are read.
+# Words of 64 bits that sum up a set in the long columns, to discard pairs that differ too much.
 BIT_WORDS = 8
 BITS = [f"bits{k}" for k in range(BIT_WORDS)]
 # Passes over the long columns go on while one in so many of their pairs is a link.
@@ -74,43 +74,56 @@ def _needed(sizes, share: float):
     return np.ceil(share / (1 + share) * sizes - 1e-9)
 
 
-def _bits(grams: np.ndarray) -> np.ndarray:
-    """A set as ``64 * BIT_WORDS`` bits: two sets differ in at least as many n-grams as bits."""
-    bits = np.zeros(64 * BIT_WORDS, np.uint8)
-    bits[grams % np.uint64(len(bits))] = 1
-    return np.packbits(bits).view(np.int64)
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For each residue of the n-grams, one bit: whether their number is odd. There is about one residue per n-gram.
 
+    Two sets differ in at least as many n-grams as their sketches differ in bits, also
+    after the longer sketch was folded to the length of the shorter one.
+    """
+    size = 64 * BIT_WORDS
+    while size < len(grams):
+        size *= 2
+    return np.packbits(np.bincount((grams % np.uint64(size)).view(np.int64), minlength=size).astype(np.uint8) & 1)
 
-def _members(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """Per document: id, set size, class and the bits of the set."""
-    names = ["id", "n", "class", *BITS]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in A.slices(whole, "text"):
-                sets = ngram_sets(batch.column("text"), words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()),
-                     *map(pa.array, np.array([_bits(s) for s in sets]).T.copy())], names=names)
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(scan, f"id {kind}, n long, class long, " + ", ".join(f"{b} long" for b in BITS))
 
+def _summary(docs: DataFrame, doc_id: str, text: str, words: int) -> tuple[DataFrame, DataFrame]:
+    """Per document: id, set size, class, sketches and the text's fingerprint; and the n-grams common in some batch, with counts."""
+    kind = docs.schema[doc_id].dataType.simpleString()
+    schema = f"id {kind}, n long, class long, {', '.join(f'{b} long' for b in BITS)}, sketch binary, print long, gram long, times long"
+    names = ["n", "class", *BITS, "sketch", "print"]
 
-def _frequent(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """Fingerprints of n-grams that are common somewhere in the corpus, the most frequent last."""
+    def rows(id_type: pa.DataType, **columns) -> pa.RecordBatch:
+        types = {"id": id_type} | {c: pa.int64() for c in (*names, "gram", "times")} | {"sketch": pa.binary()}
+        count = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(count, kind)) for c, kind in types.items()], names=list(types))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            id_type = whole.schema.field("id").type
             seen: dict[int, np.ndarray] = {}
             for batch in A.slices(whole, "text"):
-                seen.update({set_class(s): s for s in ngram_sets(batch.column("text"), words)})
+                sets = ngram_sets(batch.column("text"), words)
+                classes, sketches = [set_class(s) for s in sets], [_sketch(s) for s in sets]
+                seen.update(zip(classes, sets, strict=True))
+                short = np.array([_fold(k, 8 * BIT_WORDS) for k in sketches]).view(np.int64)
+                yield rows(id_type, id=batch.column("id"), n=pa.array([len(s) for s in sets], pa.int64()), **{"class": pa.array(classes, pa.int64())},
+                           **dict(zip(BITS, map(pa.array, short.T.copy()), strict=True)), sketch=pa.array([k.tobytes() for k in sketches], pa.binary()),
+                           print=batch.column("print"))
             grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
             often = counts >= max(SHORT_COLUMN, len(seen) // 1000)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], names=["gram", "n"])
+            yield rows(id_type, gram=pa.array(grams[often].view(np.int64)), times=pa.array(counts[often], pa.int64()))
+
+    table = saved(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("print")).mapInArrow(scan, schema), "ngram-classes")
+    return table.where("gram is null").drop("gram", "times"), table.where("gram is not null").select("gram", "times")
+
 
-    rows = docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long") \
-        .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
+def _most_frequent(grams: DataFrame) -> np.ndarray:
+    """Fingerprints of the n-grams that are most common in the corpus, the most frequent last."""
+    rows = grams.groupBy("gram").agg(F.sum("times").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
     return rows["gram"].to_numpy()[::-1].copy().view(np.uint64)
 
 
@@ -205,28 +218,35 @@ def _short_pairs(columns: DataFrame, share: float, short: int) -> DataFrame:
     return ordered.mapInArrow(scan, "a long, b long, gram long, n int, place int")
 
 
-def _class_texts(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """One compressed text of every class."""
+def _class_texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
+    """One compressed text of each of the ``classes``, found by its fingerprint."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1, write_content_size=True).compress
-        for whole in batches:
-            seen: set[int] = {0}
-            for batch in A.slices(whole, "text"):
-                found = {}
-                for i, s in enumerate(ngram_sets(batch.column("text"), words)):
-                    if (c := set_class(s)) not in seen:
-                        seen.add(c)
-                        found[c] = squeeze(batch.column("text")[i].as_py().encode())
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], names=["class", "text"])
+        for batch in batches:
+            _, first = np.unique(batch.column("print").to_numpy(), return_index=True)
+            for start in range(0, len(first), 256):
+                one = batch.take(pa.array(first[start:start + 256]))
+                yield pa.RecordBatch.from_arrays(
+                    [one.column("print"), pa.array([squeeze(t.as_py().encode()) for t in one.column("text")], pa.binary())], names=["print", "text"])
 
     one = W.partitionBy("class").orderBy("class")
-    return docs.select(F.col(text).alias("text")).mapInArrow(scan, "class long, text binary") \
-        .withColumn("_n", F.row_number().over(one)).where("_n = 1").drop("_n")
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("print"), F.col(text).alias("text")).mapInArrow(scan, "print long, text binary")
+    return texts.join(classes.select("print", "class"), "print").withColumn("_n", F.row_number().over(one)).where("_n = 1").select("class", "text")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, share: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, share: float) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Sketches rule out most others before any text is read."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = (1 - share) / (1 + share) * batch.column("n").to_numpy() + 1e-9
+            fit = np.zeros(batch.num_rows, bool)
+            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
+                x, y = (np.frombuffer(k.as_buffer(), np.uint8) for k in (x, y))
+                size = min(len(x), len(y))
+                fit[i] = np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum() <= most[i]
+            yield batch.select(["a", "b"]).filter(pa.array(fit))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -239,6 +259,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, share: float) -> Dat
                     fit.append(both >= share * (len(s) + len(t) - both) - 1e-9)
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(fit, pa.bool_()))
 
+    x, y = (classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(s)) for c, s in (("a", "x"), ("b", "y")))
+    pairs = saved(pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInArrow(near, "a long, b long"), "near-pairs")
     # Each side meets the narrow pairs, so few pairs leave the texts where they are.
     x = texts.join(pairs, F.col("class") == F.col("a")).select("a", "b", F.col("text").alias("x"))
     y = texts.join(pairs, F.col("class") == F.col("b")).select("a", "b", F.col("text").alias("y"))
@@ -272,20 +294,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``share`` or more. Every row gives one result; a null id never names a component
     that has another id.
     """
-    members = saved(_members(docs, doc_id, text, words), "ngram-classes")
-    found = saved(_short_pairs(_columns(docs, text, words, share, _frequent(docs, text, words)), share, short_column), "ngram-columns")
+    members, common = _summary(docs, doc_id, text, words)
+    found = saved(_short_pairs(_columns(docs, text, words, share, _most_frequent(common)), share, short_column), "ngram-columns")
     wanted = found.select(F.explode(F.array("a", "b")).alias("class")).where("class is not null").distinct()
-    texts = saved(_class_texts(docs, text, words).join(wanted, "class", "left_semi"), "class-texts")
-    links = saved(_linked(found.where("b is not null").select("a", "b").distinct(), texts, words, share), "links")
+    classes = saved(members.drop("id").join(wanted, "class", "left_semi").dropDuplicates(["class"]), "wanted-classes")
+    texts = saved(_class_texts(docs, text, classes), "class-texts")
+    links = saved(_linked(found.where("b is not null").select("a", "b").distinct(), classes, texts, words, share), "links")
     roots = components(links)
     long = found.where("b is null").drop("b")
     if not long.isEmpty():
-        sums = members.select(F.col("class").alias("a"), *BITS).dropDuplicates(["a"])
-        long = saved(long.join(sums, "a"), "long-columns")
+        long = saved(long.join(classes.select(F.col("class").alias("a"), *BITS), "a"), "long-columns")
         turn: int | None = 0
         while True:
             pairs = saved(_across(long, roots, share, turn), "pairs")
-            more = saved(_linked(pairs, texts, words, share), "links")
+            more = saved(_linked(pairs, classes, texts, words, share), "links")
             tried, grown = pairs.count(), more.count()
             if grown:
                 roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
