@@ -64,16 +64,18 @@ def time_bounds(batch: DataFrame) -> tuple | None:
     return None if row is None or row.lo is None else (row.lo, row.hi)
 
 
-def stored_in_range(stored: DataFrame, bounds: tuple | None) -> DataFrame:
-    """Stored rows that can share a key with a batch spanning ``bounds``; the
-    filter reaches the scan (chunk pruning and row-group skipping)."""
-    if bounds is None:
-        return stored.limit(0)
-    lo, hi = bounds
-    pruned = stored
-    if "chunk" in stored.columns:
-        pruned = pruned.where((F.col("chunk") >= F.date_trunc("hour", F.lit(lo))) & (F.col("chunk") <= F.lit(hi)))
-    return pruned.where((F.col("src_timestamp") >= F.lit(lo)) & (F.col("src_timestamp") <= F.lit(hi)))
+def hours_of(batch: DataFrame) -> list[int]:
+    """The distinct hours of a batch's complete rows, as epoch seconds of their starts."""
+    hours = batch.where(_complete()).select(F.unix_seconds(hour_chunk(F.col("src_timestamp"))).alias("hour")).distinct()
+    return sorted(r.hour for r in hours.collect())
+
+
+def stored_in_hours(chunked: DataFrame, hours: list[int]) -> DataFrame:
+    """Stored rows of these hours: the filter on ``chunk`` prunes folders, the one on time skips row groups."""
+    if not hours:
+        return chunked.limit(0)
+    first, end = F.timestamp_seconds(F.lit(hours[0])), F.timestamp_seconds(F.lit(hours[-1] + 3600))
+    return chunked.where(F.unix_seconds("chunk").isin(hours) & (F.col("src_timestamp") >= first) & (F.col("src_timestamp") < end))
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,8 +54,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). Only when neither is set, as in local runs, a fresh folder is
-    made and registered as the checkpoint folder.
+    the context). Only when neither is set, as in local runs, a fresh folder on
+    Hadoop's default file system is registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -71,9 +70,10 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="fluxguard-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    # A plain path lies on Hadoop's default file system, which a cluster's machines share.
+    fallback = f"{sc._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/fluxguard-{uuid.uuid4().hex[:12]}"
+    sc.setCheckpointDir(fallback)
+    return (sc.getCheckpointDir() or fallback).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -6,8 +6,8 @@ Every job keeps its progress in a checkpoint folder and never drops late data
 * file sinks with Spark's commit log (the archive, de-duplicated readings),
   whose readers only see committed files;
 * ``foreachBatch`` sinks that write each micro-batch into its own
-  ``batch=<id>`` folder with overwrite, so a retried batch replaces its own
-  partial output instead of adding to it.
+  ``batch=<id>`` folder. The folder appears when it is complete, and a retried
+  batch leaves it as it is, so another stream can read it as its input.
 
 A job that judges records (verification) writes both of its outputs from one
 verdict per record: a single partitioned write per batch. A micro-batch that
@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
@@ -28,6 +29,7 @@ from fluxguard import schemas as S
 from fluxguard.operators import records as R
 from fluxguard.operators import series as SE
 from fluxguard.plans import jobs as J
+from fluxguard.sources.folders import exists, write_once
 from fluxguard.sources.series_store import CHUNKED_SERIES, write_series_chunks
 from fluxguard.sources.tables import spread_rows
 from fluxguard.streaming.dimensions import LiveDimension
@@ -37,9 +39,23 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 Trigger = dict  # e.g. {"availableNow": True} or {"processingTime": "10 seconds"}
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
+
+
 def batch_folder(base: str, batch_id: int) -> str:
     """The folder a micro-batch writes to; a retried batch writes the same one."""
-    return f"{base.rstrip('/')}/batch={batch_id:012d}"
+    return f"{base.rstrip('/')}/{batch_name(batch_id)}"
+
+
+def _save(rows: DataFrame, base: str, batch_id: int, by: str | None = None) -> None:
+    """Write a micro-batch's output once, partitioned by the column ``by`` if there is one."""
+
+    def write(path: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(by) if by else writer).parquet(path)
+
+    write_once(rows.sparkSession, base, batch_name(batch_id), write)
 
 
 def _start(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger,
@@ -83,8 +99,7 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str | None,
                 F.lit(None).cast("string").alias("key"), value.alias("value"))
             records_out.write.format("kafka").options(**kafka).save()
             return
-        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(
-            batch_folder(out, batch_id))
+        _save(checked, out, batch_id, by="route")
 
     return _start(records, judge, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -109,8 +124,7 @@ def start_alerting(readings_records: DataFrame, devices: LiveDimension, params:
     def alert(batch: DataFrame, batch_id: int) -> None:
         readings = spread_rows(batch) if decoded else R.decode_readings(spread_rows(batch))
         alerts = J.alerts_from_readings(readings, devices.snapshot(), params.snapshot())
-        alerts.select(*J.ALERT_COLUMNS, R.alert_json().alias("value")).write.mode("overwrite").parquet(
-            batch_folder(out, batch_id))
+        _save(alerts.select(*J.ALERT_COLUMNS, R.alert_json().alias("value")), out, batch_id)
 
     return _start(readings_records, alert, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -135,26 +149,17 @@ def start_archive(records: DataFrame, archive: str, checkpoint: str, trigger: Tr
 
 # ---------------------------------------------------------------- series writer
 
-def read_series_table(spark: SparkSession, stored: DataFrame, appended: str,
-                      before_batch: int | None = None) -> DataFrame:
-    """The keyed table: the initial rows plus every appended batch (optionally only
-    batches before ``before_batch``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(appended)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    table = stored.select(*S.READING_FIELDS)
-    if not fs.exists(path):
-        return table
-    folders = [
-        str(st.getPath()) for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("batch=")
-        and (before_batch is None or int(st.getPath().getName().split("=", 1)[1]) < before_batch)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath()}/_SUCCESS"))
-    ]
-    if not folders:
-        return table
-    added = spark.read.schema(CHUNKED_SERIES).option("basePath", appended).parquet(*folders)
-    return table.unionByName(added.select(*S.READING_FIELDS))
+def read_appended(spark: SparkSession, appended: str) -> DataFrame | None:
+    """What a series stream has appended, with the ``batch`` and the hour ``chunk`` of each row; None before its first batch."""
+    if not exists(spark, appended):
+        return None
+    return spark.read.schema(T.StructType([*CHUNKED_SERIES.fields, T.StructField("batch", T.LongType())])).parquet(appended)
+
+
+def read_series_table(spark: SparkSession, stored: DataFrame, appended: str) -> DataFrame:
+    """The keyed table: the initial rows plus every appended batch."""
+    table, added = stored.select(*S.READING_FIELDS), read_appended(spark, appended)
+    return table if added is None else table.unionByName(added.select(*S.READING_FIELDS))
 
 
 def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected: str, checkpoint: str,
@@ -162,8 +167,9 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
     """Input topic stream -> new keys appended to the hour-chunked table.
 
     Batch N is compared with the table as it stood before batch N (initial rows
-    plus batches < N), and writes ``appended/batch=N`` with overwrite: replaying
-    a batch recomputes the same rows and replaces them, never adding twice.
+    plus batches < N), and writes ``appended/batch=N`` once: replaying a batch
+    never adds rows twice. Only the hours that occur in a batch are read from the
+    table, so one reading with a far-off time does not widen the rest.
     Incomplete rows are written to ``rejected/batch=N`` with their reason.
     """
     spark = records.sparkSession
@@ -174,14 +180,16 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
             StorageLevel.MEMORY_AND_DISK)
         try:
             accepted, bad = SE.split_complete(readings)
-            bad.write.mode("overwrite").parquet(batch_folder(rejected, batch_id))
-            current = read_series_table(spark, stored, appended, before_batch=batch_id)
-            # A micro-batch spans a short stretch of event time (plus late rows), so only
-            # that stretch of the table is read to find keys already stored.
-            nearby = SE.stored_in_range(current, SE.time_bounds(accepted))
+            _save(bad, rejected, batch_id)
+            hours = SE.hours_of(accepted)
+            nearby = SE.stored_in_hours(SE.with_chunk(stored.select(*S.READING_FIELDS)), hours)
+            added = read_appended(spark, appended)
+            if added is not None:
+                nearby = nearby.unionByName(SE.stored_in_hours(added.where(F.col("batch") < batch_id), hours).drop("batch"))
             # Same layout as the batch writer: range slices of (hour, device, time), so a
-            # busy hour is split over tasks; overwrite keeps a replayed batch single.
-            write_series_chunks(SE.new_rows(accepted, nearby), batch_folder(appended, batch_id), mode="overwrite")
+            # busy hour is split over tasks.
+            write_once(spark, appended, batch_name(batch_id),
+                       lambda path: write_series_chunks(SE.new_rows(accepted, nearby), path, mode="overwrite"))
         finally:
             readings.unpersist()
 
@@ -197,7 +205,7 @@ def start_notifications(alert_records: DataFrame, subscribers: LiveDimension, ou
 
     def notify(batch: DataFrame, batch_id: int) -> None:
         alerts = spread_rows(batch) if decoded else R.decode_alerts(spread_rows(batch)).where("valid")
-        J.outbox_rows(alerts, subscribers.snapshot()).write.mode("overwrite").parquet(batch_folder(outbox, batch_id))
+        _save(J.outbox_rows(alerts, subscribers.snapshot()), outbox, batch_id)
 
     return _start(alert_records, notify, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -263,12 +271,12 @@ def start_with_live_dimensions(stream: DataFrame, dimensions: dict[str, LiveDime
     snapshot of each named dimension, writing the result to ``out/batch=N``.
 
     Each batch sees one consistent snapshot per dimension (refreshed by age), and a
-    retried batch overwrites its own folder.
+    retried batch leaves its complete folder as it is.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         snapshots = {key: dim.snapshot() for key, dim in dimensions.items()}
-        transform(spread_rows(batch), **snapshots).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        _save(transform(spread_rows(batch), **snapshots), out, batch_id)
 
     return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -280,7 +288,6 @@ def start_routed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame],
     lands in exactly one output (``out/batch=N/<route>=<value>``)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        transform(spread_rows(batch)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            route).parquet(batch_folder(out, batch_id))
+        _save(transform(spread_rows(batch)), out, batch_id, by=route)
 
     return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)

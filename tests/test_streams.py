@@ -72,6 +72,28 @@ def test_retried_verification_batch_writes_once(spark, small):
     assert _same(out, Q.verification_job(spark, small))
 
 
+def test_verified_series_stream_equals_batch(spark, small):
+    assert _same(ST.verified_series_stream(spark, small), Q.verified_series(spark, small))
+
+
+def test_redone_upstream_batch_gives_the_next_stream_nothing_new(spark, small):
+    t = Q.Tables(spark, small)
+    base = fresh_path(spark, "redone")
+    keys = LiveDimension(lambda: signing_keys(t.device_registry), float("inf"))
+    counts = []
+    for _ in range(2):
+        stream = as_instants(read_topic_stream(spark, Topic(path=f"{small}/raw_records.parquet")))
+        SJ.start_verification(stream, keys, f"{base}/verified", f"{base}/cp-verify").awaitTermination()
+        SJ.start_with_live_dimensions(ST.verified_readings(spark, f"{base}/verified"), {}, lambda batch: batch, f"{base}/next",
+                                      f"{base}/cp-next").awaitTermination()
+        counts.append(spark.read.parquet(f"{base}/next").count())
+        commits = os.path.join(local_path(f"{base}/cp-verify"), "commits")
+        for f in os.listdir(commits):
+            os.remove(os.path.join(commits, f))  # as if the verifier stopped before committing
+    keys.close()
+    assert counts[0] == counts[1] == Q.verification_job(spark, small).where("status = 'verified'").count()
+
+
 def test_live_dimension_refreshes_by_age(spark):
     clock = [0.0]
     loads = []
