@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fluxguard import schemas as S
 from fluxguard.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup
 from fluxguard.operators.thresholds import age_days, alert_type_expr, with_thresholds
+from fluxguard.session import work_dir
 
 FEATURES = ["_one", "_temp", "_usage", "_age"]
 
@@ -107,10 +108,12 @@ def calibrate_thresholds(series: DataFrame, devices: DataFrame, params: DataFram
     sums += [F.sum(x[i] * F.col("_y")).alias(f"_xy{i}") for i in range(4)]
     sums += [F.sum(F.col("_y") * F.col("_y")).alias("_yy"), F.count(F.lit(1)).alias("_n")]
     stats = feats.groupBy("model_id", "metric_name", "threshold_type").agg(*sums)
-    # One row per group: the solver runs over whole partitions of these rows.
-    fitted = stats.mapInPandas(_solve(k, ridge), _FIT_SCHEMA)
-    scored = feats.join(fitted.select("model_id", "metric_name", "threshold_type", "a0", "a1", "a2", "a3"),
-                        ["model_id", "metric_name", "threshold_type"])
+    # One row per group: the solver runs over whole partitions of these rows, and its few
+    # results are kept, so that the readings are summed up once.
+    work_dir(series.sparkSession)
+    fitted = stats.mapInPandas(_solve(k, ridge), _FIT_SCHEMA).checkpoint()
+    scored = lookup(feats, fitted.drop("readings", "residual_std"), ["model_id", "metric_name", "threshold_type"], "inner",
+                    max_broadcast_rows)
     bound = F.col("a0") + F.col("a1") * F.col("_temp") + F.col("a2") * F.col("_usage") + F.col("a3") * F.col("_age")
     # A group that is fitted exactly lies on its bound, up to rounding.
     slack = F.lit(1e-9) * (F.abs("_y") + F.abs(bound) + 1.0)

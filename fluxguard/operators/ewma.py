@@ -3,14 +3,11 @@
 s1 = x1 and s_i = alpha*x_i + (1 - alpha)*s_(i-1). The recurrence is linear,
 so a chunk of m rows maps its incoming state s_in to
 s_out = (1 - alpha)^m * s_in + L, where L is the chunk's own result started
-from zero. Rows are range-partitioned on (series, time) and sorted, so every
-task holds a contiguous, similarly sized slice of the ordered rows; a chunk is
-one series' rows within one task. Each partition's Arrow batches are scanned
-once (``mapInPandas``) to get every row's local value. The per-chunk (m, L)
-summaries, a few rows per series, are scanned in chunk order to get each
-chunk's incoming state, and the final value of each row is one native
-expression. However long one series is, its rows are split over as many
-tasks as its share of the data needs.
+from zero. A chunk is one series' rows of one UTC day, so a long series is split
+over many tasks. Each partition's Arrow batches are scanned once to get every
+row's local value. The per-chunk (m, L) summaries, one row per series and day, are
+scanned in order to get each chunk's incoming state, and the final value of each
+row is one native expression.
 """
 
 from __future__ import annotations
@@ -56,6 +53,20 @@ def _group_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return start
 
 
+def _decayed_sums(x: np.ndarray, place: np.ndarray, decay: float) -> np.ndarray:
+    """s_i = x_i + decay * s_(i-1) within runs of rows; ``place`` counts a run's rows from 0.
+
+    Each step doubles how many rows a sum covers.
+    """
+    s, step = x.copy(), 1
+    while step <= place.max(initial=0):
+        later = np.flatnonzero(place >= step)
+        # Never quite zero, so that an infinite value stays infinite.
+        s[later] += max(decay ** step, np.finfo(float).tiny) * s[later - step]
+        step *= 2
+    return s
+
+
 def _local_scan(alpha: float):
     """Each chunk's recurrence started from zero, over sorted partition batches.
 
@@ -65,30 +76,20 @@ def _local_scan(alpha: float):
     decay = 1.0 - alpha
 
     def scan(batches):
-        prev_key, s, pos = None, 0.0, -1
+        last_chunk, state, position = None, 0.0, -1
         for pdf in batches:
             if not len(pdf):
                 continue
-            starts = _group_starts(pdf, [*KEYS, "_chunk"])
-            first_key = tuple(pdf.iloc[0][c] for c in (*KEYS, "_chunk"))
-            if prev_key is not None and first_key == prev_key:
-                starts[0] = False
-            x = pdf["metric_value"].to_numpy(dtype="float64")
-            local = np.empty(len(x))
-            position = np.empty(len(x), dtype="int64")
-            for i in range(len(x)):
-                if starts[i]:
-                    s, pos = 0.0, -1
-                s = alpha * x[i] + decay * s
-                pos += 1
-                local[i] = s
-                position[i] = pos
-            last = pdf.iloc[-1]
-            prev_key = tuple(last[c] for c in (*KEYS, "_chunk"))
-            out = pdf[["device_id", "metric_name", "_chunk", "src_timestamp", "metric_value"]].copy()
-            out["_pos"] = position
-            out["_local"] = local
-            yield out
+            starts = np.flatnonzero(_group_starts(pdf, [*KEYS, "_chunk"]))
+            length = np.diff(np.append(starts, len(pdf)))
+            place = np.arange(len(pdf)) - np.repeat(starts, length)
+            local = _decayed_sums(alpha * pdf["metric_value"].to_numpy(dtype="float64"), place, decay)
+            if tuple(pdf.iloc[0][[*KEYS, "_chunk"]]) == last_chunk:
+                carried = slice(0, length[0])
+                local[carried] += decay ** (place[carried] + 1) * state
+                place[carried] += position + 1
+            last_chunk, state, position = tuple(pdf.iloc[-1][[*KEYS, "_chunk"]]), local[-1], place[-1]
+            yield pdf.assign(_pos=place, _local=local)
 
     return scan
 

@@ -15,24 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def kth_smallest(df: DataFrame, keys: list[str], value: str, k: Column, bucket_width: int) -> DataFrame:
+def kth_smallest(counts: DataFrame, keys: list[str], value: str, k: Column, bucket_width: int, count: str) -> DataFrame:
     """Per group: the ``k``-th smallest of the integer column ``value`` (1-based).
 
-    ``df`` holds keys and ``value`` (a bigint); ``k`` is an expression over the
-    group's row count ``_n``. Returns keys and ``kth``.
+    ``counts`` holds keys, ``value`` (a bigint, never null) and how often it occurs
+    (``count``); ``k`` is an expression over the group's row count ``_n``. Returns keys
+    and ``kth``.
     """
-    base = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", k)
-    coarse = base.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width))).groupBy(*keys, "_b").agg(
-        F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    located = coarse.withColumn("_cum", F.sum("_c").over(running)).join(counts, keys).where(
+    # The default is never used; it tells the planner that buckets are never null, so that
+    # all branches read the counts alike.
+    bucket = F.coalesce(F.floor(F.col(value) / F.lit(bucket_width)), F.lit(0))
+    base = counts.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_c"), bucket.alias("_b"))
+    coarse = base.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    located = coarse.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(group)}).withColumn("_k", k).where(
         (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
     ).select(*keys, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_rank_in_b"))
-    inside = base.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width))).join(
-        located, [*keys, "_b"]).groupBy(*keys, "_v", "_rank_in_b").agg(
-        F.count(F.lit(1)).alias("_c"))
-    fine = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = base.join(located, [*keys, "_b"])
+    fine = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     return inside.withColumn("_cum", F.sum("_c").over(fine)).where(
         (F.col("_cum") >= F.col("_rank_in_b")) & (F.col("_cum") - F.col("_c") < F.col("_rank_in_b"))
     ).select(*keys, F.col("_v").alias("kth"))

@@ -76,17 +76,22 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 
 
 def arrival_lag_report(decoded: DataFrame) -> DataFrame:
-    """Per device: readings, late (> 1 h) and future arrivals, lower-median and max lag (s)."""
-    timed = decoded.where(F.col("device_id").isNotNull() & F.col("src_timestamp").isNotNull()).select(
-        "device_id", (F.unix_micros("kafka_ts") - F.unix_micros("src_timestamp")).alias("_lag_us"))
+    """Per device: readings, late (> 1 h) and future arrivals, lower-median and max lag (s).
+
+    The topic is reduced once to the number of readings per device and lag; all figures
+    come from those counts, whose exchange Spark reuses.
+    """
+    lag_us = F.unix_micros("kafka_ts") - F.unix_micros("src_timestamp")
+    counts = decoded.where(F.col("device_id").isNotNull() & F.col("src_timestamp").isNotNull() & F.col("kafka_ts").isNotNull()) \
+        .groupBy("device_id", lag_us.alias("_lag_us")).agg(F.count(F.lit(1)).alias("_c"))
     lag = F.col("_lag_us").cast("double") / F.lit(float(MICROS))
-    stats = timed.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(lag > 3600.0, 1)).alias("late_readings"),
-        F.count(F.when(lag < 0.0, 1)).alias("future_readings"),
+    stats = counts.groupBy("device_id").agg(
+        F.sum("_c").alias("readings"),
+        F.sum(F.when(lag > 3600.0, F.col("_c")).otherwise(0)).alias("late_readings"),
+        F.sum(F.when(lag < 0.0, F.col("_c")).otherwise(0)).alias("future_readings"),
         F.max(lag).alias("max_lag"),
     )
-    median = kth_smallest(timed, ["device_id"], "_lag_us", F.ceil(F.col("_n") / F.lit(2)), MICROS).select(
+    median = kth_smallest(counts, ["device_id"], "_lag_us", F.ceil(F.col("_n") / F.lit(2)), MICROS, "_c").select(
         "device_id", (F.col("kth").cast("double") / F.lit(float(MICROS))).alias("median_lag"))
     return stats.join(median, "device_id").select(
         "device_id", "readings", "late_readings", "future_readings", "median_lag", "max_lag")

@@ -93,22 +93,14 @@ def alert_type_expr(value: Column, lower: Column, upper: Column) -> Column:
     )
 
 
-def filter_breaches(with_bounds: DataFrame) -> DataFrame:
-    """Rows strictly below a non-null lower or strictly above a non-null upper bound;
-    a null or NaN value never breaks a bound."""
-    return with_bounds.where(alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper")).isNotNull())
-
-
-def classify_alerts(breaches: DataFrame) -> DataFrame:
-    """Add ``alert_type`` to breaching rows: upper when the value is above upper, else lower."""
-    return breaches.withColumn("alert_type", alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper")))
+def classify_alerts(with_bounds: DataFrame) -> DataFrame:
+    """Add ``alert_type``: upper when the value is above upper, lower when it is below lower, else null."""
+    return with_bounds.withColumn("alert_type", alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper")))
 
 
 def raise_alerts(with_bounds: DataFrame) -> DataFrame:
     """Rows with bounds -> breaching rows only, with ``thresholds`` and ``alert_type``."""
-    typed = with_bounds.withColumn(
-        "alert_type", alert_type_expr(F.col("metric_value"), F.col("lower"), F.col("upper"))
-    )
+    typed = classify_alerts(with_bounds)
     cols = [c for c in with_bounds.columns if c not in ("lower", "upper", "model_id")]
     out = typed.where(F.col("alert_type").isNotNull()).select(
         *cols,

@@ -88,10 +88,3 @@ def verify_with_keys(signed: DataFrame, keys: DataFrame,
     """Like :func:`verify_readings` with a precomputed :func:`signing_keys` table."""
     keyed = _with_keys(signed, keys, max_broadcast_rows)
     return keyed.select(*signed.columns, status_column().alias("status"))
-
-
-def split_verified(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(verified, dead letters) from rows carrying ``status``; both keep the signature."""
-    verified = checked.where(F.col("status") == S.STATUS_VERIFIED)
-    dead = checked.where(F.col("status") != S.STATUS_VERIFIED)
-    return verified, dead

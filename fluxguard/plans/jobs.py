@@ -74,15 +74,16 @@ def outbox_rows(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 def write_series_batch(batch: DataFrame, stored: DataFrame, table: str, rejected: str) -> None:
     """Series writer: set incomplete rows aside with the reason, append only new keys
-    into the hour-chunked table.
+    into the hour-chunked table. Of the stored rows only the batch's hours are read.
 
     The decoded batch feeds two writes (and the chunk writer's range sample), so
     it is decoded once and kept for the duration of the job.
     """
     readings = batch.select(*S.READING_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, bad = SE.split_complete(readings)
+        accepted, bad = SE.split_complete(readings)
         bad.write.mode("overwrite").parquet(rejected)
-        write_series_chunks(SE.new_rows(readings, stored), table, mode="append")
+        nearby = SE.stored_in_hours(SE.with_chunk(stored.select(*S.READING_FIELDS)), SE.hours_of(accepted))
+        write_series_chunks(SE.new_rows(accepted, nearby), table, mode="append")
     finally:
         readings.unpersist()

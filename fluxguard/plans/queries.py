@@ -384,9 +384,7 @@ def seal_secrets(spark: SparkSession, tables_dir: str, master_key: bytes | None
 def check_series_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NOT NULL and primary-key violations each decoded reading would cause in the series table."""
     t = Tables(spark, tables_dir)
-    # The decoded readings are both counted per key and flagged row by row.
-    readings = _settled(R.decode_readings(t.raw_records))
-    return SE.series_violations(readings, t.stored_series).select(*S.RECORD_KEY, "violations")
+    return SE.series_violations(R.decode_readings(t.raw_records), t.stored_series).select(*S.RECORD_KEY, "violations")
 
 
 def _series_into_store(spark: SparkSession, batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -502,7 +500,7 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: how late readings arrive (count, late, future, lower median, max)."""
     t = Tables(spark, tables_dir)
     timed = R.decode_readings(t.raw_records, carry=("kafka_ts",)).select("device_id", "src_timestamp", "kafka_ts")
-    return REP.arrival_lag_report(_settled(timed))
+    return REP.arrival_lag_report(timed)
 
 
 def ambiguous_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

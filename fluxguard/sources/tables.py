@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Shuffling this much costs less than leaving task slots idle.
+SPREAD_BYTES = 1 << 30
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Where table ``name`` lives in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -17,18 +21,23 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
     Times in the tables are UTC instants stored without a zone; they are read as
     instants (``timestamp``) so every operator works in one time type. With
-    ``spread``, see :func:`spread_rows`.
+    ``spread``, a table of up to ``SPREAD_BYTES`` goes through :func:`spread_rows`; the
+    layout of a larger one is left alone.
     """
     df = as_instants(spark.read.parquet(table_path(tables_dir, name)))
-    return spread_rows(df) if spread else df
+    return spread_rows(df) if spread and _scan_bytes(df) <= SPREAD_BYTES else df
+
+
+def _scan_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, as the planner knows it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a fact table over all task slots when its scan yields fewer splits.
+    """Spread a small table or micro-batch over all task slots when it has fewer splits.
 
-    A large table scans as many splits and is returned untouched (no shuffle);
-    a small file with a single row group would otherwise feed all per-row work
-    (JSON parsing, HMAC) through one task.
+    A file with a single row group would otherwise feed all per-row work (JSON
+    parsing, HMAC) through one task.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:

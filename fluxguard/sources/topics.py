@@ -92,9 +92,3 @@ def kafka_records(df: DataFrame, topic: Column) -> DataFrame:
     (the verified and the dead-letter topic) from one verdict per record."""
     return df.select(topic.alias("topic"), F.col("key").cast("string").alias("key"),
                      F.col("value").cast("string").alias("value"))
-
-
-def start_kafka_sink(df: DataFrame, kafka: dict, checkpoint: str, trigger: dict | None = None):
-    """Stream (topic, key, value) rows to Kafka; ``kafka`` holds the producer options."""
-    writer = df.writeStream.format("kafka").options(**kafka).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -32,6 +32,7 @@ from fluxguard.plans import jobs as J
 from fluxguard.sources.folders import exists, write_once
 from fluxguard.sources.series_store import CHUNKED_SERIES, write_series_chunks
 from fluxguard.sources.tables import spread_rows
+from fluxguard.sources.topics import kafka_records
 from fluxguard.streaming.dimensions import LiveDimension
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,10 +95,8 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str | None,
             is_verified = F.col("route") == J.VERIFIED_ROUTE
             value = F.when(is_verified, F.col("value")).otherwise(
                 F.to_json(F.struct(*[F.col(c) for c in J.CHECKED_COLUMNS[2:]])))
-            records_out = checked.select(
-                F.when(is_verified, F.lit(verified_topic)).otherwise(F.lit(dead_topic)).alias("topic"),
-                F.lit(None).cast("string").alias("key"), value.alias("value"))
-            records_out.write.format("kafka").options(**kafka).save()
+            keyless = checked.select("route", F.lit(None).alias("key"), value.alias("value"))
+            kafka_records(keyless, F.when(is_verified, F.lit(verified_topic)).otherwise(F.lit(dead_topic))).write.format("kafka").options(**kafka).save()
             return
         _save(checked, out, batch_id, by="route")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fluxguard.operators.ewma import _local_scan
 from fluxguard.plans import queries as Q
 
 
@@ -65,6 +66,20 @@ def test_ewma_matches_sequential_recurrence(spark, tables):
                       dev, 1e-9) or (dev is not None and math.isnan(dev) and math.isnan(r.deviation))
 
 
+@pytest.mark.parametrize("cuts", [[], [1, 2, 900], list(range(0, 2000, 7))])
+def test_local_baseline_does_not_depend_on_batches(cuts):
+    x = np.random.default_rng(1).normal(size=2000)
+    x[[700, 1500]] = math.nan, math.inf
+    chunk = np.repeat([0, 1, 2, 3], [500, 900, 1, 599])
+    rows = pd.DataFrame({"device_id": "d", "metric_name": "m", "_chunk": chunk, "metric_value": x})
+    got = pd.concat(_local_scan(0.2)(iter([rows[a:b] for a, b in zip([0, *cuts], [*cuts, 2000], strict=True)])))
+    s, place, want = 0.0, 0, []
+    for i in range(2000):
+        s, place = (0.2 * x[i], 0) if not i or chunk[i] != chunk[i - 1] else (0.2 * x[i] + 0.8 * s, place + 1)
+        want.append((place, s))
+    np.testing.assert_allclose(got[["_pos", "_local"]].to_numpy(dtype=float), want, rtol=1e-9, atol=1e-12)
+
+
 def test_arrival_lag_lower_median(spark, tables):
     dec = _pd(Q.decode_readings(spark, tables).join(Q.Tables(spark, tables).raw_records.select(
         "kafka_partition", "kafka_offset", "kafka_ts"), ["kafka_partition", "kafka_offset"]))
