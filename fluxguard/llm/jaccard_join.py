@@ -268,7 +268,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
 
 
 def _across(long: DataFrame, roots: DataFrame, share: float, turn: int | None) -> DataFrame:
-    """Pairs in long columns between different components: with one class of each column, or (turn None) all."""
+    """Pairs in long columns between different components: with one class of each column, or (turn None) all.
+
+    Each pair of classes (a, b) comes with the components (low, high) that a link would join.
+    """
     rows = long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"), *BITS)
     open_columns = rows.groupBy("gram").agg(
         F.min("root").alias("low"), F.max("root").alias("high"),
@@ -283,7 +286,24 @@ def _across(long: DataFrame, roots: DataFrame, share: float, turn: int | None) -
     apart = reduce(add, (F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in BITS))
     fit &= apart <= F.lit((1 - share) / (1 + share)) * (F.col("n") + F.col("other.n")) + 1e-9
     return pairs.where((F.col("root") != F.col("other.root")) & fit) \
-        .select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
+        .select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b"),
+                F.least("root", "other.root").alias("low"), F.greatest("root", "other.root").alias("high")).distinct()
+
+
+def _joined(roots: DataFrame, joins: DataFrame) -> DataFrame:
+    """``roots`` after linked components (low, high) became one, in two steps of taking the smallest neighbour.
+
+    This joins whatever is linked to one common component. Longer chains may stay in
+    parts, which costs later passes some needless pairs but no link.
+    """
+    low, high = F.col("low"), F.col("high")
+    near = joins.select(F.explode(F.array(F.struct(low.alias("u"), high.alias("v")), F.struct(high.alias("u"), low.alias("v")),
+                                          F.struct(low.alias("u"), low.alias("v")), F.struct(high.alias("u"), high.alias("v")))).alias("e")).select("e.*")
+    least = near.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "v")
+    moved = saved(near.join(least, "v").groupBy("u").agg(F.min("m").alias("to")), "moved-roots")
+    known = roots.join(moved, roots.root == moved.u, "left").select("node", F.coalesce("to", "root").alias("root"))
+    new = moved.join(roots, moved.u == roots.node, "left_anti").select(F.col("u").alias("node"), F.col("to").alias("root"))
+    return saved(known.union(new), "roots")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, share: float = 0.75,
@@ -307,13 +327,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         turn: int | None = 0
         while True:
             pairs = saved(_across(long, roots, share, turn), "pairs")
-            more = saved(_linked(pairs, classes, texts, words, share), "links")
+            more = saved(_linked(pairs.select("a", "b"), classes, texts, words, share), "links")
             tried, grown = pairs.count(), more.count()
-            if grown:
-                roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+            links = links.union(more)
+            if turn is not None and grown * WORTHWHILE > tried:
+                roots, turn = _joined(roots, pairs.join(more, ["a", "b"]).select("low", "high")), turn + 1
+                continue
+            if turn or grown:
+                roots = components(links)
             if turn is None:
                 break
-            turn = turn + 1 if grown * WORTHWHILE > tried else None
+            turn = None
     classes = members.where("n > 0").groupBy("class").agg(F.min("id").alias("least"))
     rooted = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("root", "class").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("class", "component_id")
