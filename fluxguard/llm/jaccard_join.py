@@ -11,7 +11,7 @@ transpose, computed in blocks that can hold a result:
 * The overlap of the remaining pairs is counted on their whole sets.
 
 A column shared by many classes is not expanded into all pairs. Its classes are
-compared with one of them per pass; only classes still in different components go
+compared with one of them, then with four, and so on; only classes still in different components go
 on, and when a pass links few of its pairs, exactly the pairs between components are
 left to compare. So no link between components is lost, whatever the group sizes.
 
@@ -45,6 +45,8 @@ FREQUENT = 200_000
 # Words of 64 bits that sum up a set in the long columns, to discard pairs that differ too much.
 BIT_WORDS = 8
 BITS = [f"bits{k}" for k in range(BIT_WORDS)]
+# Classes of a long column that the others are compared with in one pass, at most. What a pass leaves, the last one compares.
+CHOSEN = 256
 # Passes over the long columns go on while one in so many of their pairs is a link.
 WORTHWHILE = 40
 
@@ -268,20 +270,22 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
 
 
 def _across(long: DataFrame, roots: DataFrame, share: float, turn: int | None) -> DataFrame:
-    """Pairs in long columns between different components: with one class of each column, or (turn None) all.
+    """Pairs in long columns between different components: with 1, 4, 16 ... classes of each column, or (turn None) all.
 
     Each pair of classes (a, b) comes with the components (low, high) that a link would join.
     """
     rows = long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"), *BITS)
-    open_columns = rows.groupBy("gram").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"),
-        F.min(F.struct(F.xxhash64("class", F.lit(turn or 0)).alias("h"), "class", "n", "place", "root", *BITS)).alias("other")).where("low != high")
     if turn is None:
+        open_columns = rows.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         rows = rows.join(open_columns.select("gram"), "gram", "left_semi")
         other = rows.select("gram", F.struct("class", "n", "place", "root", *BITS).alias("other"))
         pairs = rows.join(other, "gram").where("class < other.class")
     else:
-        pairs = rows.join(open_columns.select("gram", "other"), "gram")
+        place = F.xxhash64("class", F.lit(turn))
+        chosen = rows.groupBy("gram", F.pmod(place, F.lit(min(4 ** turn, CHOSEN))).alias("part")).agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(place.alias("h"), "class", "n", "place", "root", *BITS)).alias("other"))
+        open_columns = chosen.groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("other").alias("others")).where("low != high")
+        pairs = rows.join(open_columns.select("gram", F.explode("others").alias("other")), "gram")
     fit = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) >= F.ceil(F.lit(share / (1 + share)) * (F.col("n") + F.col("other.n")) - 1e-9)
     apart = reduce(add, (F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in BITS))
     fit &= apart <= F.lit((1 - share) / (1 + share)) * (F.col("n") + F.col("other.n")) + 1e-9
