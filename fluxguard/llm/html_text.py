@@ -44,7 +44,7 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mar
 _VOID = set("area base br col embed hr img input link meta param source track".split())
 _UNREAD = "script|style|template|title|noscript|iframe|svg|math|object"
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])[^>]*/>|<({_UNREAD})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]{0,3000}"|'[^']{0,3000}')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")

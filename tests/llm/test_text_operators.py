@@ -179,6 +179,11 @@ def test_main_text(spark):
     assert got[900].text == got[901].text == ""
 
 
+@pytest.mark.parametrize("before", ["<svg-icon></svg-icon>", "<title-bar>", "<style-guide></style-guide>", "<svg/>", '<svg width="1" />', "<math/>", "<svg><title>x</title></svg>"])
+def test_text_after_unread_elements(before):
+    assert [t for t, _ in html_text.leaf_blocks(f"{before}<article><p>One</p><svg><path/></svg><p>Two</p></article>")] == ["One", "Two"]
+
+
 def test_archives(spark):
     long = "<p>é</p>" * 40
     made = [(3, "u", long), (1, "a\r\nWARC-Type: x", long), (2, None, "short"), (4, "u", "short"), (None, "u", long), (5, "u", None), (1, "u", long)]
