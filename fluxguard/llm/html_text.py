@@ -43,9 +43,16 @@ _INPUTS = _PATH_BITS + _WORD_SLOTS + 3
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track".split())
 _UNREAD = "script|style|template|title|noscript|iframe|svg|math|object"
-_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])[^>]*/>|<({_UNREAD})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]{0,3000}"|'[^']{0,3000}')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""", re.S | re.I)
+def _tag_pattern(attributes: str) -> re.Pattern[str]:
+    """Comments, unread elements and tags; the last kind has groups (slash, name, attributes) and may lack its end."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>]){attributes}(?<=/)>|<({_UNREAD})(?=[\s/>]){attributes}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+        rf"|<(/?)([a-z][^\s/>]*+)({attributes})>?", re.S | re.I)
+
+
+# A quote opens a value only after an equals sign; one that is never closed is part of a name.
+_TAG = _tag_pattern(r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+)*+""")
+_UNQUOTED_TAG = _tag_pattern("[^>]*+")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
@@ -74,6 +81,23 @@ def _open(parent: Element, name: str, attributes: str) -> Element:
     return Element(name, path, article, aside)
 
 
+def _tags(page: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and unread elements of a page in order.
+
+    From a tag on that its quotes leave without an end, tags end at their first ``>``,
+    so no part of a page is searched again for every tag before it.
+    """
+    at = 0
+    for pattern in (_TAG, _UNQUOTED_TAG):
+        for tag in pattern.finditer(page, at):
+            if tag[3] and page[tag.end() - 1] != ">":
+                at = tag.start()
+                break
+            yield tag
+        else:
+            return
+
+
 def leaf_blocks(page: str) -> list[tuple[str, Element]]:
     """Non-empty text blocks of a page in order, each with the innermost block element around it."""
     blocks: list[tuple[str, Element]] = []
@@ -87,21 +111,21 @@ def leaf_blocks(page: str) -> list[tuple[str, Element]]:
             blocks.append((text, stack[-1]))
 
     at = 0
-    for tag in _TAG.finditer(page):
+    for tag in _tags(page):
         parts.append(page[at:tag.start()])
         at = tag.end()
-        name = (tag[3] or tag[6] or "").lower()
+        name = (tag[3] or "").lower()
         if not name or name in _INLINE:
             continue
         close_block()
-        if tag[2] or tag[5]:
+        if tag[2]:
             if any(e.name == name for e in reversed(stack)):
                 while stack.pop().name != name:
                     pass
         elif name not in _VOID:
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1].name == name:
                 stack.pop()
-            stack.append(_open(stack[-1], name, tag[4] or tag[7] or ""))
+            stack.append(_open(stack[-1], name, tag[4]))
     parts.append(page[at:])
     close_block()
     return blocks

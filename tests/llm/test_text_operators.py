@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -184,6 +185,18 @@ def test_text_after_unread_elements(before):
     assert [t for t, _ in html_text.leaf_blocks(f"{before}<article><p>One</p><svg><path/></svg><p>Two</p></article>")] == ["One", "Two"]
 
 
+def test_long_and_unclosed_attribute_values():
+    # Made-up attribute values that hold markup.
+    long = "<p>no > text</p></article>" * 4000
+    texts = lambda page: [t for t, _ in html_text.leaf_blocks(page)]
+    assert texts(f"<article><div data-a=\"{long}\" data-b = '{long}'>One</div><svg data-a=\"{long}\"/><p>Two</p></article>") == ["One", "Two"]
+    assert texts("<p title=it's>One</p><p class=\"a\"\">Two</p><p title='x>Three</p>") == ["One", "Two", "Three"]
+    start = time.process_time()
+    for part in ('<a b=">" ', "<a b='\">", '<a b="', "<a ", "<svg a='>' "):
+        html_text.leaf_blocks(part * 100_000)
+    assert time.process_time() - start < 20
+
+
 def test_archives(spark):
     long = "<p>é</p>" * 40
     made = [(3, "u", long), (1, "a\r\nWARC-Type: x", long), (2, None, "short"), (4, "u", "short"), (None, "u", long), (5, "u", None), (1, "u", long)]
