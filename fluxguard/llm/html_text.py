@@ -19,6 +19,7 @@ no blocks. Null and empty pages have an empty text.
 
 from __future__ import annotations
 
+import collections
 import html
 import re
 import zlib
@@ -63,22 +64,30 @@ _ASIDE_WORDS = set("ad ads advert advertisement banner breadcrumb comment commen
 
 
 class Element(NamedTuple):
-    """An open element: its name, the hashed names on the path to it, and what its markup says of its text."""
+    """An open element: its name, the hashed names on the path to it, and what its markup says of its text.
+
+    ``aside`` holds the (name, naming words) of the elements around it that mark what is
+    not part of an article; ``begin`` is where the outermost article element around it starts.
+    """
 
     name: str
     path: int
     article: bool
-    aside: bool
+    aside: tuple[tuple[str, ...], ...]
+    begin: int
 
 
-def _open(parent: Element, name: str, attributes: str) -> Element:
+def _open(parent: Element, name: str, attributes: str, wrappers: set[tuple[str, ...]]) -> Element:
     named = [w for found in _NAMED.findall(attributes) for w in _WORDS.findall("".join(found).lower())] if attributes else []
+    mark = (name, *named)
+    if name in ("html", "body") or mark in wrappers:
+        return parent._replace(name=name)
     path = parent.path | 1 << zlib.crc32(name.encode()) % 64
     for word in named:
         path |= 1 << 64 + zlib.crc32(word.encode()) % 64
     article = parent.article or name in ("article", "main") or "main" in named
-    aside = parent.aside or name in _ASIDE_TAGS or (name == "header" and not article) or not _ASIDE_WORDS.isdisjoint(named)
-    return Element(name, path, article, aside)
+    aside = name in _ASIDE_TAGS or (name == "header" and not article) or (name != "main" and not _ASIDE_WORDS.isdisjoint(named))
+    return Element(name, path, article, (*parent.aside, mark) if aside else parent.aside, parent.begin)
 
 
 def _tags(page: str) -> Iterator[re.Match[str]]:
@@ -99,9 +108,28 @@ def _tags(page: str) -> Iterator[re.Match[str]]:
 
 
 def leaf_blocks(page: str) -> list[tuple[str, Element]]:
-    """Non-empty text blocks of a page in order, each with the innermost block element around it."""
+    """Non-empty text blocks of a page in order, each with the innermost block element around it.
+
+    Elements around the page's main element or its longest article, such as a wrapper
+    of class ``no-sidebar``, say nothing of the text in them.
+    """
+    blocks, around = _cut(page, set())
+    if not around:
+        return blocks
+    sizes = collections.Counter()
+    for text, element in blocks:
+        sizes[element.begin] += len(text)
+    del sizes[-1]
+    longest = max(sizes, key=sizes.__getitem__, default=-1)
+    wrappers = {mark for begin, marks in around if begin in (-1, longest) for mark in marks}
+    return _cut(page, wrappers)[0] if wrappers else blocks
+
+
+def _cut(page: str, wrappers: set[tuple[str, ...]]) -> tuple[list[tuple[str, Element]], list[tuple[int, tuple[tuple[str, ...], ...]]]]:
+    """Blocks of a page, and the marked elements around each article (by its start) and main element (-1)."""
     blocks: list[tuple[str, Element]] = []
-    stack = [Element("", 0, False, False)]
+    around: list[tuple[int, tuple[tuple[str, ...], ...]]] = []
+    stack = [Element("", 0, False, (), -1)]
     parts: list[str] = []
 
     def close_block() -> None:
@@ -125,10 +153,16 @@ def leaf_blocks(page: str) -> list[tuple[str, Element]]:
         elif name not in _VOID:
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1].name == name:
                 stack.pop()
-            stack.append(_open(stack[-1], name, tag[4]))
+            parent = stack[-1]
+            if name in ("article", "main") and parent.begin < 0:
+                begin = tag.start() if name == "article" else -1
+                if parent.aside and all(m[0] == "form" or m[0] not in _ASIDE_TAGS for m in parent.aside):
+                    around.append((begin, parent.aside))
+                parent = parent._replace(begin=begin)
+            stack.append(_open(parent, name, tag[4], wrappers))
     parts.append(page[at:])
     close_block()
-    return blocks
+    return blocks, around
 
 
 def describe(blocks: list[tuple[str, Element]]) -> np.ndarray:
@@ -215,7 +249,7 @@ class Labeller(NamedTuple):
 def train(pages: list[str], rounds: int = 250, seed: int = 6) -> Labeller | None:
     """Fit a labeller to pages whose markup names the article; None without such pages."""
     rng = np.random.default_rng(seed)
-    known = [b for b in map(leaf_blocks, pages) if any(e.article for _, e in b)]
+    known = [b for b in map(leaf_blocks, pages) if any(e.article and not e.aside for _, e in b)]
     if not known:
         return None
     described = [describe(b) for b in known]

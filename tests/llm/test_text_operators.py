@@ -197,6 +197,19 @@ def test_long_and_unclosed_attribute_values():
     assert time.process_time() - start < 20
 
 
+@pytest.mark.parametrize("outside", ['<body class="no-sidebar comments-open">%s', '<div id="page" class="menu-closed">%s</div>', "<form>%s</form>",
+                                     '<main class="no-sidebar"><div class="with-sidebar">%s</div></main>', '<div class="has-sidebar"><main>%s</main></div>'])
+def test_names_around_an_article_say_nothing_of_it(spark, outside):
+    rng = random.Random(4)
+    told = [words(rng, 40) for _ in range(90)]
+    made = [(outside if k % 3 else "%s") % f"<nav>{words(rng, 3)}</nav><article><p>{t}</p><div class=ad>{words(rng, 6)}</div></article>"
+            f"<div class=related><article><p>{words(rng, 5)}</p></article></div>" for k, t in enumerate(told)]
+    for page, text in zip(made, told, strict=True):
+        assert [t for t, e in html_text.leaf_blocks(page) if e.article and not e.aside] == [text]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id long, html string")
+    assert {r.page_id: r.text for r in html_text.main_texts(pages, html_text.fit(pages), ["page_id"]).collect()} == dict(enumerate(told))
+
+
 def test_archives(spark):
     long = "<p>é</p>" * 40
     made = [(3, "u", long), (1, "a\r\nWARC-Type: x", long), (2, None, "short"), (4, "u", "short"), (None, "u", long), (5, "u", None), (1, "u", long)]
