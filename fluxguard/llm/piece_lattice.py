@@ -13,11 +13,13 @@ the chunks' lattices, and one array operation takes a step in all lattices at on
 Nothing is shuffled, so neither frequent words nor long documents gather in a task.
 Characters without a piece become the pieces of their UTF-8 bytes. As in the library,
 a text gets one leading space that decoding takes away. Null and empty texts have no
-pieces. A chunk of more than ``LONGEST`` bytes is cut there.
+pieces. Chunks of more than ``LONGEST`` bytes, such as a text without spaces, are
+encoded whole too, but one by one, in time that grows in step with their length.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
 
+# Bytes of the longest chunk that is encoded together with others.
 LONGEST = 2000
 
 _SPACE = A.byte_class((0x20, 0x20))
@@ -68,16 +71,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before, here = data[:-1], data[1:]
     fresh[1:-1] = (_SPACE[here] & ~_SPACE[before]) | (_LETTER[here] & _OTHER[before]) | (_OTHER[here] & _LETTER[before])
     fresh[offsets] = True
-    starts = np.flatnonzero(fresh)
-    long = np.flatnonzero(np.diff(starts) > LONGEST)
-    more = []
-    for a, b in zip(starts[long].tolist(), starts[long + 1].tolist(), strict=True):
-        while b - a > LONGEST:
-            a += LONGEST
-            while data[a] & 0xC0 == 0x80:
-                a -= 1
-            more.append(a)
-    return np.sort(np.concatenate([starts[:-1], np.array(more, np.int64)]))
+    return np.flatnonzero(fresh)[:-1]
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +102,7 @@ class _Pieces:
         self.prints, self.ids = prints[order], ids[order]
         self.scores = np.array(vocabulary.scores)[self.ids]
         self.places = np.unique(-self.scores, return_inverse=True)[1]
+        self.place_of = {vocabulary.pieces[i].encode(): p for i, p in zip(self.ids.tolist(), self.places.tolist(), strict=True)}
         self.longest = int(max(len(vocabulary.pieces[i]) for i in ids))
         # Rows by some bits of the fingerprint; those that share a slot have their own one in the second table.
         self.slots, rows = np.zeros((2, int(_SLOTS)), np.int32), np.arange(len(ids))
@@ -188,12 +183,76 @@ def _best_path(pieces: _Pieces, sums: np.ndarray, starts: np.ndarray, ends: np.n
     return np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
 
 
+def _merged_alone(pieces: _Pieces, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Piece starts of one long chunk, by the same merges as :func:`_merged`, taken from a heap."""
+    text, n = data.tobytes(), len(starts)
+    begins = [*starts.tolist(), len(text)]
+    # Neighbours of each piece by its first character; a piece that was merged into another has none.
+    after, before = list(range(1, n + 1)), list(range(-1, n))
+    heap: list[tuple[int, int, int]] = []
+
+    def offer(left: int) -> None:
+        if left >= 0 and after[left] < n:
+            end = after[after[left]]
+            place = pieces.place_of.get(text[begins[left]:begins[end]])
+            if place is not None:
+                heapq.heappush(heap, (place, left, end))
+
+    for i in range(n):
+        offer(i)
+    while heap:
+        _, left, end = heapq.heappop(heap)
+        right = after[left]
+        if 0 <= right < n and after[right] == end:
+            after[left], after[right], before[end] = end, -1, left
+            offer(before[left])
+            offer(left)
+    return starts[np.array(after) >= 0]
+
+
+def _best_path_alone(pieces: _Pieces, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Piece starts of one long chunk on the path that :func:`_best_path` looks for."""
+    sums, n = A.prefix_sums(data), len(starts)
+    bounds = np.append(starts, len(data))
+    edges = []
+    for size in range(1, min(pieces.longest, n) + 1):
+        at, known = pieces.join(A.span_hashes(sums, bounds[:-size], bounds[size:]))
+        begin = np.flatnonzero(known)
+        edges.append((begin + size, begin, pieces.scores[at[begin]]))
+    ends, begins, scores = (np.concatenate(e) for e in zip(*edges, strict=True))
+    order = np.argsort(ends, kind="stable")
+    first = np.searchsorted(ends[order], np.arange(n + 2)).tolist()
+    begins, scores = begins[order].tolist(), scores[order].tolist()
+    unknown = float(pieces.scores.min() - 10)
+    score, back = [0.0] * (n + 1), [0] * (n + 1)
+    for end in range(1, n + 1):
+        best, come = score[end - 1] + unknown, end - 1
+        for k in range(first[end], first[end + 1]):
+            way = score[begins[k]] + scores[k]
+            if way >= best:
+                best, come = way, begins[k]
+        score[end], back[end] = best, come
+    found, at = [], n
+    while at:
+        at = back[at]
+        found.append(at)
+    return starts[found[::-1]]
+
+
 def encode_chunks(pieces: _Pieces, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all chunks together, and the number of ids before each chunk (n + 1)."""
     starts = np.flatnonzero((data & 0xC0) != 0x80)
     sums = A.prefix_sums(data)
-    search = _merged if vocabulary.merges else _best_path
-    begins = search(pieces, sums, starts, np.append(starts[1:], len(data)), np.searchsorted(offsets, starts, side="right"))
+    search, alone = (_merged, _merged_alone) if vocabulary.merges else (_best_path, _best_path_alone)
+    chunk = np.searchsorted(offsets, starts, side="right") - 1
+    long = np.diff(offsets) > LONGEST
+    short = ~long[chunk]
+    found = [np.zeros(0, np.int64)]
+    if short.any():
+        found.append(search(pieces, sums, starts[short], np.append(starts[1:], len(data))[short], chunk[short]))
+    for a, b in zip(offsets[:-1][long].tolist(), offsets[1:][long].tolist(), strict=True):
+        found.append(a + alone(pieces, data[a:b], starts[slice(*np.searchsorted(starts, (a, b)))] - a))
+    begins = np.sort(np.concatenate(found))
     ends = np.append(begins[1:], len(data))
     at, known = pieces.join(A.span_hashes(sums, begins, ends))
     sizes = np.where(known, 1, ends - begins)

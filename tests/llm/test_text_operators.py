@@ -231,12 +231,11 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_pieces_equal_the_library(spark, docs, rows, model, tmp_path):
-    import sentencepiece
+@pytest.fixture(scope="module")
+def unigram_model(model, tmp_path_factory):
+    """The same pieces as a unigram model with made-up scores."""
     from sentencepiece import sentencepiece_model_pb2
 
-    more = [(1, "Hello  wörld\nthe tab\tx 12 ", ""), (2, "日本語。x_y² “q”,a1", ""), (3, "   ", ""), (4, "un▁der", "")]
-    made = docs.union(spark.createDataFrame(more, DOCS))
     unigram = sentencepiece_model_pb2.ModelProto()
     with open(model, "rb") as file:
         unigram.ParseFromString(file.read())
@@ -244,8 +243,17 @@ def test_pieces_equal_the_library(spark, docs, rows, model, tmp_path):
     for k, p in enumerate(unigram.pieces):
         if p.type == p.NORMAL:
             p.score = -5 - (k * 7919 % 32003) / 3201
-    (tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
-    for path in (model, str(tmp_path / "unigram.model")):
+    path = tmp_path_factory.mktemp("model") / "unigram.model"
+    path.write_bytes(unigram.SerializeToString())
+    return str(path)
+
+
+def test_pieces_equal_the_library(spark, docs, rows, model, unigram_model):
+    import sentencepiece
+
+    more = [(1, "Hello  wörld\nthe tab\tx 12 ", ""), (2, "日本語。x_y² “q”,a1", ""), (3, "   ", ""), (4, "un▁der", "")]
+    made = docs.union(spark.createDataFrame(more, DOCS))
+    for path in (model, unigram_model):
         library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), piece_lattice.load_vocabulary(path)
         found = piece_lattice.decode(piece_lattice.encode(made, vocabulary), vocabulary).collect()
         assert len(found) == len(rows) + len(more) and all(r.decoded == (r.text or "") for r in found)
@@ -254,6 +262,27 @@ def test_pieces_equal_the_library(spark, docs, rows, model, tmp_path):
         assert not differ if path == model else len(differ) <= 3
 
 
+def test_long_chunks_are_encoded_whole(spark, model, unigram_model):
+    import sentencepiece
+
+    rng = random.Random(8)
+    # Made-up texts without a place to cut: mixed letters, Chinese characters with line breaks, one letter.
+    texts = ["".join(rng.choices("etaoinshrdluETAOIN", k=10_000)), "".join(rng.choices("的一是不了在人有我他这中大来上国個們。，\n", k=9_000)), "a" * 5_001, "short one"]
+    made = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=model), piece_lattice.load_vocabulary(model)
+    assert all(r.ids == library.encode(r.text) for r in piece_lattice.encode(made, vocabulary).collect())
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=unigram_model), piece_lattice.load_vocabulary(unigram_model)
+    unknown = min(s for s, n in zip(vocabulary.scores, vocabulary.normal, strict=True) if n) - 10
+
+    def total(ids):
+        # A character without a piece counts once, at its first byte.
+        return sum(vocabulary.scores[i] if vocabulary.normal[i] else unknown * ((i - vocabulary.first_byte) & 0xC0 != 0x80) for i in ids)
+
+    # The library adds scores in single precision, so its path through a long text may be slightly worse.
+    for r in piece_lattice.decode(piece_lattice.encode(made, vocabulary), vocabulary).collect():
+        assert r.decoded == r.text and total(r.ids) >= total(library.encode(r.text)) - 1e-6
+
+
 def test_language_and_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     sounds = {"aa": "ka to mi ne ru so".split(), "bb": "sch ung ein ver lich tz".split()}
