@@ -7,6 +7,11 @@ bounded sample of labelled rows. Its scores are calibrated by a temperature on r
 kept apart, and a text is rejected when its score is nearer to that of a text
 without any evidence than to the lowest score among those rows.
 
+A related but unlearned language can score high, as one of the known languages is
+always the nearest. Its subwords say less for that language, though, so a text is
+also rejected when the evidence per letter is far below that of the rows kept apart in
+the same language, cut to about its length.
+
 For prediction the embeddings and the softmax weights are one table, so a text
 costs one lookup per subword whatever the embedding's size.
 """
@@ -32,6 +37,10 @@ DIMENSIONS = 16
 # Subwords of a text that one training step looks at.
 STEP_SUBWORDS = 120
 
+# Texts that a limit of evidence rests on, and the limit's share of their median.
+LEAST_TEXTS = 30
+SHARE = 0.4
+
 UNKNOWN = "und"
 
 _LETTERS = np.where(A.byte_class((0x61, 0x7A), (0x80, 0xFF))[A.LOWER], A.LOWER, 32).astype(np.uint32)
@@ -46,12 +55,28 @@ def subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (three * np.uint32(0x9E3779B1)) >> shift, (four * np.uint32(0x85EBCA6B)) >> shift
 
 
+def letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Letter bytes of each text, at least 1."""
+    total = np.concatenate([[0], np.cumsum(_LETTERS[data] != 32)])
+    return np.maximum(np.diff(total[offsets]), 1)
+
+
 class Model(NamedTuple):
-    """Languages, the score of each subword bucket for each of them, and the lowest accepted score."""
+    """Languages, the score of each subword bucket for each of them, the lowest accepted score and evidence.
+
+    ``evidence`` has a row for texts of at least 1, 2, 4 ... letters and a column for each language.
+    """
 
     languages: list[str]
     table: np.ndarray
     least: float
+    evidence: np.ndarray
+
+    def unlike(self, scores: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts, by their mean scores, have too little evidence in their letters for their best language."""
+        letters = letter_counts(data, offsets)
+        row = np.minimum(np.log2(letters).astype(int), len(self.evidence) - 1)
+        return scores.max(axis=1) * np.diff(offsets) / letters < self.evidence[row, scores.argmax(axis=1)]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -69,6 +94,22 @@ def mean_scores(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.
     return out
 
 
+def least_evidence(table: np.ndarray, texts: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Lowest accepted score per letter by length and language, from texts cut to each length.
+
+    It is a ``SHARE`` of the median, so single odd texts do not move it. Where few texts are so long, the limit of shorter ones holds.
+    """
+    rows = [np.full(table.shape[1], -np.inf)]
+    for power in range(1, 13):
+        rows.append(rows[-1].copy())
+        for language in range(table.shape[1]):
+            cut = [t[:1 << power] for t, w in zip(texts, wanted, strict=True) if w == language and len(t) >= 1 << power]
+            if len(cut) >= LEAST_TEXTS:
+                data, offsets = np.concatenate(cut), np.arange(len(cut) + 1) << power
+                rows[-1][language] = SHARE * np.median(mean_scores(table, data, offsets)[:, language] * (1 << power) / letter_counts(data, offsets))
+    return np.array(rows)
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 8.0, seed: int = 3) -> Model:
     """Fit a model to labelled texts; every fifth one only calibrates it."""
     rng = np.random.default_rng(seed)
@@ -102,7 +143,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 8
     rows = np.arange(len(apart))
     heat = min(np.geomspace(0.1, 10, 41), key=lambda h: -np.log(_softmax(raw * h)[rows, wanted[apart]] + 1e-12).mean())
     lowest = _softmax(raw * heat).max(axis=1).min()
-    return Model(languages, (table * heat).astype(np.float32), float((lowest + 1 / len(languages)) / 2))
+    table = (table * heat).astype(np.float32)
+    return Model(languages, table, float((lowest + 1 / len(languages)) / 2), least_evidence(table, [encoded[i] for i in apart], wanted[apart]))
 
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "lang", rows: int = ROWS_PER_LANGUAGE) -> Model | None:
@@ -129,12 +171,15 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
             for batch in A.slices(whole, at):
                 spoken = batch.column("_letters").to_numpy(zero_copy_only=False)
                 if model is None:
-                    best, score, least = [UNKNOWN] * len(spoken), np.zeros(len(spoken)), 1.0
+                    best, score, rejected = [UNKNOWN] * len(spoken), np.zeros(len(spoken)), np.ones(len(spoken), bool)
                 else:
-                    chance = _softmax(mean_scores(model.table, *A.utf8(batch.column(at))))
+                    data, offsets = A.utf8(batch.column(at))
+                    scores = mean_scores(model.table, data, offsets)
+                    chance = _softmax(scores)
                     best = [model.languages[k] if s else UNKNOWN for k, s in zip(chance.argmax(axis=1), spoken, strict=True)]
-                    score, least = np.where(spoken, chance.max(axis=1), 0.0), model.least
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(score < least)], names=schema.names)
+                    score = np.where(spoken, chance.max(axis=1), 0.0)
+                    rejected = (score < model.least) | model.unlike(scores, data, offsets)
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(rejected)], names=schema.names)
 
     letters = F.coalesce(F.col(at).rlike(r"\p{L}"), F.lit(False))
     return rows.withColumn("_letters", letters).mapInArrow(scan, schema).toDF(*docs.columns, "lang_pred", "score", "rejected")

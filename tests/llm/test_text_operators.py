@@ -301,6 +301,17 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert np.mean([scored[i].predicted == q for i, _, _, q in made]) > 0.97 and all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_unlearned_related_languages_are_rejected(spark):
+    # Made-up languages; the third shares a third of its syllables with the first.
+    rng = random.Random(9)
+    sounds = {"aa": "ka to mi ne ru so".split(), "bb": "sch ung ein ver lich tz".split(), "cc": "ka to gu pe di fo".split()}
+    speak = lambda lang: " ".join("".join(rng.choices(sounds[lang], k=rng.randrange(1, 4))) for _ in range(rng.randrange(30, 200)))
+    model = language_id.train([speak(("aa", "bb")[i % 2]) for i in range(800)] + ["ka"], [("aa", "bb")[i % 2] for i in range(800)] + ["aa"])
+    table = spark.createDataFrame([(i, speak(("aa", "bb", "cc")[i % 3])) for i in range(600)] + [(600, "tomine 12 345 678 901 234 567"), (601, "kato")], "doc_id long, text string")
+    rejected = {r.doc_id: r.rejected for r in language_id.identify(table, model).collect()}
+    assert sum(rejected[i] for i in range(2, 600, 3)) > 190 and not any(rejected[i] for i in rejected if i % 3 < 2 or i >= 600)
+
+
 def test_empty_tables(spark, docs, model):
     none = docs.where("1 = 0")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
