@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxguard.llm import (curve_search, html_text, jaccard_join, language_id, line_quality, piece_lattice, positional_index,
-                           repeated_strings, url_rules, warc_zst)
+from fluxguard.llm import (collocations, curve_search, html_text, jaccard_join, language_id, line_quality, packing, piece_lattice, positional_index,
+                           repeated_strings, spelling, url_rules, warc_zst)
 from fluxguard.llm.sampling import held_out
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -83,3 +83,21 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     field = line_quality.fit(docs, _table(spark, tables_dir, "labels"))
     return line_quality.judge(docs, field, ["doc_id"]).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents grouped by their most frequent spelling; one occurrence in 31 loses a letter first."""
+    words = spelling.count_words(_table(spark, tables_dir, "documents"), slip=31)
+    return spelling.group_variants(words)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2048 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        packed = packing.pack(_table(spark, tables_dir, "documents"), f.read())
+    return packed.select("doc_id", "piece", "start", "length", packing.ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
