@@ -37,60 +37,85 @@ from fluxguard.operators.joins import bounded_broadcast
 CAPACITY = 2048
 END_MARK = 0
 # Encoded chunks that a worker remembers, and bytes that it encodes at once.
-REMEMBERED = 200_000
-BLOCK = 500_000
-
-_remembered: dict[int, list[int]] = {}
+REMEMBERED = 1_000_000
+BLOCK = 1_000_000
+
+
+class Encoder:
+    """A byte-level tokenizer that encodes each chunk of text once and remembers its tokens."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        # In a byte-level vocabulary, each character stands for one byte.
+        self.bytes = np.array([len(self.tokenizer.id_to_token(k)) for k in range(self.tokenizer.get_vocab_size())])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.prints, self.begin, self.length, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, prints: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joinable: np.ndarray) -> None:
+        """Encode the chunks [start, end) that are not known yet. Joinable ones are encoded as one text, then told apart by their bytes."""
+        if len(self.prints) > REMEMBERED:
+            self._forget()
+        new = np.ones(len(prints), bool)
+        if len(self.prints):
+            new = self.prints[np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)] != prints
+        joined, single = np.flatnonzero(new & joinable), np.flatnonzero(new & ~joinable)
+        length = (ends - starts)[joined]
+        ids = np.array(self._encode([data[A.ranges(starts[joined], length)].tobytes().decode()])[0], np.int32)
+        last = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(length), "left") + 1
+        alone = self._encode([data[starts[k]:ends[k]].tobytes().decode() for k in single.tolist()])
+        sizes = np.concatenate([np.diff(last, prepend=0), np.fromiter(map(len, alone), np.int64, len(alone))])
+        begin = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(itertools.chain.from_iterable(alone), np.int32)])
+        prints = np.concatenate([self.prints, prints[joined], prints[single]])
+        order = np.argsort(prints, kind="stable")
+        self.prints, self.begin, self.length = prints[order], np.append(self.begin, begin)[order], np.append(self.length, sizes)[order]
+
+    def tokens(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of known chunks in one array, and how many each chunk has."""
+        at = np.searchsorted(self.prints, prints)
+        return self.ids[A.ranges(self.begin[at], self.length[at])], self.length[at]
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    _remembered.clear()
-    return Tokenizer.from_str(definition)
-
-
-def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where texts can be cut without changing their tokens: before white space that follows a visible character."""
-    space = (data == 0x20) | (data == 0x0A)
-    cut = np.zeros(len(data), bool)
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[1:] >= 0x80) & (data[1:] < 0xC0) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    cut[1:] = space[1:] & visible[:-1]
-    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    return np.flatnonzero(cut)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts in one array, and the number of tokens of each text.
 
-    Chunks that occur again are encoded once.
+    Texts are cut before white space that follows a visible character, where no token of
+    the tokenizer reaches across.
     """
-    tokenizer = _tokenizer(definition)
+    encoder = _encoder(definition)
     data, offsets = A.utf8(texts)
-    starts = _chunk_starts(data, offsets)
+    space = (data == 0x20) | (data == 0x0A)
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[1:] >= 0x80) & (data[1:] < 0xC0) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = space[1:] & visible[:-1]
+    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)).astype(np.int64)
     found, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, "right")))
-        low, high = starts[at], ends[to - 1]
-        block = data[low:high]
-        prints = A.span_hashes(A.prefix_sums(block), starts[at:to] - low, ends[at:to] - low)
-        distinct, first, which = np.unique(prints, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(_remembered) > REMEMBERED:
-            _remembered.clear()
-        new = [k for k, key in enumerate(keys) if key not in _remembered]
-        chunks = [data[starts[at + i]:ends[at + i]].tobytes().decode() for i in first[new].tolist()]
-        for k, chunk in zip(new, tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
-            _remembered[keys[k]] = chunk.ids
-        ids = [_remembered[key] for key in keys]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, int(lengths.sum()))
-        found.append(flat[A.ranges((np.cumsum(lengths) - lengths)[which], lengths[which])])
-        sizes.append(lengths[which])
+        low, first, last = starts[at], starts[at:to], ends[at:to]
+        prints = A.span_hashes(A.prefix_sums(data[low:last[-1]]), first - low, last - low)
+        distinct, one = np.unique(prints, return_index=True)
+        first, last = first[one], last[one]
+        encoder.learn(distinct, data, first, last, space[first] & visible[last - 1])
+        ids, length = encoder.tokens(prints)
+        found.append(ids)
+        sizes.append(length)
         at = to
     before = np.append(0, np.cumsum(np.concatenate(sizes)))
     return np.concatenate(found), np.diff(before[np.searchsorted(starts, offsets)])
