@@ -39,8 +39,8 @@ SCALE = 2_000_000
 FILTER_BITS = 1 << 27
 # The first threshold lets in so many pairs for each phrase wanted; each later one so many times as many.
 FIRST, WIDER = 4, 8
-# Distinct phrases that a task gathers before it passes their counts on.
-GATHERED = 1_000_000
+# Bytes of text that a task handles at once, and distinct phrases that it gathers before it passes their counts on.
+SLICE, GATHERED = 500_000, 400_000
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in A.slices(whole, "text"):
+            for batch in A.slices(whole, "text", SLICE):
                 data, starts, ends, prints, text = _words(batch)
                 distinct, first, times = np.unique(prints, return_index=True, return_counts=True)
                 begin, length = starts[first], (ends - starts)[first]
@@ -117,9 +117,9 @@ def _count_phrases(docs: DataFrame, size: int, heads: np.ndarray, tails: np.ndar
             return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (p, head, tail, n)], names=["p", "head", "tail", "n"])
 
         for whole in batches:
-            for batch in A.slices(whole, "text"):
+            for batch in A.slices(whole, "text", SLICE):
                 data, starts, _, prints, text = _words(batch)
-                piece = np.append(0, np.cumsum(BREAK[data]))[starts]
+                piece = np.cumsum(BREAK[data], dtype=np.int32)[starts]
                 parts = prints
                 for _ in range(size - 2):
                     parts = _longer(parts[:-1], parts[1:])
