@@ -21,14 +21,25 @@ _ALERT_JSON = J.variant_struct_schema(S.READING_FIELDS + ["thresholds", "alert_t
 def _parse(value, schema: str):
     """Parse a record value; only text that is one JSON object is parsed.
 
-    The JSON reader stops after the first complete value. Read as the only element
-    of an array, text with anything before or after the object is malformed, or has
-    a second element, and gives all nulls like any malformed record.
+    The JSON reader stops after the first complete value. So the text is read as the
+    first element of an array that ends with the text's own hash: whatever else the text
+    holds than one object, the array then has another length or another end, and the
+    record gives all nulls.
     """
     core = F.btrim(value, F.lit(" \t\n\r"))
     one_object = core.startswith("{") & core.endswith("}")
-    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", J.STRICT_JSON)
-    return F.when(one_object & (F.size(found) == 1), found[0])
+    seal = F.xxhash64(value).cast("string")
+    found = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":"'), seal, F.lit('"}]')),
+                        f"array<struct<{schema}, _end string>>", J.STRICT_JSON)
+    # As a lambda's argument, the parse result is computed once however often it is used.
+    whole = F.transform(F.array(found), lambda a: F.when((F.size(a) == 2) & (a[1]["_end"] == seal), a[0]))
+    return F.when(one_object, whole[0])
+
+
+def _settled(fields: list) -> F.Column:
+    """Decoded fields as columns that filters are not moved below: a filter on several of
+    them would otherwise parse each record once per condition."""
+    return F.inline_outer(F.array(F.struct(*fields)))
 
 
 def _facts(names: list[str]) -> list:
@@ -72,11 +83,9 @@ def decode_signed_with(records: DataFrame, keep_raw: bool = True, carry: tuple[s
     parsed = records.select(
         *S.RECORD_KEY, *carry, F.col("value").alias("raw"), _parse(F.col("value"), _SIGNED_JSON).alias("_j")
     ).select(*S.RECORD_KEY, *carry, "raw", *_facts(S.SIGNED_FIELDS))
-    cols = [*S.RECORD_KEY, *_reading_columns("raw"),
-            J.string_field(_k("signature"), _t("signature")).alias("signature")]
-    if keep_raw:
-        cols.append(F.col("raw"))
-    return parsed.select(*cols, *carry)
+    fields = [*_reading_columns("raw"), J.string_field(_k("signature"), _t("signature")).alias("signature")]
+    return parsed.select(*S.RECORD_KEY, "raw", *carry, _settled(fields)).select(
+        *S.RECORD_KEY, *S.SIGNED_FIELDS, *(["raw"] if keep_raw else []), *carry)
 
 
 def decode_readings(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -87,7 +96,8 @@ def decode_readings(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     reading_json = J.variant_struct_schema(S.READING_FIELDS)
     parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), reading_json).alias("_j")).select(
         *S.RECORD_KEY, *carry, "value", *_facts(S.READING_FIELDS))
-    return parsed.select(*S.RECORD_KEY, *_reading_columns("value"), *carry)
+    return parsed.select(*S.RECORD_KEY, *carry, _settled(_reading_columns("value"))).select(
+        *S.RECORD_KEY, *S.READING_FIELDS, *carry)
 
 
 def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -99,21 +109,19 @@ def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     names = S.READING_FIELDS + ["thresholds", "alert_type"]
     parsed = records.select(*S.RECORD_KEY, *carry, "value", _parse(F.col("value"), _ALERT_JSON).alias("_j")).select(
         *S.RECORD_KEY, *carry, "value", *_facts(names))
-    decoded = parsed.select(
-        *S.RECORD_KEY,
+    fields = [
         *_reading_columns("value"),
         J.object_field(_k("thresholds"), _v("thresholds"), ["lower", "upper"]).alias("thresholds"),
         J.string_field(_k("alert_type"), _t("alert_type")).alias("alert_type"),
-        *carry,
-    )
+    ]
+    decoded = parsed.select(*S.RECORD_KEY, *carry, _settled(fields))
     valid = (
         F.col("device_id").isNotNull()
         & F.col("metric_name").isNotNull()
         & F.col("thresholds").isNotNull()
         & F.coalesce(F.col("alert_type").isin(*S.ALERT_TYPES), F.lit(False))
     )
-    cols = [c for c in decoded.columns if c not in carry]
-    return decoded.select(*cols, valid.alias("valid"), *carry)
+    return decoded.select(*S.RECORD_KEY, *names, valid.alias("valid"), *carry)
 
 
 def _json_value(fields: list) -> F.Column:

@@ -19,6 +19,8 @@ CASES = [
     ('{"device_id":"a"}{"device_id":"b"}', (None, None, None, None, None)),
     ('{"device_id":"a"} junk }', (None, None, None, None, None)),
     ('{"device_id":"a"},{"device_id":"b"}', (None, None, None, None, None)),
+    ('{"device_id":"a"}],[{"device_id":"b"}', (None, None, None, None, None)),
+    ('{"device_id":"a"},{"_end":"1"}],[{"device_id":"b"}', (None, None, None, None, None)),
     ('{"device_id":"a","metric_name":', (None, None, None, None, None)),
     ('[{"device_id":"a"}]', (None, None, None, None, None)),
     ('{"Device_Id":"a"}', (None, None, None, None, None)),
@@ -109,3 +111,9 @@ def test_nested_negative_zero_leaves_the_outer_value_alone(spark):
     df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
     got = {r.kafka_offset: math.copysign(1, r.metric_value) for r in R.decode_readings(df).collect()}
     assert got == {0: 1.0, 1: -1.0}
+
+
+def test_filters_do_not_parse_again(spark):
+    decoded = R.decode_readings(_records(spark, ['{"device_id":"a"}']))
+    plan = decoded.where("device_id is not null and metric_name is not null and src_timestamp is not null")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
