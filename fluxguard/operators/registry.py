@@ -82,7 +82,21 @@ def rotate_secrets(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame,
 
 
 def apply_device_requests(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply registrations and secret resets one at a time in (requested_at, request_id) order.
+    """Apply registrations and secret resets one at a time in (requested_at, request_id) order."""
+    judged = judge_device_requests(devices, requests)
+    rejected = judged.where(F.col("reason").isNotNull()).select("request_id", "reason")
+    added = judged.where("_reg_ok").select(*S.DEVICE_COLUMNS)
+    latest = judged.where("_reset_ok").groupBy("device_id").agg(
+        F.max_by("secret", "_ord").alias("_new_secret"))
+    base = devices.select(*S.DEVICE_COLUMNS).unionByName(added)
+    registry = base.join(latest, "device_id", "left").select(
+        *[F.coalesce("_new_secret", "secret").alias("secret") if c == "secret" else F.col(c) for c in S.DEVICE_COLUMNS]
+    )
+    return registry, rejected
+
+
+def judge_device_requests(devices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with ``_reg_ok`` or ``_reset_ok`` if it changes the registry, else a ``reason``.
 
     Per device id the sequence reduces to: the first complete registration is
     accepted if the id was not registered before the batch; a reset is accepted
@@ -93,9 +107,7 @@ def apply_device_requests(devices: DataFrame, requests: DataFrame) -> tuple[Data
     known = devices.select("device_id", F.lit(True).alias("_known"))
     complete = _all_present(REGISTRATION_FIELDS)
     first_reg = ordered.where((F.col("action") == "register") & complete).groupBy("device_id").agg(
-        F.min("_ord").alias("_reg_ord"),
-        F.min_by(F.struct(*[F.col(c) for c in REGISTRATION_FIELDS if c != "device_id"]), F.col("_ord")).alias("_reg"),
-    )
+        F.min("_ord").alias("_reg_ord"))
     tagged = ordered.join(known, "device_id", "left").join(first_reg, "device_id", "left")
     is_known = F.col("_known").isNotNull()
     reg_accepted = (F.col("action") == "register") & complete & ~is_known & (F.col("_ord") == F.col("_reg_ord"))
@@ -109,17 +121,7 @@ def apply_device_requests(devices: DataFrame, requests: DataFrame) -> tuple[Data
               F.when(~reset_ok, F.lit("invalid")).when(~reset_accepted, F.lit("not_found")))
         .otherwise(F.lit("unknown_action"))
     )
-    judged = tagged.select("*", reg_accepted.alias("_reg_ok"), reset_accepted.alias("_reset_ok"), reason.alias("reason"))
-    rejected = judged.where(F.col("reason").isNotNull()).select("request_id", "reason")
-    added = judged.where("_reg_ok").select(
-        "device_id", *[F.col(f"_reg.{c}").alias(c) for c in REGISTRATION_FIELDS if c != "device_id"])
-    latest = judged.where("_reset_ok").groupBy("device_id").agg(
-        F.max_by("secret", "_ord").alias("_new_secret"))
-    base = devices.select(*S.DEVICE_COLUMNS).unionByName(added.select(*S.DEVICE_COLUMNS))
-    registry = base.join(latest, "device_id", "left").select(
-        *[F.coalesce("_new_secret", "secret").alias("secret") if c == "secret" else F.col(c) for c in S.DEVICE_COLUMNS]
-    )
-    return registry, rejected
+    return tagged.select("*", reg_accepted.alias("_reg_ok"), reset_accepted.alias("_reset_ok"), reason.alias("reason"))
 
 
 def list_devices(devices: DataFrame) -> DataFrame:
@@ -182,10 +184,15 @@ def param_violations(changes: DataFrame) -> DataFrame:
     return tagged.withColumn("violations", violations).drop("_dup")
 
 
+def valid_param_change() -> Column:
+    """Whether a parameter change has all its values and a known threshold type."""
+    return _all_present(PARAM_NULL_CODES) & F.col("threshold_type").isin(*S.THRESHOLD_TYPES)
+
+
 def upsert_model_params(params: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert valid changes on (model_id, metric_name, threshold_type); the latest change
     per key (changed_at, then change_id) wins. Invalid changes are refused."""
-    valid = _all_present(PARAM_NULL_CODES) & F.col("threshold_type").isin(*S.THRESHOLD_TYPES)
+    valid = valid_param_change()
     checked = param_violations(changes)
     rejected = checked.where(~valid).select(
         "change_id", F.array_join(F.filter("violations", lambda x: x != "duplicate_key"), ",").alias("reason"))

@@ -74,14 +74,17 @@ def with_thresholds(readings: DataFrame, devices: DataFrame, params: DataFrame,
     attrs = devices.select(*S.DEVICE_ATTRIBUTES)
     joined = lookup(readings, attrs, ["device_id"], "left", max_broadcast_rows)
     joined = lookup(joined, model_rules(params), ["model_id", "metric_name"], "left", max_broadcast_rows)
+    return add_bounds(joined, [*readings.columns, *(c for c in ("model_id",) if c in joined.columns)])
+
+
+def add_bounds(joined: DataFrame, keep: list[str], lower: str = "lower", upper: str = "upper") -> DataFrame:
+    """The columns ``keep`` plus the bounds ``lower`` and ``upper`` that the looked-up coefficient
+    structs of these names and the device's attributes give at the reading's time."""
     age = age_days(F.col("install_date"), F.col("src_timestamp"))
     has_time = F.col("src_timestamp").isNotNull()
     temp, usage = F.col("environment_temp"), F.col("usage_hours")
-    lower = F.when(has_time, bound_expr(F.col("lower"), temp, usage, age, "lower"))
-    upper = F.when(has_time, bound_expr(F.col("upper"), temp, usage, age, "upper"))
-    extra = [c for c in joined.columns if c in ("model_id",)]
-    keep = [c for c in readings.columns]
-    return joined.select(*keep, lower.alias("lower"), upper.alias("upper"), *extra)
+    bounds = [F.when(has_time, bound_expr(F.col(c), temp, usage, age, kind)).alias(c) for c, kind in ((lower, "lower"), (upper, "upper"))]
+    return joined.select(*keep, *bounds)
 
 
 def alert_type_expr(value: Column, lower: Column, upper: Column) -> Column:

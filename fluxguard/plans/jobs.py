@@ -45,8 +45,12 @@ def routed(checked: DataFrame) -> DataFrame:
 
 def write_verification(records: DataFrame, devices: DataFrame, out: str) -> None:
     """Verifier job: one pass writes ``route=verified`` and ``route=dead_letter``."""
-    keys = signing_keys(devices)
-    routed(check_records(records, keys)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(out)
+    write_checked(check_records(records, signing_keys(devices)), out)
+
+
+def write_checked(checked: DataFrame, out: str) -> None:
+    """Judged rows into the verified and the dead-letter route of ``out``."""
+    routed(checked).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(out)
 
 
 def read_verification(spark: SparkSession, out: str, route: str | None = None) -> DataFrame:

@@ -77,5 +77,7 @@ STATUS_INCOMPLETE = "incomplete"
 STATUS_UNREGISTERED = "unregistered"
 STATUS_BAD_SIGNATURE = "bad_signature"
 STATUS_VERIFIED = "verified"
+# Only where the history of keys is known: signed with a secret the device no longer had.
+STATUS_OUTDATED = "outdated_secret"
 
 THRESHOLD_TYPES = ("lower", "upper")

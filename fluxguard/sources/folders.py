@@ -28,15 +28,39 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+# Marks a folder whose files are all there. Spark does not read files with such names.
+COMPLETE = "_complete"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, where = on_file_system(spark, path)
+    fs.create(where, True).close()
+
+
+def _files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files under ``folder``, relative to it."""
+    fs, where = on_file_system(spark, folder)
+    root, found, listed = fs.makeQualified(where).toString() + "/", [], fs.listFiles(where, True)
+    while listed.hasNext():
+        found.append(listed.next().getPath().toString().removeprefix(root))
+    return found
+
+
 def write_once(spark: SparkSession, base: str, name: str, write: Callable[[str], None]) -> None:
-    """Fill the folder ``base/name`` by ``write(path)``, unless it is there already.
+    """Fill the folder ``base/name`` by ``write(path)``, unless it is complete already.
 
-    The output is written beside the visible folders and then renamed, so a reader
-    never sees a part of it, and a repeated call leaves the files as they are: a
-    stream that watches ``base`` takes each of them once.
+    The output is written beside the visible folders and then moved file by file, a mark
+    of completeness last. Where moving a folder copies its files one by one, as in object
+    stores, a run that is cut off leaves the rest in place, and the next one moves it on.
+    No file appears twice or changes: a stream that watches ``base`` takes each once.
     """
-    base = base.rstrip("/")
-    if exists(spark, f"{base}/{name}"):
+    target, staged = f"{base.rstrip('/')}/{name}", f"{base.rstrip('/')}/_staging/{name.rpartition('=')[2]}"
+    if exists(spark, f"{target}/{COMPLETE}"):
         return
-    write(f"{base}/_staging/{name.rpartition('=')[2]}")
-    move(spark, f"{base}/_staging/{name.rpartition('=')[2]}", f"{base}/{name}")
+    if not exists(spark, f"{staged}/{COMPLETE}"):
+        write(staged)
+        touch(spark, f"{staged}/{COMPLETE}")
+    for path in sorted(_files(spark, staged), key=lambda f: f == COMPLETE):
+        if not exists(spark, f"{target}/{path}"):
+            move(spark, f"{staged}/{path}", f"{target}/{path}")

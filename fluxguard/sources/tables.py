@@ -25,10 +25,10 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     layout of a larger one is left alone.
     """
     df = as_instants(spark.read.parquet(table_path(tables_dir, name)))
-    return spread_rows(df) if spread and _scan_bytes(df) <= SPREAD_BYTES else df
+    return spread_rows(df) if spread and scan_bytes(df) <= SPREAD_BYTES else df
 
 
-def _scan_bytes(df: DataFrame) -> int:
+def scan_bytes(df: DataFrame) -> int:
     """Size of the files that ``df`` reads, as the planner knows it."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -26,8 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from fluxguard import schemas as S
+from fluxguard.operators import history as H
 from fluxguard.operators import records as R
 from fluxguard.operators import series as SE
+from fluxguard.operators.notifications import render_notifications
 from fluxguard.plans import jobs as J
 from fluxguard.sources.folders import exists, write_once
 from fluxguard.sources.series_store import CHUNKED_SERIES, write_series_chunks
@@ -49,7 +51,7 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{batch_name(batch_id)}"
 
 
-def _save(rows: DataFrame, base: str, batch_id: int, by: str | None = None) -> None:
+def save_batch(rows: DataFrame, base: str, batch_id: int, by: str | None = None) -> None:
     """Write a micro-batch's output once, partitioned by the column ``by`` if there is one."""
 
     def write(path: str) -> None:
@@ -67,7 +69,7 @@ def _start(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def _use_disk_state(spark: SparkSession) -> None:
+def use_disk_state(spark: SparkSession) -> None:
     # Unbounded keyed state (windows that accept any late alert, every key ever
     # seen) lives in RocksDB on local disk and in the checkpoint, not on the heap.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -98,7 +100,7 @@ def start_verification(records: DataFrame, keys: LiveDimension, out: str | None,
             keyless = checked.select("route", F.lit(None).alias("key"), value.alias("value"))
             kafka_records(keyless, F.when(is_verified, F.lit(verified_topic)).otherwise(F.lit(dead_topic))).write.format("kafka").options(**kafka).save()
             return
-        _save(checked, out, batch_id, by="route")
+        save_batch(checked, out, batch_id, by="route")
 
     return _start(records, judge, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -123,7 +125,7 @@ def start_alerting(readings_records: DataFrame, devices: LiveDimension, params:
     def alert(batch: DataFrame, batch_id: int) -> None:
         readings = spread_rows(batch) if decoded else R.decode_readings(spread_rows(batch))
         alerts = J.alerts_from_readings(readings, devices.snapshot(), params.snapshot())
-        _save(alerts.select(*J.ALERT_COLUMNS, R.alert_json().alias("value")), out, batch_id)
+        save_batch(alerts.select(*J.ALERT_COLUMNS, R.alert_json().alias("value")), out, batch_id)
 
     return _start(readings_records, alert, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -179,7 +181,7 @@ def start_series(records: DataFrame, stored: DataFrame, appended: str, rejected:
             StorageLevel.MEMORY_AND_DISK)
         try:
             accepted, bad = SE.split_complete(readings)
-            _save(bad, rejected, batch_id)
+            save_batch(bad, rejected, batch_id)
             hours = SE.hours_of(accepted)
             nearby = SE.stored_in_hours(SE.with_chunk(stored.select(*S.READING_FIELDS)), hours)
             added = read_appended(spark, appended)
@@ -204,7 +206,22 @@ def start_notifications(alert_records: DataFrame, subscribers: LiveDimension, ou
 
     def notify(batch: DataFrame, batch_id: int) -> None:
         alerts = spread_rows(batch) if decoded else R.decode_alerts(spread_rows(batch)).where("valid")
-        _save(J.outbox_rows(alerts, subscribers.snapshot()), outbox, batch_id)
+        save_batch(J.outbox_rows(alerts, subscribers.snapshot()), outbox, batch_id)
+
+    return _start(alert_records, notify, checkpoint, trigger or {"availableNow": True}, name)
+
+
+def start_dated_notifications(alert_records: DataFrame, members: LiveDimension, outbox: str, checkpoint: str,
+                              trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
+    """Like :func:`start_notifications`, but each alert goes to the chats subscribed when it arrived.
+
+    ``members`` holds :func:`fluxguard.operators.history.memberships`, reloaded while the
+    stream runs. The spans decide by arrival time, so the cut into batches does not matter.
+    """
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        alerts = R.decode_alerts(spread_rows(batch), carry=(H.ARRIVAL,)).where("valid")
+        save_batch(H.fan_out_as_of(render_notifications(alerts), members.snapshot()), outbox, batch_id)
 
     return _start(alert_records, notify, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -218,7 +235,7 @@ def start_windowed_alert_counts(alerts: DataFrame, updates: str, checkpoint: str
     There is no watermark, so a late alert still updates its window; each batch
     writes the windows it changed (update mode) into ``updates/batch=N``.
     """
-    _use_disk_state(alerts.sparkSession)
+    use_disk_state(alerts.sparkSession)
     counts = alerts.groupBy("device_id", F.window("src_timestamp", f"{minutes} minutes")).agg(
         F.count(F.lit(1)).alias("alerts"))
     shaped = counts.select("device_id", F.col("window.start").alias("window_start"),
@@ -249,7 +266,7 @@ def start_dedup(records: DataFrame, out: str, checkpoint: str, trigger: Trigger
     Seen keys live in checkpointed state with no watermark, so a repeat is
     recognised however late it comes; output goes through the file sink, once.
     """
-    _use_disk_state(records.sparkSession)
+    use_disk_state(records.sparkSession)
     readings = R.decode_readings(records).select(*S.READING_FIELDS)
     complete = readings.where(F.col("device_id").isNotNull() & F.col("metric_name").isNotNull()
                               & F.col("metric_value").isNotNull() & F.col("src_timestamp").isNotNull())
@@ -275,7 +292,7 @@ def start_with_live_dimensions(stream: DataFrame, dimensions: dict[str, LiveDime
 
     def run(batch: DataFrame, batch_id: int) -> None:
         snapshots = {key: dim.snapshot() for key, dim in dimensions.items()}
-        _save(transform(spread_rows(batch), **snapshots), out, batch_id)
+        save_batch(transform(spread_rows(batch), **snapshots), out, batch_id)
 
     return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)
 
@@ -287,6 +304,6 @@ def start_routed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame],
     lands in exactly one output (``out/batch=N/<route>=<value>``)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _save(transform(spread_rows(batch)), out, batch_id, by=route)
+        save_batch(transform(spread_rows(batch)), out, batch_id, by=route)
 
     return _start(stream, run, checkpoint, trigger or {"availableNow": True}, name)
