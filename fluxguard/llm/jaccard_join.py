@@ -10,10 +10,13 @@ transpose, computed in blocks that can hold a result:
   cannot reach the overlap are discarded before any text is read.
 * The overlap of the remaining pairs is counted on their whole sets.
 
-A column shared by many classes is not expanded into all pairs. Its classes are
-compared with one of them, then with four, and so on; only classes still in different components go
-on, and when a pass links few of its pairs, exactly the pairs between components are
-left to compare. So no link between components is lost, whatever the group sizes.
+A column shared by many classes is not expanded into all pairs. Each class goes into two
+blocks of classes that share a column with it. The block's incidence matrix is multiplied by
+its transpose, a slice of n-grams at a time, so that overlaps add up. Blocks of the two
+kinds are cut apart differently, which joins most of a large group of near copies at once.
+Classes joined this way are not compared again: what is left are pairs between the
+largest component of a column and the rest of it. So no link between components is lost,
+whatever the group sizes.
 
 Words are runs of bytes other than white space after lower-casing A-Z. A text with
 fewer words than the n-gram length has its whole word sequence as one n-gram; a
@@ -45,10 +48,8 @@ FREQUENT = 200_000
 # Words of 64 bits that sum up a set in the long columns, to discard pairs that differ too much.
 BIT_WORDS = 8
 BITS = [f"bits{k}" for k in range(BIT_WORDS)]
-# Classes of a long column that the others are compared with in one pass, at most. What a pass leaves, the last one compares.
-CHOSEN = 256
-# Passes over the long columns go on while one in so many of their pairs is a link.
-WORTHWHILE = 40
+# Classes in one block of a long column, and n-grams whose overlaps are added up at once.
+BLOCK, SLICE = 256, 8192
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -269,45 +270,70 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
     return x.join(y, ["a", "b"]).select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def _across(long: DataFrame, roots: DataFrame, share: float, turn: int | None) -> DataFrame:
-    """Pairs in long columns between different components: with 1, 4, 16 ... classes of each column, or (turn None) all.
-
-    Each pair of classes (a, b) comes with the components (low, high) that a link would join.
-    """
-    rows = long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"), *BITS)
-    if turn is None:
-        open_columns = rows.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        rows = rows.join(open_columns.select("gram"), "gram", "left_semi")
-        other = rows.select("gram", F.struct("class", "n", "place", "root", *BITS).alias("other"))
-        pairs = rows.join(other, "gram").where("class < other.class")
-    else:
-        place = F.xxhash64("class", F.lit(turn))
-        chosen = rows.groupBy("gram", F.pmod(place, F.lit(min(4 ** turn, CHOSEN))).alias("part")).agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(place.alias("h"), "class", "n", "place", "root", *BITS)).alias("other"))
-        open_columns = chosen.groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("other").alias("others")).where("low != high")
-        pairs = rows.join(open_columns.select("gram", F.explode("others").alias("other")), "gram")
-    fit = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) >= F.ceil(F.lit(share / (1 + share)) * (F.col("n") + F.col("other.n")) - 1e-9)
+def linked_rows(sets: list[np.ndarray], share: float) -> np.ndarray:
+    """For each set, the first one that it is linked to directly or through others; itself, if none."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # An n-gram of a single set adds to no overlap.
+    number = np.cumsum(times > 1) - 1
+    shared = times[column] > 1
+    row, column = row[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(number[-1]) + 1, SLICE):
+        low, high = np.searchsorted(column, [start, start + SLICE])
+        part = np.zeros((len(sets), SLICE), np.float32)
+        part[row[low:high], column[low:high] - start] = 1
+        overlap += (part @ part.T).astype(np.int64)
+    linked = overlap >= share * (sizes[:, None] + sizes - overlap) - 1e-9
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(linked, first, len(sets)).min(axis=1)
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _block_links(long: DataFrame, texts: DataFrame, words: int, share: float) -> DataFrame:
+    """Pairs (a, b) of classes in one component, found by products of blocks of the long columns."""
+
+    def multiply(block: pa.Table) -> pa.Table:
+        cls = block.column("class").to_numpy()
+        pairs = []
+        for start in range(0, len(cls), 2 * BLOCK):
+            some = slice(start, start + 2 * BLOCK)
+            plain = pa.array([zstandard.decompress(t.as_py()).decode() for t in block.column("text")[some]], pa.string())
+            first = linked_rows(ngram_sets(plain, words), share)
+            moved = np.flatnonzero(first != np.arange(len(first)))
+            pairs.append(np.stack([cls[some][moved], cls[some][first[moved]]]))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    # Classes with common n-grams mostly agree on which of their columns comes first, and which last.
+    by = F.xxhash64("gram", F.lit(1))
+    chosen = long.groupBy(F.col("a").alias("class")).agg(F.array(F.min_by("gram", by), F.max_by("gram", by)).alias("grams"))
+    chosen = saved(chosen.select("class", F.posexplode("grams").alias("kind", "gram")), "chosen-columns")
+    sizes = chosen.groupBy("kind", "gram").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 0")
+    dealt = chosen.join(sizes, ["kind", "gram"]).withColumn("block", F.pmod(F.xxhash64("class", "kind"), F.col("blocks")))
+    return dealt.join(texts, "class").select("kind", "gram", "block", "class", "text").groupBy("kind", "gram", "block").applyInArrow(multiply, "a long, b long")
+
+
+def _across(long: DataFrame, roots: DataFrame, share: float) -> DataFrame:
+    """Pairs (a, b) in long columns between classes of different components that may be similar enough."""
+    rows = saved(long.join(roots, long.a == roots.node, "left").select("gram", F.col("a").alias("class"), "n", "place", F.coalesce("root", "a").alias("root"), *BITS),
+                 "rooted-columns")
+    parts = rows.groupBy("gram", "root").agg(F.count("*").alias("many")).groupBy("gram").agg(F.max_by("root", "many").alias("main"), F.count("*").alias("parts"))
+    rest = rows.join(parts.where("parts > 1"), "gram").where("root != main").drop("main", "parts")
+    pairs = rest.join(rows.select("gram", F.struct("class", "n", "place", "root", *BITS).alias("other")), "gram")
+    both = F.col("n") + F.col("other.n")
+    fit = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) >= F.ceil(F.lit(share / (1 + share)) * both - 1e-9)
     apart = reduce(add, (F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in BITS))
-    fit &= apart <= F.lit((1 - share) / (1 + share)) * (F.col("n") + F.col("other.n")) + 1e-9
-    return pairs.where((F.col("root") != F.col("other.root")) & fit) \
-        .select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b"),
-                F.least("root", "other.root").alias("low"), F.greatest("root", "other.root").alias("high")).distinct()
-
-
-def _joined(roots: DataFrame, joins: DataFrame) -> DataFrame:
-    """``roots`` after linked components (low, high) became one, in two steps of taking the smallest neighbour.
-
-    This joins whatever is linked to one common component. Longer chains may stay in
-    parts, which costs later passes some needless pairs but no link.
-    """
-    low, high = F.col("low"), F.col("high")
-    near = joins.select(F.explode(F.array(F.struct(low.alias("u"), high.alias("v")), F.struct(high.alias("u"), low.alias("v")),
-                                          F.struct(low.alias("u"), low.alias("v")), F.struct(high.alias("u"), high.alias("v")))).alias("e")).select("e.*")
-    least = near.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "v")
-    moved = saved(near.join(least, "v").groupBy("u").agg(F.min("m").alias("to")), "moved-roots")
-    known = roots.join(moved, roots.root == moved.u, "left").select("node", F.coalesce("to", "root").alias("root"))
-    new = moved.join(roots, moved.u == roots.node, "left_anti").select(F.col("u").alias("node"), F.col("to").alias("root"))
-    return saved(known.union(new), "roots")
+    fit &= apart <= F.lit((1 - share) / (1 + share)) * both + 1e-9
+    return pairs.where((F.col("root") != F.col("other.root")) & fit).select(
+        F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, share: float = 0.75,
@@ -324,24 +350,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = saved(members.drop("id").join(wanted, "class", "left_semi").dropDuplicates(["class"]), "wanted-classes")
     texts = saved(_class_texts(docs, text, classes), "class-texts")
     links = saved(_linked(found.where("b is not null").select("a", "b").distinct(), classes, texts, words, share), "links")
-    roots = components(links)
     long = found.where("b is null").drop("b")
-    if not long.isEmpty():
-        long = saved(long.join(classes.select(F.col("class").alias("a"), *BITS), "a"), "long-columns")
-        turn: int | None = 0
-        while True:
-            pairs = saved(_across(long, roots, share, turn), "pairs")
-            more = saved(_linked(pairs.select("a", "b"), classes, texts, words, share), "links")
-            tried, grown = pairs.count(), more.count()
-            links = links.union(more)
-            if turn is not None and grown * WORTHWHILE > tried:
-                roots, turn = _joined(roots, pairs.join(more, ["a", "b"]).select("low", "high")), turn + 1
-                continue
-            if turn or grown:
-                roots = components(links)
-            if turn is None:
-                break
-            turn = None
+    if long.isEmpty():
+        roots = components(links)
+    else:
+        roots = components(links.union(_block_links(long, texts, words, share)))
+        long = long.join(classes.select(F.col("class").alias("a"), *BITS), "a")
+        more = saved(_linked(_across(long, roots, share), classes, texts, words, share), "links")
+        if not more.isEmpty():
+            roots = components(roots.union(more))
     classes = members.where("n > 0").groupBy("class").agg(F.min("id").alias("least"))
     rooted = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("root", "class").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("class", "component_id")

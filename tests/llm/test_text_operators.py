@@ -96,6 +96,34 @@ def test_near_duplicates(docs, rows, short_column):
     same(jaccard_join.near_duplicates(docs.where("doc_id is not null"), short_column=short_column).collect(), want)
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """2,000 made-up near copies, some linked only to a few others; small blocks leave pairs for the last comparison."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 50)
+    rng = random.Random(3)
+    base, texts = [f"w{k}" for k in range(60)], []
+    for k in range(2000):
+        near = list(base)
+        for _ in range(rng.randrange(6)):
+            near[rng.randrange(60)] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(near))
+    sets = []
+    for t in texts:
+        w = t.split()
+        sets.append({tuple(w[k:k + 5]) for k in range(len(w) - 4)})
+    number = {g: k for k, g in enumerate(sorted(set().union(*sets)))}
+    rows = np.zeros((len(sets), len(number)), np.float32)
+    for k, s in enumerate(sets):
+        rows[k, [number[g] for g in s]] = 1
+    both, size = rows @ rows.T, rows.sum(axis=1)
+    linked = 100 * both >= 75 * (size[:, None] + size - both)
+    least = np.arange(len(sets))
+    while not (least == (now := np.where(linked, least, len(sets)).min(axis=1))).all():
+        least = now
+    assert len(set(least.tolist())) > 20
+    got = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(least.tolist()))
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[45][1]), (2, "one"), (3, None), (4, "..."), (5, "A, b; C d e"), (None, "nobody"), (1, rows[45][1])]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
