@@ -32,8 +32,6 @@ from fluxguard.llm import arrays as A
 
 # Bytes of the longest chunk that is encoded together with others.
 LONGEST = 2000
-# Bytes of text that a task encodes at once.
-ENCODED = 500_000
 
 _SPACE = A.byte_class((0x20, 0x20))
 _LETTER = A.byte_class((0x41, 0x5A), (0x61, 0x7A))
@@ -274,7 +272,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: st
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _Pieces(vocabulary)
         for whole in batches:
-            for batch in A.slices(whole, at, ENCODED):
+            for batch in A.slices(whole, at):
                 data, starts, prints, first = _chunks(batch.column(at))
                 _, one, which = np.unique(prints, return_index=True, return_inverse=True)
                 lengths = np.append(starts[1:], len(data))[one] - starts[one] if len(one) else one
@@ -305,5 +303,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: s
                     own = row.values.to_numpy() if row.is_valid else np.zeros(0, int)
                     texts.append(letters[A.ranges(begins[own], sizes[own])].tobytes().decode(errors="replace")[1:])
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            A.give_back()
 
     return encoded.mapInArrow(scan, schema)
