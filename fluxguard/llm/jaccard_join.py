@@ -45,6 +45,8 @@ WORD = ~A.byte_class((0x20, 0x20), (0x09, 0x0D))
 SHORT_COLUMN = 12
 # Frequent n-grams whose order is known to all tasks. The bound affects speed only.
 FREQUENT = 200_000
+# Classes that a task remembers, to count n-grams over and to leave out repeated sets.
+SEEN = 5000
 # Words of 64 bits that sum up a set in the long columns, to discard pairs that differ too much.
 BIT_WORDS = 8
 BITS = [f"bits{k}" for k in range(BIT_WORDS)]
@@ -104,10 +106,16 @@ def _summary(docs: DataFrame, doc_id: str, text: str, words: int) -> tuple[DataF
         count = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(count, kind)) for c, kind in types.items()], names=list(types))
 
+    def common(seen: dict[int, np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
+        often = counts >= max(SHORT_COLUMN, len(seen) // 1000)
+        return rows(id_type, gram=pa.array(grams[often].view(np.int64)), times=pa.array(counts[often], pa.int64()))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, np.ndarray] = {}
+        id_type = None
         for whole in batches:
             id_type = whole.schema.field("id").type
-            seen: dict[int, np.ndarray] = {}
             for batch in A.slices(whole, "text"):
                 sets = ngram_sets(batch.column("text"), words)
                 classes, sketches = [set_class(s) for s in sets], [_sketch(s) for s in sets]
@@ -116,9 +124,11 @@ def _summary(docs: DataFrame, doc_id: str, text: str, words: int) -> tuple[DataF
                 yield rows(id_type, id=batch.column("id"), n=pa.array([len(s) for s in sets], pa.int64()), **{"class": pa.array(classes, pa.int64())},
                            **dict(zip(BITS, map(pa.array, short.T.copy()), strict=True)), sketch=pa.array([k.tobytes() for k in sketches], pa.binary()),
                            print=batch.column("print"))
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
-            often = counts >= max(SHORT_COLUMN, len(seen) // 1000)
-            yield rows(id_type, gram=pa.array(grams[often].view(np.int64)), times=pa.array(counts[often], pa.int64()))
+            if len(seen) > SEEN:
+                yield common(seen, id_type)
+                seen = {}
+        if seen:
+            yield common(seen, id_type)
 
     table = saved(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("print")).mapInArrow(scan, schema), "ngram-classes")
     return table.where("gram is null").drop("gram", "times"), table.where("gram is not null").select("gram", "times")
@@ -137,8 +147,10 @@ def _columns(docs: DataFrame, text: str, words: int, share: float, frequent: np.
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, rank = sent.value
+        seen: set[int] = set()
         for whole in batches:
-            seen: set[int] = set()
+            if len(seen) > SEEN:
+                seen = set()
             for batch in A.slices(whole, "text"):
                 grams, classes, sizes, places = [], [], [], []
                 for s in ngram_sets(batch.column("text"), words):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fluxguard.llm import (collocations, curve_search, html_text, jaccard_join, language_id, line_quality, packing, piece_lattice, positional_index,
                            repeated_strings, spelling, url_rules, warc_zst)
 from fluxguard.llm.sampling import held_out
+from fluxguard.session import configure
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -21,7 +22,7 @@ def default_model() -> str:
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return configure(spark).read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
