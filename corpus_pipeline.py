@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from fluxguard.llm import jaccard_join, language_id, piece_lattice, positional_index, repeated_strings
 from fluxguard.llm.queries import default_model
-from fluxguard.session import fresh_path
+from fluxguard.session import configure, fresh_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language that the model knows."""
+    configure(spark)
     found = language_id.identify(docs, language_id.fit(docs))
     return found.where("not rejected").select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component, and one of equal rows of it."""
+    configure(spark)
     kept = jaccard_join.near_duplicates(docs).where("component_id <=> doc_id").select("doc_id").distinct()
     first = W.partitionBy("doc_id").orderBy(F.col("text").isNull(), F.xxhash64("text"))
     chosen = docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
@@ -32,6 +34,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long strings that occur more than once out of all texts."""
+    configure(spark)
     keep = [c for c in docs.columns if c not in ("text", "n_chars")]
     left = repeated_strings.remove_repeats(docs, keep, with_text=True)
     return left.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
@@ -39,6 +42,7 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
+    configure(spark)
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     marked = docs.withColumn("_print", F.xxhash64("text"))
     found = positional_index.find_contamination(marked, items, ["doc_id", "_print"])
@@ -48,6 +52,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the piece ids of each text, after checking that they decode to it."""
+    configure(spark)
     vocabulary = piece_lattice.load_vocabulary(default_model())
     decoded = piece_lattice.decode(piece_lattice.encode(docs, vocabulary), vocabulary)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))

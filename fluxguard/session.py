@@ -19,6 +19,8 @@ JOB_CONF = {
     # Outputs split by route or hour are written by concurrent writers instead of
     # sorting every task's rows by the partition value first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Batches for Python workers are bounded by bytes, so long texts do not fill a worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.redaction.string.regex": "(?i)secret|_[io]pad|master.?key|password",
 }
 
