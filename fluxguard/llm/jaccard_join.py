@@ -50,8 +50,8 @@ SEEN = 5000
 # Words of 64 bits that sum up a set in the long columns, to discard pairs that differ too much.
 BIT_WORDS = 8
 BITS = [f"bits{k}" for k in range(BIT_WORDS)]
-# Classes in one block of a long column, and n-grams whose overlaps are added up at once.
-BLOCK, SLICE = 256, 8192
+# Classes in one block of a long column, n-grams of all its sets that one product takes, and n-grams whose overlaps are added up at once.
+BLOCK, PRODUCT, SLICE = 256, 300_000, 2048
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -313,14 +313,19 @@ def _block_links(long: DataFrame, texts: DataFrame, words: int, share: float) ->
     """Pairs (a, b) of classes in one component, found by products of blocks of the long columns."""
 
     def multiply(block: pa.Table) -> pa.Table:
-        cls = block.column("class").to_numpy()
-        pairs = []
-        for start in range(0, len(cls), 2 * BLOCK):
-            some = slice(start, start + 2 * BLOCK)
-            plain = pa.array([zstandard.decompress(t.as_py()).decode() for t in block.column("text")[some]], pa.string())
-            first = linked_rows(ngram_sets(plain, words), share)
-            moved = np.flatnonzero(first != np.arange(len(first)))
-            pairs.append(np.stack([cls[some][moved], cls[some][first[moved]]]))
+        cls, texts = block.column("class").to_numpy(), block.column("text")
+        pairs = [np.zeros((2, 0), np.int64)]
+        sets: list[np.ndarray] = []
+        held = 0
+        for k in range(len(cls)):
+            sets += ngram_sets(pa.array([zstandard.decompress(texts[k].as_py()).decode()], pa.string()), words)
+            held += len(sets[-1])
+            if held > PRODUCT or k + 1 == len(cls):
+                own, first = cls[k + 1 - len(sets):k + 1], linked_rows(sets, share)
+                moved = np.flatnonzero(first != np.arange(len(first)))
+                pairs.append(np.stack([own[moved], own[first[moved]]]))
+                sets, held = [], 0
+        A.give_back()
         a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
