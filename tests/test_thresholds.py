@@ -9,28 +9,25 @@ import pytest
 from fluxguard import schemas as S
 from fluxguard.operators.thresholds import device_rules, raise_alerts, with_thresholds
 
-# A made-up registry: four seed-style devices and two edge cases; the secrets are placeholders.
+# A registry made up for these tests; its numbers are chosen so that the bounds can be worked out by hand.
 DEVICES = [
-    ("device-001", "model-A", 25.0, 1500.0, dt.datetime(2022, 1, 1), bytearray(b"k1")),
-    ("device-002", "model-A", 30.5, 3000.0, dt.datetime(2023, 6, 1), bytearray(b"k2")),
-    ("device-003", "model-B", 20.0, 500.0, dt.datetime(2021, 5, 15), bytearray(b"k3")),
-    ("device-004", "model-C", 20.0, 100.0, dt.datetime(2021, 5, 15), bytearray(b"k4")),
-    ("device-005", "model-D", 0.0, 0.0, dt.datetime(2024, 1, 1), bytearray(b"k5")),
-    ("device-006", "model-E", 0.0, -1.0, dt.datetime(2024, 1, 1), bytearray(b"k6")),
+    ("pump-7", "PX", 10.0, 0.0, dt.datetime(2023, 12, 22, 18), bytearray(b"one")),
+    ("pump-8", "PX", -5.0, 24.0, dt.datetime(2023, 12, 31), bytearray(b"two")),
+    ("valve-1", "VL", 3.0, 7.0, dt.datetime(2020, 2, 29), bytearray(b"three")),
+    ("crossed", "CR", 1.0, 1.0, dt.datetime(2024, 1, 1), bytearray(b"four")),
+    ("undefined", "UN", 1.0, -1.0, dt.datetime(2024, 1, 1), bytearray(b"five")),
 ]
 PARAMS = [
-    ("model-A", "voltage", "upper", 100.0, 0.5, 2.0, 0.05, None),
-    ("model-A", "voltage", "lower", 80.0, 0.3, 1.0, 0.02, "n"),
-    ("model-B", "current", "upper", 50.0, 0.2, 1.5, 0.03, None),
-    ("model-B", "current", "lower", 30.0, 0.1, 0.8, 0.01, None),
-    ("model-C", "voltage", "lower", 100.0, 0.0, 0.0, 0.0, None),
-    ("model-D", "x", "lower", 10.0, 0.0, 0.0, 0.0, None),
-    ("model-D", "x", "upper", 5.0, 0.0, 0.0, 0.0, None),
-    ("model-E", "x", "lower", 1.0, 0.0, 1.0, 0.0, None),
-    ("model-E", "x", "upper", 1.0, 0.0, 1.0, 0.0, None),
-    ("model-E", "x", "mid", 1.0, 0.0, 1.0, 0.0, None),
+    ("PX", "pressure", "upper", 40.0, 0.1, 3.0, 0.2, "checked yearly"),
+    ("PX", "pressure", "lower", 12.0, -0.2, 5.0, 0.1, None),
+    ("VL", "flow", "lower", 6.5, 0.0, 0.0, 0.0, None),
+    ("CR", "level", "lower", 9.0, 0.0, 0.0, 0.0, None),
+    ("CR", "level", "upper", 4.0, 0.0, 0.0, 0.0, None),
+    ("UN", "level", "lower", 2.0, 0.0, 3.0, 0.0, None),
+    ("UN", "level", "upper", 2.0, 0.0, 3.0, 0.0, None),
+    ("UN", "level", "middle", 2.0, 0.0, 3.0, 0.0, None),
 ]
-DAY = dt.datetime(2024, 1, 1, 12, 0)
+DAY = dt.datetime(2024, 1, 1, 6, 30)
 
 
 @pytest.fixture()
@@ -46,27 +43,28 @@ def _readings(spark, rows):
 
 def test_known_bounds(spark, dims):
     got = {r.device_id: (r.lower, r.upper) for r in with_thresholds(_readings(spark, [
-        ("device-001", "voltage", 150.0, DAY), ("device-002", "voltage", 150.0, DAY),
-        ("device-003", "current", 60.0, DAY)]), *dims).collect()}
-    assert got["device-001"] == pytest.approx((109.413887, 226.459667), abs=1e-6)
-    assert got["device-002"] == pytest.approx((101.436701, 235.494512), abs=1e-6)
-    assert got["device-003"] == pytest.approx((46.583285, 116.371020), abs=1e-6)
+        ("pump-7", "pressure", 20.0, DAY), ("pump-8", "pressure", 20.0, DAY), ("valve-1", "flow", 20.0, DAY)]), *dims).collect()}
+    # Ten days old and never used: 12 - 2 + 0 + 1 and 40 + 1 + 0 + 2.
+    assert got["pump-7"] == pytest.approx((11.0, 43.0))
+    # One day old, 24 hours of use: ln 25 = 3.2188758 and the root of 24 is 4.8989795.
+    assert got["pump-8"] == pytest.approx((12 + 1 + 5 * 3.2188758 + 0.1, 40 - 0.5 + 3 * 4.8989795 + 0.2))
+    assert got["valve-1"] == (6.5, None)
 
 
 @pytest.mark.parametrize("row,expected", [
-    (("device-001", "voltage", 230.5, DAY), S.ALERT_UPPER),
-    (("device-001", "voltage", 100.0, DAY), S.ALERT_LOWER),
-    (("device-001", "voltage", 150.0, DAY), None),
-    (("device-002", "voltage", 230.5, DAY), None),
-    (("unknown", "voltage", 1e9, DAY), None),
-    (("device-001", "humidity", 1e9, DAY), None),
-    (("device-004", "voltage", 99.0, DAY), S.ALERT_LOWER),
-    (("device-004", "voltage", 100.0, DAY), None),
-    (("device-005", "x", 7.0, DAY), S.ALERT_UPPER),
-    (("device-001", "voltage", float("nan"), DAY), None),
-    (("device-001", "voltage", None, DAY), None),
-    (("device-001", "voltage", 1e9, None), None),
-    (("device-006", "x", -100.0, DAY), None),
+    (("pump-7", "pressure", 43.5, DAY), S.ALERT_UPPER),
+    (("pump-7", "pressure", 10.5, DAY), S.ALERT_LOWER),
+    (("pump-7", "pressure", 30.0, DAY), None),
+    (("pump-8", "pressure", 43.5, DAY), None),
+    (("stranger", "pressure", 1e9, DAY), None),
+    (("pump-7", "flow", 1e9, DAY), None),
+    (("valve-1", "flow", 6.4, DAY), S.ALERT_LOWER),
+    (("valve-1", "flow", 6.5, DAY), None),
+    (("crossed", "level", 6.0, DAY), S.ALERT_UPPER),
+    (("pump-7", "pressure", float("nan"), DAY), None),
+    (("pump-7", "pressure", None, DAY), None),
+    (("pump-7", "pressure", 1e9, None), None),
+    (("undefined", "level", -100.0, DAY), None),
 ])
 def test_alert_cases(spark, dims, row, expected):
     alerts = raise_alerts(with_thresholds(_readings(spark, [row]), *dims)).collect()
@@ -74,25 +72,16 @@ def test_alert_cases(spark, dims, row, expected):
 
 
 def test_age_counts_calendar_days(spark, dims):
-    rows = [("device-001", "voltage", 150.0, dt.datetime(2023, 12, 31, 23, 59, 59, 999999)),
-            ("device-001", "voltage", 150.0, dt.datetime(2024, 1, 1)),
-            ("device-001", "voltage", 150.0, dt.datetime(2021, 12, 31))]
+    times = [dt.datetime(2023, 12, 22), dt.datetime(2023, 12, 22, 23, 59, 59, 999999), dt.datetime(2023, 12, 23), dt.datetime(2023, 12, 20)]
+    rows = [("pump-7", "pressure", 20.0, at) for at in times]
     got = [r.upper for r in with_thresholds(_readings(spark, rows), *dims).orderBy("kafka_offset").collect()]
-    assert got[1] - got[0] == pytest.approx(0.05)
-    base = 100.0 + 0.5 * 25.0 + 2.0 * 1500.0 ** 0.5
-    assert got[2] == pytest.approx(base - 0.05)
-
-
-def test_lower_only_rule_leaves_upper_null(spark, dims):
-    alerts = raise_alerts(with_thresholds(_readings(spark, [("device-004", "voltage", 10.0, DAY)]), *dims)).collect()
-    assert alerts[0].thresholds.upper is None and alerts[0].thresholds.lower == 100.0
+    assert got == pytest.approx([41.0, 41.0, 41.2, 40.6])
 
 
 def test_rules_fold_both_types_and_skip_unknown(spark, dims):
     rules = {(r.device_id, r.metric_name): r for r in device_rules(*dims).collect()}
-    assert set(rules) == {("device-001", "voltage"), ("device-002", "voltage"), ("device-003", "current"),
-                          ("device-004", "voltage"), ("device-005", "x"), ("device-006", "x")}
-    assert rules[("device-004", "voltage")].upper is None
+    assert set(rules) == {("pump-7", "pressure"), ("pump-8", "pressure"), ("valve-1", "flow"), ("crossed", "level"), ("undefined", "level")}
+    assert rules["valve-1", "flow"].upper is None
     assert "secret" not in device_rules(*dims).columns
 
 
