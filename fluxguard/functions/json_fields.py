@@ -39,6 +39,13 @@ def facts(v: Column, prefix: str) -> list[Column]:
     return [F.schema_of_variant(v).alias(f"{prefix}_kind"), F.variant_get(v, "$", "string").alias(f"{prefix}_text")]
 
 
+def type_name(v: Column) -> Column:
+    """The JSON type of a VARIANT value: string, number, boolean, object, array or null."""
+    kind = F.schema_of_variant(v)
+    return (F.when(v.isNull() | F.is_variant_null(v), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
 

@@ -19,6 +19,11 @@ _ALERT_JSON = J.variant_struct_schema(S.READING_FIELDS + ["thresholds", "alert_t
 
 
 def _parse(value, schema: str):
+    """The named fields of a record value."""
+    return _one_object(value, f"struct<{schema}, _end string>")
+
+
+def _one_object(value, element: str):
     """Parse a record value; only text that is one JSON object is parsed.
 
     The JSON reader stops after the first complete value. So the text is read as the
@@ -30,9 +35,9 @@ def _parse(value, schema: str):
     one_object = core.startswith("{") & core.endswith("}")
     seal = F.xxhash64(value).cast("string")
     found = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":"'), seal, F.lit('"}]')),
-                        f"array<struct<{schema}, _end string>>", J.STRICT_JSON)
+                        f"array<{element}>", J.STRICT_JSON)
     # As a lambda's argument, the parse result is computed once however often it is used.
-    whole = F.transform(F.array(found), lambda a: F.when((F.size(a) == 2) & (a[1]["_end"] == seal), a[0]))
+    whole = F.transform(F.array(found), lambda a: F.when((F.size(a) == 2) & (a[1]["_end"].cast("string") == seal), a[0]))
     return F.when(one_object, whole[0])
 
 
@@ -100,6 +105,25 @@ def decode_readings(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
         *S.RECORD_KEY, *S.READING_FIELDS, *carry)
 
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Topic records -> one row per top-level JSON field name and type: ``records`` that have
+    it, their distinct ``devices``, and the first and last arrival.
+
+    Only values that are one JSON object count. A field given twice in an object counts
+    once per type. Records are first counted per device, so a common field or a busy
+    device never gathers in one task.
+    """
+    signed = decode_signed_with(records, carry=("kafka_ts",))
+    entries = F.map_entries(_one_object(F.col("raw"), "map<string, variant>"))
+    typed = F.array_distinct(F.transform(entries, lambda e: F.struct(e["key"].alias("field"), J.type_name(e["value"]).alias("json_type"))))
+    fields = signed.select("device_id", "kafka_ts", F.inline(typed))
+    per_device = fields.groupBy("field", "json_type", "device_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("kafka_ts").alias("_first"), F.max("kafka_ts").alias("_last"))
+    return per_device.groupBy("field", "json_type").agg(
+        F.sum("_n").alias("records"), F.count("device_id").alias("devices"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
+
+
 def decode_alerts(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Alert topic records -> typed alerts with nested bounds and a ``valid`` flag.
 

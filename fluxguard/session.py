@@ -21,6 +21,8 @@ JOB_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Batches for Python workers are bounded by bytes, so long texts do not fill a worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # A field given twice inside a nested JSON object does not spoil the whole record.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.redaction.string.regex": "(?i)secret|_[io]pad|master.?key|password",
 }
 
