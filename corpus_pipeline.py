@@ -6,15 +6,35 @@ again, and returns the columns of the documents; the last one adds the piece ids
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fluxguard.llm import jaccard_join, language_id, piece_lattice, positional_index, repeated_strings
+from fluxguard.llm.columns import named
 from fluxguard.llm.queries import default_model
 from fluxguard.session import configure, fresh_path
 
 
+# The columns that stages read. A stage sees all others under numbers, so their names cannot clash with its own.
+READ = ("doc_id", "text", "lang", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _others_numbered(stage: Stage) -> Stage:
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        numbered = docs.toDF(*[c if c in READ else f"_column_{i}" for i, c in enumerate(docs.columns)])
+        return named(stage(spark, numbered, tables_dir), docs.columns)
+
+    return run_stage
+
+
+@_others_numbered
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language that the model knows."""
     configure(spark)
@@ -22,6 +42,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return found.where("not rejected").select(docs.columns)
 
 
+@_others_numbered
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component, and one of equal rows of it."""
     configure(spark)
@@ -32,6 +53,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     return named.union(chosen.where("doc_id is null"))
 
 
+@_others_numbered
 def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long strings that occur more than once out of all texts."""
     configure(spark)
@@ -40,6 +62,7 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return left.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 
+@_others_numbered
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
     configure(spark)
@@ -50,6 +73,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return marked.join(dirty, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_same")), "left_anti").select(docs.columns)
 
 
+@_others_numbered
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the piece ids of each text, after checking that they decode to it."""
     configure(spark)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
+from fluxguard.llm.columns import named, numbered
 from fluxguard.llm.sampling import held_out, stratified
 
 # Marked rows of each quality that the field learns from.
@@ -158,12 +159,13 @@ def judge(docs: DataFrame, field: Field | None, keep: list[str], text: str = "te
 
     Without a field every document scores 0.5.
     """
-    schema = T.StructType([*(docs.schema[c] for c in keep), *T._parse_datatype_string("score double, predicted int").fields])
+    rows, names = numbered(docs, keep, _text=text)
+    schema = T.StructType([*rows.schema.fields[:-1], *T._parse_datatype_string("score double, predicted int").fields])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in A.slices(whole, "_text"):
                 score = np.full(batch.num_rows, 0.5) if field is None else scores(field, *A.utf8(batch.column("_text")))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=schema.names)
 
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(scan, schema)
+    return named(rows.mapInArrow(scan, schema), keep)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
+from fluxguard.llm.columns import named, numbered
 from fluxguard.session import fresh_path
 
 WORD = A.byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
@@ -194,7 +195,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, keep: list[str], text:
     ``keep`` names the columns to return beside the findings of :func:`summarise`.
     Item ids must not hold line breaks.
     """
-    segments = store_index(build_index(docs, keep, text))
+    rows, names = numbered(docs, keep, text=text)
+    segments = store_index(build_index(rows, names))
     for ids, owners, windows in phrases_of(items, item, item_text, window):
         segments = search(segments, ids, owners, windows, slop)
-    return summarise(segments, share)
+    return named(summarise(segments, share), keep)

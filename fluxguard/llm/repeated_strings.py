@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxguard.llm import arrays as A
+from fluxguard.llm.columns import named, numbered
 from fluxguard.session import fresh_path
 
 WIDTH = 200
@@ -215,8 +216,9 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", width:
     that was cut in two is left out. All copies of a repeated string are removed.
     """
     spans = repeated_starts(docs, text, width)
+    rows, names = numbered(docs, keep, text=text)
     more = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text
-    schema = T.StructType([*(docs.schema[c] for c in keep), *T._parse_datatype_string(more).fields])
+    schema = T.StructType([*rows.schema.fields[:-1], *T._parse_datatype_string(more).fields])
 
     def left(packed_text: bytes, runs: pa.Scalar) -> tuple[int, int, int, bytes]:
         data = zstandard.decompress(packed_text)
@@ -236,6 +238,6 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", width:
             columns.append(pa.array([hashlib.sha256(d[3]).hexdigest() for d in done], pa.string()))
             if with_text:
                 columns.append(pa.array([d[3].decode(errors="ignore") for d in done], pa.string()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *columns], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *columns], names=schema.names)
 
-    return packed(docs, keep, text).join(spans, "_key", "left").mapInArrow(cut, schema)
+    return named(packed(rows, names).join(spans, "_key", "left").mapInArrow(cut, schema), keep)

@@ -2,14 +2,15 @@
 
 A rule is a host and a path prefix. It fits a URL whose host is the rule's host or
 a subdomain of it and whose path starts with the rule's path; the longest fitting
-rule decides. A rule's canonical key is its host with the labels reversed followed
-by the path (``org.example/es/``), so the URLs that it fits form one interval of
+rule decides. A rule's canonical key is its host with the labels reversed and ended
+by a slash, followed by the path (``org.example//es/``), so the URLs that it fits form one interval of
 keys. A URL has one key for its host and one for each parent domain.
 
 Keys of rules and URLs are sorted together. One sweep over a sorted range keeps the
 stack of rules whose interval is open; intervals nest, so the top is the longest.
-Ranges are cut at sampled keys and a rule goes to every range that its interval
-meets. Equal URLs are judged once, so a hot URL is one row.
+Ranges are cut at sampled places and a rule goes to every range that its interval
+meets. Equal URLs are judged once, so a hot URL is one row. A key that many hosts share,
+such as that of all home pages in one top-level domain, is itself cut by a hash of the URL.
 
 A null URL, or one without ``://``, has an empty host and path. A URL that no rule
 fits gets ``default``. Of rules that are equally long, the one with the longer host
@@ -25,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluxguard.llm.columns import named, numbered
+
 # Keys that cut the sorted order into ranges are chosen from so many sampled ones.
 SAMPLED_KEYS = 20_000
 
@@ -43,7 +46,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def canonical_keys(host: Column, path: Column) -> Column:
     """One key for each domain that the host belongs to, from its last label to all of them."""
     labels = F.reverse(F.split(host, r"\."))
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), path))
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), F.lit("/"), path))
 
 
 def _range_of(cuts: list[str]):
@@ -78,27 +81,29 @@ def apply_rules(pages: DataFrame, rules: DataFrame, keep: list[str], url: str =
     ``rules`` has the columns host, path and verdict (``allow`` or ``block``); rows
     with a null in them are ignored.
     """
-    host, path = host_and_path(F.col(url))
-    judged = pages.select(*keep, host.alias("_host"), path.alias("_path"))
+    rows, names = numbered(pages, keep, url=url)
+    host, path = host_and_path(F.col("url"))
+    judged = rows.select(*names, host.alias("_host"), path.alias("_path"))
     urls = judged.select(F.col("_host").alias("host"), F.col("_path").alias("path")).distinct()
-    keys = urls.select("host", "path", F.explode(canonical_keys(F.col("host"), F.col("path"))).alias("key"))
+    keys = urls.select("host", "path", F.explode(canonical_keys(F.col("host"), F.col("path"))).alias("key")) \
+        .withColumn("place", F.concat("key", F.lit("\0"), F.hex(F.xxhash64("host", "path"))))
     ranges = 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r.key for r in keys.select("key").orderBy(F.xxhash64("key")).limit(SAMPLED_KEYS).collect())
+    sample = sorted(r.place for r in keys.select("place").orderBy(F.xxhash64("place")).limit(SAMPLED_KEYS).collect())
     cuts = sorted({sample[len(sample) * k // ranges] for k in range(1, ranges)}) if sample else []
     number = _range_of(cuts)
 
-    named = rules.dropna(subset=["host", "path", "verdict"]).select(
-        F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), "path").alias("key"),
+    ruled = rules.dropna(subset=["host", "path", "verdict"]).select(
+        F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("/"), "path").alias("key"),
         F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_size"))
-    spread = named.withColumn("number", F.explode(F.sequence(number("key"), number(F.concat("key", F.lit(_AFTER_ALL))))))
+    spread = ruled.withColumn("number", F.explode(F.sequence(number("key"), number(F.concat("key", F.lit(_AFTER_ALL))))))
     columns = ["number", "key", "rule", "verdict", "host_size", "host", "path"]
     nothing = F.lit(None).cast("string")
-    rows = spread.withColumns({"host": nothing, "path": nothing}).select(columns).union(
-        keys.withColumns({"number": number("key"), "rule": nothing, "verdict": nothing, "host_size": F.lit(0)}).select(columns))
-    fits = rows.repartition("number").sortWithinPartitions("number", "key", F.col("rule").isNull(), "verdict") \
+    both = spread.withColumns({"host": nothing, "path": nothing}).select(columns).union(
+        keys.withColumns({"number": number("place"), "rule": nothing, "verdict": nothing, "host_size": F.lit(0)}).select(columns))
+    fits = both.repartition("number").sortWithinPartitions("number", "key", F.col("rule").isNull(), "verdict") \
         .mapInPandas(_sweep, "host string, path string, rule string, verdict string, host_size int")
     longest = F.struct(F.length("rule"), "host_size", "verdict")
     best = fits.groupBy(F.col("host").alias("_host"), F.col("path").alias("_path")).agg(F.max_by(F.struct("rule", "verdict"), longest).alias("_best"))
-    return judged.join(best, ["_host", "_path"], "left").select(
-        *keep, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_best.rule").alias("rule"),
-        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    return named(judged.join(best, ["_host", "_path"], "left").select(
+        *names, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_best.rule").alias("rule"),
+        F.coalesce("_best.verdict", F.lit(default)).alias("verdict")), keep)

@@ -11,6 +11,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import types as T
 
 from fluxguard.llm import (curve_search, html_text, jaccard_join, language_id, line_quality, piece_lattice, positional_index,
                            repeated_strings, url_rules, warc_zst)
@@ -353,3 +354,25 @@ def test_empty_tables(spark, docs, model):
                   warc_zst.archive(pages), piece_lattice.encode(none, vocabulary), language_id.identify(labelled, language_id.fit(labelled)),
                   line_quality.judge(labelled, line_quality.fit(labelled, labelled), ["doc_id"])):
         assert empty.count() == 0
+
+
+def test_rules_without_a_path_fit_whole_labels(spark):
+    pages = spark.createDataFrame([("http://organic/x",), ("http://a.org",), ("http://org/y",), ("http://a.org//z",)], "url string")
+    rules = spark.createDataFrame([("org", "", "block"), ("a.org", "//", "allow")], "host string, path string, verdict string")
+    got = {r.url: (r.rule, r.verdict) for r in url_rules.apply_rules(pages, rules, ["url"]).collect()}
+    assert got == {"http://organic/x": (None, "allow"), "http://a.org": ("org", "block"), "http://org/y": ("org", "block"), "http://a.org//z": ("a.org//", "allow")}
+
+
+def test_kept_columns_may_have_any_name(spark):
+    names = ["_text", "_key", "text", "host", "score", "n_bytes", "n_words", "url"]
+    docs = spark.createDataFrame([("a", "b", "some words", "c", "d", "e", "f", "http://x.org/")] * 2 + [(None,) * 8], ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([("i", "some words")], "item_id string, text string")
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    found = {"score": line_quality.judge(docs, None, names), "n_bytes": repeated_strings.remove_repeats(docs, names),
+             "n_words": positional_index.find_contamination(docs, benchmark, names), "host": url_rules.apply_rules(docs, rules, names)}
+    for finding, df in found.items():
+        rows = df.collect()
+        assert len(rows) == 3 and sorted(df.columns) == sorted(set(df.columns)) and df.schema[finding].dataType == {
+            "score": T.DoubleType(), "host": T.StringType()}.get(finding, T.LongType())
+        assert sorted(str(r._key) for r in rows) == ["None", "b", "b"]
+    assert sorted(r.host for r in found["host"].collect()) == ["", "x.org", "x.org"]
