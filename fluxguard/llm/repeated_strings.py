@@ -40,6 +40,8 @@ from fluxguard.session import fresh_path
 WIDTH = 200
 # Bytes hashed at a trigger; common short phrases of a language are not that long.
 GRAM = 48
+# Compressed texts are unpacked in slices this much smaller than those of plain text.
+PACKED_SHARE = 8
 
 _INDEX_BITS = np.uint64(28)
 
@@ -139,6 +141,7 @@ def _cut(targets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(wanted), batch.column("_key")[i].as_py()))] + [wanted.field(k) for k in range(6)] + [pa.array(parts, pa.binary())],
                     names=["key", "trigger", "phrase", "loose", "first", "starts", "crowded", "bytes"])
+            A.give_back()
 
     return one.join(listed, "_key").select("_key", "_packed", "wanted").mapInArrow(
         cut, "key long, trigger long, phrase long, loose boolean, first int, starts int, crowded boolean, bytes binary")
@@ -225,19 +228,20 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", width:
         if not runs.is_valid:
             return len(data), 0, 0, data
         first, starts = (runs.values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-        edge = np.zeros(len(data) + 1, np.int64)
+        edge = np.zeros(len(data) + 1, np.int32)
         np.add.at(edge, first, 1)
         np.add.at(edge, first + starts + width - 1, -1)
-        gone = np.cumsum(edge)[:-1] > 0
+        gone = np.cumsum(edge, out=edge)[:-1] > 0
         return len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = [left(t.as_py(), r) for t, r in zip(batch.column("_packed"), batch.column("runs"), strict=True)]
-            columns = [pa.array([d[k] for d in done], pa.int64()) for k in range(3)]
-            columns.append(pa.array([hashlib.sha256(d[3]).hexdigest() for d in done], pa.string()))
-            if with_text:
-                columns.append(pa.array([d[3].decode(errors="ignore") for d in done], pa.string()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *columns], names=schema.names)
+        for whole in batches:
+            for batch in A.slices(whole, "_packed", A.SLICE_BYTES // PACKED_SHARE):
+                done = [left(t.as_py(), r) for t, r in zip(batch.column("_packed"), batch.column("runs"), strict=True)]
+                columns = [pa.array([d[k] for d in done], pa.int64()) for k in range(3)]
+                columns.append(pa.array([hashlib.sha256(d[3]).hexdigest() for d in done], pa.string()))
+                if with_text:
+                    columns.append(pa.array([d[3].decode(errors="ignore") for d in done], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *columns], names=schema.names)
 
     return named(packed(rows, names).join(spans, "_key", "left").mapInArrow(cut, schema), keep)
