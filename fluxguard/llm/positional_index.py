@@ -79,29 +79,38 @@ def phrases_of(items: DataFrame, item: str, text: str, window: int) -> Iterator[
     """Windows of ``window`` consecutive item words in passes of bounded size: ids, item of each window, terms.
 
     An item with fewer words is one window; short windows are padded with term 0.
+    Tasks split the items and build the windows; only those of one pass are held here.
     """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in A.slices(whole, "t", A.SLICE_BYTES // window):
+                terms, words = _terms(batch.column("t"))
+                sizes = np.diff(words)
+                counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+                owners = np.repeat(np.arange(len(sizes)), counts)
+                padded = np.concatenate([terms, np.zeros(window, np.uint64)])
+                found = np.lib.stride_tricks.sliding_window_view(padded, window)[A.ranges(words[:-1], counts)]
+                found[np.arange(window) >= sizes[owners][:, None]] = 0
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([batch.column("i").to_pylist()], pa.list_(pa.string())),
+                         pa.array([owners.astype(np.int64).tobytes()], pa.binary()), pa.array([found.tobytes()], pa.binary())],
+                        names=["ids", "owners", "windows"])
+
     ids: list[str] = []
-    owners: list[int] = []
-    rows: list[np.ndarray] = []
-    words_held = 0
-    for row in items.select(F.col(item).cast("string").alias("i"), F.col(text).alias("t")).where("i is not null and t is not null") \
-            .distinct().toLocalIterator():
-        terms, _ = _terms(pa.array([row.t], pa.string()))
-        if not len(terms):
-            continue
-        if len(terms) >= window:
-            found = np.lib.stride_tricks.sliding_window_view(terms, window)
-        else:
-            found = np.pad(terms, (0, window - len(terms)))[None]
-        ids.append(row.i)
-        rows.append(found)
-        owners += [len(ids) - 1] * len(found)
-        words_held += found.size
-        if words_held >= PHRASE_WORDS:
-            yield ids, np.array(owners), np.concatenate(rows)
-            ids, owners, rows, words_held = [], [], [], 0
+    owners: list[np.ndarray] = []
+    windows: list[np.ndarray] = []
+    texts = items.select(F.col(item).cast("string").alias("i"), F.col(text).alias("t")).where("i is not null and t is not null").distinct()
+    for row in texts.mapInArrow(cut, "ids array<string>, owners binary, windows binary").toLocalIterator():
+        owners.append(np.frombuffer(row.owners, np.int64) + len(ids))
+        windows.append(np.frombuffer(row.windows, np.uint64).reshape(-1, window))
+        ids += row.ids
+        if sum(w.size for w in windows) >= PHRASE_WORDS:
+            yield ids, np.concatenate(owners), np.concatenate(windows)
+            ids, owners, windows = [], [], []
     if ids:
-        yield ids, np.array(owners), np.concatenate(rows)
+        yield ids, np.concatenate(owners), np.concatenate(windows)
 
 
 def _near(positions: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:

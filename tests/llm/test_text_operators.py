@@ -147,6 +147,17 @@ def test_benchmark_passages(spark, docs, rows):
     same(got.collect(), want)
 
 
+def test_large_benchmark_is_searched_in_passes(spark, monkeypatch):
+    texts = [" ".join(f"{name}{k}" for k in range(6000)) for name in "abc"]
+    items = spark.createDataFrame([*enumerate(texts), (3, "two words"), (4, "...")], "item_id long, text string")
+    docs = spark.createDataFrame([(k, t[-300:]) for k, t in enumerate(texts)] + [(3, "two words"), (4, None)], "doc_id long, text string")
+    once = positional_index.find_contamination(docs, items, ["doc_id"]).collect()
+    monkeypatch.setattr(positional_index, "PHRASE_WORDS", 1)
+    assert len(list(positional_index.phrases_of(items, "item_id", "text", 13))) >= 3
+    same(positional_index.find_contamination(docs, items, ["doc_id"]).drop("items").collect(), [tuple(r)[:4] + tuple(r)[5:] for r in once])
+    assert {r.doc_id: r["items"] for r in once} == {0: ["0"], 1: ["1"], 2: ["2"], 3: ["3"], 4: []}
+
+
 def test_proximity_allows_words_between(spark):
     docs = spark.createDataFrame([(1, "red x green blue"), (2, "red x x x green blue")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "red green blue")], "item_id long, text string")
