@@ -135,6 +135,18 @@ def test_sealed_secrets_round_trip(spark, small):
     assert sealed.join(again, "device_id").where(F.col("sealed_secret") == F.col("s2")).count() == 0
 
 
+def test_verification_with_sealed_secrets(spark, small, monkeypatch):
+    key, other = b"k" * 32, b"o" * 32  # made-up master keys
+    status = lambda df: {(r.kafka_partition, r.kafka_offset): r.status for r in df.collect()}
+    found = status(Q.sealed_registry_verification(spark, small, key))
+    assert "verified" in {s.lower() for s in found.values()}
+    assert found == status(Q.verify_readings(spark, small))
+    seal = Q._sealed_registry
+    monkeypatch.setattr(Q, "_sealed_registry", lambda spark, devices, key: seal(spark, devices, other))
+    with pytest.raises(ValueError):
+        Q.sealed_registry_verification(spark, small, key)
+
+
 def test_master_key_stays_out_of_plans(spark, small):
     key = b"master-key-for-tests-0123456789a"  # made up for the test
     sealed = REG.seal_secrets(Q.Tables(spark, small).device_registry, key)
