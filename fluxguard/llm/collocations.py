@@ -180,7 +180,11 @@ def _thresholds(pairs: DataFrame, languages: DataFrame, wanted: int) -> DataFram
 
 
 def _surviving(phrases: DataFrame, longer: DataFrame | None, limits: DataFrame) -> DataFrame:
-    """Phrases that reach their language's threshold and are not mostly part of one longer phrase."""
+    """Phrases that reach their language's threshold and are not mostly part of one longer phrase.
+
+    ``longer`` has all counts of phrases with one word more, also of those that are too
+    weak to be scored: such a phrase still tells that another is only a part of it.
+    """
     good = phrases.join(limits, "lang").where("score >= least")
     if longer is None:
         return good
@@ -205,15 +209,16 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", limit:
     found, languages, wanted = None, totals.select("lang"), FIRST * limit
     while True:
         limits = _thresholds(pairs, languages, wanted)
-        levels = [pairs]
+        levels, counts = [pairs], []
         for size in range(3, LONGEST + 1):
             grown = levels[-1].join(limits, "lang")
             begins, ends = _filter(grown.where("begins >= least")), _filter(grown.where("ends >= least"))
             if not begins.any():
                 break
-            levels.append(saved(_scored(_count_phrases(docs, size, begins, ends, least), levels[-1], size), "phrases"))
+            counts.append(saved(_count_phrases(docs, size, begins, ends, least), "phrase-counts"))
+            levels.append(saved(_scored(counts[-1], levels[-1], size), "phrases"))
         best = None
-        for phrases, longer in zip(levels, [*levels[1:], None], strict=True):
+        for phrases, longer in zip(levels, [*counts, None], strict=True):
             good = _surviving(phrases, longer, limits).select("lang", "text", "n", "l", "r", "score", "least")
             best = good if best is None else best.union(good)
         best = saved(best, "surviving-phrases")

@@ -102,6 +102,15 @@ def test_collocations(docs, rows, limit):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_part_of_a_phrase_too_weak_to_be_scored(spark):
+    # Made-up texts. Frequent words keep "the warden" and "warden of" out of the frontier, but "warden of keep" is still only a part.
+    rows = [(k, "the warden of keep. the. of. " + "the. of. " * 30, "en") for k in range(30)]
+    rows += [(100 + k, "pa pb. qa qb. ra rb. sa sb. ta tb. ua ub. va vb. wa wb", "en") for k in range(20)]
+    want = best_phrases(rows, 2, 10)
+    got = collocations.collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string"), limit=2, least=10)
+    assert [r[2] for r in want] == ["pa pb", "qa qb"] and sorted(map(tuple, got.collect())) == want
+
+
 def test_scores_beyond_64_bits(spark):
     shorter = spark.createDataFrame([(1, 9 * 10 ** 17, "en", "a"), (2, 8 * 10 ** 17, "en", "b")], "p long, n long, lang string, text string")
     shorter = shorter.selectExpr("*", "array(n) as lefts", "array(n) as rights")
