@@ -1,9 +1,10 @@
 """Alert episodes as a stream: runs of a series' alerts that grow, and merge when a late alert closes a gap.
 
-State is kept per device, metric and UTC day, so a busy device is spread over tasks and
-no state grows beyond a day's episodes, however long the stream runs. Each batch writes
-the days that it changed; the latest version of a day counts. Episodes that touch
-across midnight are joined when the result is read.
+State is kept per UTC day and part of the series, so many series are merged in one
+step, the work is spread over tasks and no state grows beyond a day's episodes, however
+long the stream runs. Each batch writes the episodes of every series and day that it
+changed; the latest version of a day counts. Episodes that touch across midnight are
+joined when the result is read.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from fluxguard.operators.scans import day_chunk
 from fluxguard.streaming.jobs import Trigger, batch_folder, use_disk_state
 
 GAP_SECONDS = 600
+# Parts that the series of a day are dealt to. A checkpoint holds for the number it began with.
+PARTS = 128
 _KEY = ["device_id", "metric_name", "day"]
-_EPISODES = "starts array<long>, ends array<long>, alerts array<long>, upper_alerts array<long>"
+_EPISODES = ["device_id", "metric_name", "starts", "ends", "alerts", "upper_alerts"]
+_ROWS = "device_id string, metric_name string, starts long, ends long, alerts long, upper_alerts long, day int"
+_STATE = "device_id array<string>, metric_name array<string>, starts array<long>, ends array<long>, alerts array<long>, upper_alerts array<long>"
 
 
 def _merger(gap: int):
@@ -29,24 +34,39 @@ def _merger(gap: int):
     import numpy as np
     import pandas as pd
 
+    day_length, columns = 86_400_000_000, _EPISODES
+
+    def series_of(device: np.ndarray, metric: np.ndarray) -> np.ndarray:
+        (d, _), (m, metrics) = (pd.factorize(c, use_na_sentinel=False) for c in (device, metric))
+        return pd.factorize(d * len(metrics) + m)[0]
+
     def merge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [np.array(c, np.int64) for c in state.get] if state.exists else [np.zeros(0, np.int64)] * 4
+        day = int(key[1])
+        known = [np.array(c, t) for c, t in zip(state.get if state.exists else [[]] * 6, [object] * 2 + [np.int64] * 4, strict=True)]
+        changed = np.zeros(len(known[0]), bool)
         for frame in frames:
             at, upper = frame["at"].to_numpy(np.int64), frame["upper"].to_numpy(np.int64)
-            start, end, alerts, uppers = (np.concatenate(c) for c in zip(known, (at, at, np.ones_like(at), upper), strict=True))
-            order = np.argsort(start, kind="stable")
-            start, end = start[order], np.maximum.accumulate(end[order])
+            new = frame["device_id"].to_numpy(object), frame["metric_name"].to_numpy(object), at, at, np.ones_like(at), upper
+            device, metric, start, end, alerts, uppers = (np.concatenate(c) for c in zip(known, new, strict=True))
+            # All series on one time line, each a day and more than a gap after the one before.
+            shift = series_of(device, metric) * (day_length + gap + 1) - day * day_length
+            order = np.argsort(start + shift, kind="stable")
+            start, end = (start + shift)[order], np.maximum.accumulate((end + shift)[order])
             first = np.flatnonzero(np.append(True, start[1:] > end[:-1] + gap))
-            known = [start[first], np.maximum.reduceat(end, first), np.add.reduceat(alerts[order], first), np.add.reduceat(uppers[order], first)]
+            one = order[first]
+            known = [device[one], metric[one], start[first] - shift[one], np.maximum.reduceat(end, first) - shift[one],
+                     np.add.reduceat(alerts[order], first), np.add.reduceat(uppers[order], first)]
+            changed = np.logical_or.reduceat(np.append(changed, np.ones(len(at), bool))[order], first)
         state.update(tuple(c.tolist() for c in known))
-        yield pd.DataFrame([[*key, *(c.tolist() for c in known)]], columns=["device_id", "metric_name", "day", "starts", "ends", "alerts", "upper_alerts"])
+        series = series_of(*known[:2])
+        yield pd.DataFrame(dict(zip(columns, known, strict=True)) | {"day": day})[np.isin(series, series[changed])]
 
     return merge
 
 
 def start_episodes(alerts: DataFrame, updates: str, checkpoint: str, gap_seconds: int = GAP_SECONDS, trigger: Trigger | None = None,
                    name: str | None = None) -> StreamingQuery:
-    """Alert stream -> the changed days of each series in ``updates/batch=N``.
+    """Alert stream -> the episodes of each series' changed days in ``updates/batch=N``.
 
     Alerts may come in any order and however late. A redone batch starts from the state
     before it and replaces what it wrote.
@@ -55,8 +75,9 @@ def start_episodes(alerts: DataFrame, updates: str, checkpoint: str, gap_seconds
     keyed = alerts.where("src_timestamp is not null").select(
         "device_id", "metric_name", day_chunk("src_timestamp").alias("day"), F.unix_micros("src_timestamp").alias("at"),
         (F.col("alert_type") == S.ALERT_UPPER).cast("long").alias("upper"))
-    changed = keyed.groupBy(*_KEY).applyInPandasWithState(
-        _merger(gap_seconds * 1_000_000), f"device_id string, metric_name string, day int, {_EPISODES}", _EPISODES, "update", GroupStateTimeout.NoTimeout)
+    parted = keyed.withColumn("part", F.pmod(F.xxhash64("device_id", "metric_name"), F.lit(PARTS)))
+    changed = parted.groupBy("part", "day").applyInPandasWithState(
+        _merger(gap_seconds * 1_000_000), _ROWS, _STATE, "update", GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Always run, also when redone: the state of the batch is saved by running it.
@@ -69,9 +90,8 @@ def start_episodes(alerts: DataFrame, updates: str, checkpoint: str, gap_seconds
 
 def read_episodes(spark: SparkSession, updates: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The current episodes: (device_id, metric_name, episode_start, episode_end, alerts, upper_alerts)."""
-    fields = ["starts", "ends", "alerts", "upper_alerts"]
-    days = spark.read.parquet(updates).groupBy(*_KEY).agg(F.max_by(F.struct(*fields), "batch").alias("_now"))
-    parts = days.select("device_id", "metric_name", F.inline(F.arrays_zip(*[F.col(f"_now.{f}").alias(f) for f in fields])))
+    latest = F.max("batch").over(Window.partitionBy(*_KEY))
+    parts = spark.read.parquet(updates).withColumn("_latest", latest).where("batch = _latest").select(*_EPISODES)
     in_series = Window.partitionBy("device_id", "metric_name").orderBy("starts")
     apart = F.col("starts") > F.lag("ends").over(in_series) + gap_seconds * 1_000_000
     numbered = parts.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("long")).withColumn("_episode", F.sum("_new").over(in_series))

@@ -73,6 +73,21 @@ def test_episodes_in_any_order(spark, small, arrivals):
     assert same(EP.read_episodes(spark, f"{base}/updates").select(want.columns), want)
 
 
+def test_many_series_share_a_merging_step(spark):
+    # Made-up alerts of 600 devices, two batches: every third device alerts again, near its first alert or an hour later.
+    base, schema = fresh_path(spark, "shared"), "device_id string, metric_name string, src_timestamp timestamp, alert_type string"
+    for k in range(2):
+        rows = spark.range(0, 600, 1 + 2 * k).selectExpr(
+            "concat('d', id) as device_id", "'m' as metric_name",
+            f"timestamp'2025-06-01 12:00:00' + make_interval(0, 0, 0, 0, 0, 0, {k} * if(id % 2 = 0, 600, 3600)) as src_timestamp", f"'{S.ALERT_UPPER}' as alert_type")
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        query = EP.start_episodes(spark.readStream.schema(schema).parquet(f"{base}/in"), f"{base}/updates", f"{base}/cp")
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 128
+    got = {(r.device_id, r.episode_start.minute + 60 * r.episode_start.hour): r.alerts for r in EP.read_episodes(spark, f"{base}/updates").collect()}
+    assert got == {(f"d{i}", 720): 1 + (i % 6 == 0) for i in range(600)} | {(f"d{i}", 780): 1 for i in range(3, 600, 6)}
+
+
 def test_late_alert_joins_two_episodes(spark):
     base, schema = fresh_path(spark, "joined"), "device_id string, metric_name string, src_timestamp timestamp, alert_type string"
     seen = []
