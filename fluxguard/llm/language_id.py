@@ -36,6 +36,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 # Subwords of a text that one training step looks at.
 STEP_SUBWORDS = 120
+# Bytes whose subwords are scored at once (a longer text is scored alone).
+SCORED_BYTES = 100_000
 
 # Texts that a limit of evidence rests on, and the limit's share of their median.
 LEAST_TEXTS = 30
@@ -49,12 +51,27 @@ _LETTERS = np.where(A.byte_class((0x61, 0x7A), (0x80, 0xFF))[A.LOWER], A.LOWER,
 def subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of the subword of three, and of four, bytes that starts at each byte (spaces past the end)."""
     x = np.concatenate([_LETTERS[data], np.full(3, 32, np.uint32)])
-    three = (x[:-3] << np.uint32(16)) ^ (x[1:-2] << np.uint32(8)) ^ x[2:-1]
-    four = (three * np.uint32(0x01000193)) ^ (x[3:] * np.uint32(0x9E3779B1))
+    return _buckets(x[:-3], x[1:-2], x[2:-1], x[3:])
+
+
+def _buckets(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the subwords abc and abcd."""
+    three = (a << np.uint32(16)) ^ (b << np.uint32(8)) ^ c
+    four = (three * np.uint32(0x01000193)) ^ (d * np.uint32(0x9E3779B1))
     shift = np.uint32(32 - 15)
     return (three * np.uint32(0x9E3779B1)) >> shift, (four * np.uint32(0x85EBCA6B)) >> shift
 
 
+def some_subwords(texts: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """Buckets at a row of places for each text, counted over its subwords of three bytes and then those of four."""
+    size = np.array([len(t) for t in texts])[:, None]
+    at = places % size
+    reach = np.arange(4)[:, None]
+    near = np.array([t[np.minimum(p + reach, len(t) - 1)] for t, p in zip(texts, at, strict=True)])
+    three, four = _buckets(*(np.where(at + k < size, _LETTERS[near[:, k]], np.uint32(32)) for k in range(4)))
+    return np.where(places < size, three, four)
+
+
 def letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Letter bytes of each text, at least 1."""
     total = np.concatenate([[0], np.cumsum(_LETTERS[data] != 32)])
@@ -88,9 +105,16 @@ def mean_scores(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.
     """Mean of the table's rows over all subwords of each text; zeros for an empty one."""
     out = np.zeros((len(offsets) - 1, table.shape[1]))
     some = np.flatnonzero(offsets[:-1] < offsets[1:])
-    if len(some):
-        three, four = subwords(data)
-        out[some] = np.add.reduceat(table[three] + table[four], offsets[some], axis=0) / (2 * np.diff(offsets)[some, None])
+    begin, end = offsets[some], offsets[some + 1]
+    first = 0
+    while first < len(some):
+        last = max(first + 1, np.searchsorted(end, begin[first] + SCORED_BYTES, "right"))
+        start, stop = begin[first], end[last - 1]
+        # A subword reaches three bytes beyond its start.
+        three, four = (b[:stop - start] for b in subwords(data[start:stop + 3]))
+        lengths = (end - begin)[first:last, None]
+        out[some[first:last]] = np.add.reduceat(table[three] + table[four], begin[first:last] - start, axis=0) / (2 * lengths)
+        first = last
     return out
 
 
@@ -120,14 +144,13 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 8
     apart, learn = order[::5], np.delete(order, np.s_[::5]) if len(order) > 4 else order
     embedding = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)) / DIMENSIONS
     weights = np.zeros((DIMENSIONS, len(languages)))
-    buckets = {i: np.concatenate(subwords(encoded[i])) for i in learn}
     steps, done = epochs * -(-len(learn) // 32), 0
     for _ in range(epochs):
         learn = rng.permutation(learn)
         for start in range(0, len(learn), 32):
             chosen = learn[start:start + 32]
             # Few subwords at a time, so that short texts are judged as well as long ones.
-            seen = np.array([rng.choice(buckets[i], STEP_SUBWORDS) for i in chosen])
+            seen = some_subwords([encoded[i] for i in chosen], np.array([rng.choice(2 * len(encoded[i]), STEP_SUBWORDS) for i in chosen]))
             mean = embedding[seen].mean(axis=1)
             error = _softmax(mean @ weights)
             error[np.arange(len(chosen)), wanted[chosen]] -= 1

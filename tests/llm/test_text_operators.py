@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -341,6 +342,16 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert np.mean([scored[i].predicted == q for i, _, _, q in made]) > 0.97 and all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_training_takes_little_more_memory_than_its_texts():
+    # Made-up long texts in two languages.
+    texts = [word * 10_000 for word in ("katomi ", "schung ")] * 100
+    tracemalloc.start()
+    model = language_id.train(texts, ["aa", "bb"] * 100, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.languages == ["aa", "bb"] and peak < 4 * sum(map(len, texts))
+
+
 def test_unlearned_related_languages_are_rejected(spark):
     # Made-up languages; the third shares a third of its syllables with the first.
     rng = random.Random(9)
